@@ -7,13 +7,17 @@ one or two letters are returned unchanged.
 
 from __future__ import annotations
 
-from functools import lru_cache
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+# Ship this module's code with the tasks, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _VOWELS = frozenset("aeiou")
 
 
@@ -80,7 +84,6 @@ def _longest(word: str, suffixes: list[str]) -> str | None:
     return max(hits, key=len) if hits else None
 
 
-@lru_cache(maxsize=200_000)
 def stem(word: str) -> str:
     """Porter stem of a lower-case word."""
     if len(word) <= 2:
@@ -139,7 +142,15 @@ def stem(word: str) -> str:
 
 @F.pandas_udf(ArrayType(StringType()))
 def _stem_arrays(tokens: pd.Series) -> pd.Series:
-    return tokens.map(lambda arr: None if arr is None else [stem(t) for t in arr])
+    cache: dict[str, str] = {}
+
+    def one(t: str) -> str:
+        out = cache.get(t)
+        if out is None:
+            out = cache[t] = stem(t)
+        return out
+
+    return tokens.map(lambda arr: None if arr is None else [one(t) for t in arr])
 
 
 def porter_stem(tokens: Column) -> Column:
