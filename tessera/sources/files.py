@@ -65,11 +65,20 @@ def read_csv_typed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for any cluster URI (HDFS, object stores, local)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder ([] when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write finished."""
     fs, jroot = _fs(spark, root)
