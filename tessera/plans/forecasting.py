@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators import forecast as fc
 from tessera.operators import timeseries as ts
+from tessera.session import job_dir
+from tessera.sources.files import write_version
 from tessera.sources.tables import read_table
 
 
@@ -45,3 +48,25 @@ def series_lag_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def series_fit_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """In-sample RMSE and R2 of simple exponential smoothing per series."""
     return ts.fit_metrics(ts.simple_smoothing(regular(spark, folder), 0.5))
+
+
+def _written(spark: SparkSession, folder: str, name: str, forecasts: DataFrame) -> DataFrame:
+    """Forecasts written per series (partitioned by series_name) as a new version."""
+    path = write_version(forecasts, job_dir(spark, f"forecasts/{name}", folder), partition_by=["series_name"])
+    out = spark.read.parquet(path)
+    return out.select("series_name", *[c for c in out.columns if c != "series_name"])
+
+
+def forecast_holt_winters(spark: SparkSession, folder: str) -> DataFrame:
+    """Holt-Winters per series with optimised smoothing and AICc-chosen season; 12 periods."""
+    return _written(spark, folder, "holt_winters", fc.holt_winters(regular(spark, folder), 12))
+
+
+def forecast_sarima(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal ARIMA (1,1,1)(0,1,1)s per series with 95% intervals; 12 periods."""
+    return _written(spark, folder, "sarima", fc.sarima(regular(spark, folder), (1, 1, 1), (0, 1, 1), 12))
+
+
+def forecast_auto_arima(spark: SparkSession, folder: str) -> DataFrame:
+    """Stepwise-chosen ARIMA per series with 95% intervals; 12 periods."""
+    return _written(spark, folder, "auto_arima", fc.auto_arima(regular(spark, folder), 12))
