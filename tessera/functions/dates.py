@@ -95,15 +95,16 @@ def period_sequence(first: Column, last: Column, grain: Column) -> Column:
     )
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_instant(ts: Column) -> Column:
     """The instant whose UTC wall clock equals a TIMESTAMP_NTZ value, for event-time
     features (watermarks, windows) that need TIMESTAMP; independent of the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts))
 
 
 def instant_wall_clock(ts: Column) -> Column:
     """Inverse of :func:`wall_clock_instant`: the UTC wall clock of an instant as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())

@@ -144,14 +144,14 @@ def holt_winters_group(horizon: int):
         _, fc, _ = _hw_run(y, m, used, params[:1], params[1:2], params[2:3], horizon=horizon)
         model = {"add": "additive", "mul": "multiplicative", None: "trend"}[used]
         return pd.DataFrame({
-            "series_name": pdf["series_name"].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32), "forecast": fc[0],
+            "series_name": pdf["series_name"].iloc[0], "grain": pdf["grain"].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32), "forecast": fc[0],
             "model": model, "alpha": float(params[0]), "beta": float(params[1]), "gamma": float(params[2]) if used else np.nan,
             "sse": sse, "aic": aic, "bic": bic, "aicc": aicc,
         })
     return fn
 
 
-HW_SCHEMA = ("series_name string, step int, forecast double, model string, alpha double, beta double, gamma double, "
+HW_SCHEMA = ("series_name string, grain string, step int, forecast double, model string, alpha double, beta double, gamma double, "
              "sse double, aic double, bic double, aicc double")
 
 
@@ -271,7 +271,7 @@ def sarima_group(order: tuple[int, int, int], seasonal: tuple[int, int, int], ho
         fit, (d, D), (aic, bic, aicc, hqic), used = _arima(y, order, seasonal if s > 1 else (0, 0, 0), s)
         f, lo, hi = _arima_forecast(y, d, D, s, fit, horizon)
         text = f"({order[0]},{d},{order[2]})({seasonal[0] if D else 0},{D},{seasonal[2] if D else 0}){s if D else 0}"
-        return pd.DataFrame({"series_name": pdf["series_name"].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32),
+        return pd.DataFrame({"series_name": pdf["series_name"].iloc[0], "grain": pdf["grain"].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32),
                              "forecast": f, "lower": lo, "upper": hi, "order": text, "aic": aic, "bic": bic, "hqic": hqic})
     return fn
 
@@ -316,32 +316,32 @@ def auto_arima_group(horizon: int, max_order: int = 5):
                 break
         fit, _, (aic, bic, aicc, hqic), _ = seen[current]
         f, lo, hi = _arima_forecast(y, d, 0, 1, fit, horizon)
-        return pd.DataFrame({"series_name": pdf["series_name"].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32),
+        return pd.DataFrame({"series_name": pdf["series_name"].iloc[0], "grain": pdf["grain"].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32),
                              "forecast": f, "lower": lo, "upper": hi, "order": f"({current[0]},{d},{current[1]})",
                              "aic": aic, "bic": bic, "hqic": hqic, "models_tried": len(seen)})
     return fn
 
 
-ARIMA_SCHEMA = "series_name string, step int, forecast double, lower double, upper double, order string, aic double, bic double, hqic double"
+ARIMA_SCHEMA = "series_name string, grain string, step int, forecast double, lower double, upper double, order string, aic double, bic double, hqic double"
 AUTO_SCHEMA = ARIMA_SCHEMA + ", models_tried int"
 
 
 def _dated(regular: DataFrame, forecasts: DataFrame, horizon: int) -> DataFrame:
     last = regular.groupBy("series_name", "grain").agg(F.max("bucket").alias("__last"))
-    out = forecasts.join(last, "series_name")
+    out = forecasts.join(last, ["series_name", "grain"])
     return out.withColumn("bucket", add_periods(F.col("__last"), F.col("grain"), F.col("step"))).drop("__last")
 
 
 def holt_winters(regular: DataFrame, horizon: int = 12) -> DataFrame:
-    fc = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name").applyInPandas(holt_winters_group(horizon), HW_SCHEMA)
+    fc = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name", "grain").applyInPandas(holt_winters_group(horizon), HW_SCHEMA)
     return _dated(regular, fc, horizon)
 
 
 def sarima(regular: DataFrame, order=(1, 1, 1), seasonal=(0, 1, 1), horizon: int = 12) -> DataFrame:
-    fc = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name").applyInPandas(sarima_group(order, seasonal, horizon), ARIMA_SCHEMA)
+    fc = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name", "grain").applyInPandas(sarima_group(order, seasonal, horizon), ARIMA_SCHEMA)
     return _dated(regular, fc, horizon)
 
 
 def auto_arima(regular: DataFrame, horizon: int = 12) -> DataFrame:
-    fc = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name").applyInPandas(auto_arima_group(horizon), AUTO_SCHEMA)
+    fc = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name", "grain").applyInPandas(auto_arima_group(horizon), AUTO_SCHEMA)
     return _dated(regular, fc, horizon)

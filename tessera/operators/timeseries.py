@@ -42,13 +42,13 @@ def regular_series(points: DataFrame, series: str = SERIES, grain: str = "grain"
 
 def differences(regular: DataFrame) -> DataFrame:
     """y_t - y_{t-1} per series from the second period on (window per series)."""
-    w = Window.partitionBy(SERIES).orderBy("bucket")
+    w = Window.partitionBy(SERIES, "grain").orderBy("bucket")
     return regular.select(SERIES, "bucket", (F.col("y") - F.lag("y").over(w)).alias("diff")).filter(F.col("diff").isNotNull())
 
 
 def lag_matrix(regular: DataFrame, lags: int = 3) -> DataFrame:
     """y and its ``lags`` previous values per series from period lags+1 on."""
-    w = Window.partitionBy(SERIES).orderBy("bucket")
+    w = Window.partitionBy(SERIES, "grain").orderBy("bucket")
     cols = [F.lag("y", k).over(w).alias(f"lag{k}") for k in range(1, lags + 1)]
     out = regular.select(SERIES, "bucket", "y", *cols, F.row_number().over(w).alias("__t"))
     return out.filter(F.col("__t") > lags).drop("__t")
@@ -61,7 +61,7 @@ def future_periods(regular: DataFrame, horizon: int = 12) -> DataFrame:
     return steps.select(SERIES, F.col("step").cast("int").alias("step"), add_periods(F.col("__last"), F.col("grain"), F.col("step")).alias("bucket"))
 
 
-_SES_SCHEMA = "series_name string, t int, bucket timestamp_ntz, y double, fitted double, level double"
+_SES_SCHEMA = "series_name string, grain string, t int, bucket timestamp_ntz, y double, fitted double, level double"
 
 
 def _ses_group(alpha: float):
@@ -76,17 +76,17 @@ def _ses_group(alpha: float):
             else:
                 fitted[t] = level[t - 1]
                 level[t] = alpha * y[t] + (1 - alpha) * level[t - 1]
-        return pd.DataFrame({"series_name": pdf[SERIES].to_numpy(), "t": np.arange(1, len(y) + 1, dtype=np.int32),
+        return pd.DataFrame({"series_name": pdf[SERIES].to_numpy(), "grain": pdf["grain"].to_numpy(), "t": np.arange(1, len(y) + 1, dtype=np.int32),
                              "bucket": pdf["bucket"].to_numpy(), "y": y, "fitted": fitted, "level": level})
     return fn
 
 
 def simple_smoothing(regular: DataFrame, alpha: float = 0.5) -> DataFrame:
     """Simple exponential smoothing per series: level_1 = y_1, fitted_t = level_{t-1}."""
-    return regular.select(SERIES, "bucket", "y").groupBy(SERIES).applyInPandas(_ses_group(alpha), _SES_SCHEMA)
+    return regular.select(SERIES, "grain", "bucket", "y").groupBy(SERIES, "grain").applyInPandas(_ses_group(alpha), _SES_SCHEMA)
 
 
-_HOLT_SCHEMA = "series_name string, step int, forecast double"
+_HOLT_SCHEMA = "series_name string, grain string, step int, forecast double"
 
 
 def _holt_group(alpha: float, beta: float, horizon: int):
@@ -98,22 +98,23 @@ def _holt_group(alpha: float, beta: float, horizon: int):
             level = alpha * y[t] + (1 - alpha) * (level + trend)
             trend = beta * (level - prev) + (1 - beta) * trend
         steps = np.arange(1, horizon + 1)
-        return pd.DataFrame({"series_name": pdf[SERIES].iloc[0], "step": steps.astype(np.int32), "forecast": level + steps * trend})
+        return pd.DataFrame({"series_name": pdf[SERIES].iloc[0], "grain": pdf["grain"].iloc[0], "step": steps.astype(np.int32),
+                             "forecast": level + steps * trend})
     return fn
 
 
 def holt_forecast(regular: DataFrame, alpha: float = 0.5, beta: float = 0.3, horizon: int = 12) -> DataFrame:
     """Holt linear-trend forecasts h = 1..horizon at the h-th period after the last."""
-    fc = regular.select(SERIES, "bucket", "y").groupBy(SERIES).applyInPandas(_holt_group(alpha, beta, horizon), _HOLT_SCHEMA)
-    dates = future_periods(regular, horizon)
-    return fc.join(dates, [SERIES, "step"]).select(SERIES, "step", "bucket", "forecast")
+    fc = regular.select(SERIES, "grain", "bucket", "y").groupBy(SERIES, "grain").applyInPandas(_holt_group(alpha, beta, horizon), _HOLT_SCHEMA)
+    last = regular.groupBy(SERIES, "grain").agg(F.max("bucket").alias("__last"))
+    return fc.join(last, [SERIES, "grain"]).select(SERIES, "step", add_periods(F.col("__last"), F.col("grain"), F.col("step")).alias("bucket"), "forecast")
 
 
 def fit_metrics(smoothed: DataFrame) -> DataFrame:
     """Per series over t >= 2: n, rmse and r2 of y against fitted (r2 null when undefined)."""
     later = F.col("t") >= 2
     err = F.when(later, F.pow(F.col("y") - F.col("fitted"), 2))
-    agg = smoothed.groupBy(SERIES).agg(
+    agg = smoothed.groupBy(SERIES, "grain").agg(
         F.count_if(later).cast("bigint").alias("n"),
         F.sum(err).alias("__sse"),
         F.avg(err).alias("__mse"),

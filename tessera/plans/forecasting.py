@@ -70,3 +70,73 @@ def forecast_sarima(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_auto_arima(spark: SparkSession, folder: str) -> DataFrame:
     """Stepwise-chosen ARIMA per series with 95% intervals; 12 periods."""
     return _written(spark, folder, "auto_arima", fc.auto_arima(regular(spark, folder), 12))
+
+
+# ---- reference SQL (DuckDB dialect) for the jobs above, over the tables as views ----
+
+_REGULAR_CTE = """
+p AS (SELECT DISTINCT * FROM series_points WHERE observed_at IS NOT NULL),
+b AS (SELECT series_name, grain,
+             CASE grain WHEN 'hour' THEN date_trunc('hour', observed_at)::TIMESTAMP
+                        WHEN 'day' THEN date_trunc('day', observed_at)::TIMESTAMP
+                        WHEN 'week' THEN (CAST(observed_at AS DATE) + CAST((7 - dayofweek(observed_at)) % 7 AS INTEGER))::TIMESTAMP
+                        WHEN 'month' THEN date_trunc('month', observed_at)::TIMESTAMP
+                        WHEN 'quarter' THEN date_trunc('quarter', observed_at)::TIMESTAMP END AS bucket,
+             CASE WHEN isnan(value) THEN NULL ELSE value END AS v FROM p),
+s AS (SELECT series_name, grain, bucket, sum(v) AS y FROM b GROUP BY ALL),
+rg AS (SELECT series_name, grain, min(bucket) AS f, max(bucket) AS l FROM s GROUP BY ALL),
+cal AS (SELECT series_name, grain, unnest(generate_series(f, l, CASE grain WHEN 'hour' THEN INTERVAL 1 HOUR
+            WHEN 'day' THEN INTERVAL 1 DAY WHEN 'week' THEN INTERVAL 7 DAY WHEN 'month' THEN INTERVAL 1 MONTH
+            ELSE INTERVAL 3 MONTH END)) AS bucket FROM rg),
+reg AS (SELECT cal.series_name, cal.grain, cal.bucket, coalesce(s.y, 0.0) AS y
+        FROM cal LEFT JOIN s USING (series_name, grain, bucket)),
+n AS (SELECT *, row_number() OVER (PARTITION BY series_name, grain ORDER BY bucket) AS t FROM reg)
+"""
+
+REGULAR_SERIES_SQL = "WITH" + _REGULAR_CTE + "SELECT series_name, grain, bucket, y FROM reg"
+
+SERIES_DIFFERENCES_SQL = "WITH" + _REGULAR_CTE + """
+SELECT series_name, bucket, y - lag(y) OVER (PARTITION BY series_name, grain ORDER BY bucket) AS diff FROM n QUALIFY t >= 2
+"""
+
+SERIES_LAG_MATRIX_SQL = "WITH" + _REGULAR_CTE + """
+SELECT series_name, bucket, y, lag(y, 1) OVER w AS lag1, lag(y, 2) OVER w AS lag2, lag(y, 3) OVER w AS lag3
+FROM n WINDOW w AS (PARTITION BY series_name, grain ORDER BY bucket) QUALIFY t >= 4
+"""
+
+_STEP_SQL = """CASE grain WHEN 'hour' THEN l + to_hours(h) WHEN 'day' THEN l + to_days(h) WHEN 'week' THEN l + to_days(7 * h)
+                WHEN 'month' THEN l + to_months(h) ELSE l + to_months(3 * h) END"""
+
+SERIES_FUTURE_DATES_SQL = "WITH" + _REGULAR_CTE + f"""
+SELECT series_name, h::INT AS step, ({_STEP_SQL})::TIMESTAMP AS bucket FROM rg, range(1, 13) AS r(h)
+"""
+
+_SES_CTE = """,
+ses AS (SELECT series_name, grain, t, bucket, y, y AS fitted, y AS level FROM n WHERE t = 1
+        UNION ALL
+        SELECT n.series_name, n.grain, n.t, n.bucket, n.y, ses.level, 0.5 * n.y + 0.5 * ses.level
+        FROM ses JOIN n ON n.series_name = ses.series_name AND n.grain = ses.grain AND n.t = ses.t + 1)
+"""
+
+SERIES_SES_SQL = "WITH RECURSIVE" + _REGULAR_CTE + _SES_CTE + "SELECT series_name, bucket, y, fitted, level FROM ses"
+
+SERIES_HOLT_SQL = "WITH RECURSIVE" + _REGULAR_CTE + """,
+y2 AS (SELECT series_name, grain, coalesce(max(CASE WHEN t = 2 THEN y END) - max(CASE WHEN t = 1 THEN y END), 0.0) AS b1
+       FROM n GROUP BY series_name, grain),
+holt AS (SELECT n.series_name, n.grain, n.t, n.y AS level, y2.b1 AS trend FROM n JOIN y2 USING (series_name, grain) WHERE n.t = 1
+         UNION ALL
+         SELECT n.series_name, n.grain, n.t, 0.5 * n.y + 0.5 * (holt.level + holt.trend),
+                0.3 * ((0.5 * n.y + 0.5 * (holt.level + holt.trend)) - holt.level) + 0.7 * holt.trend
+         FROM holt JOIN n ON n.series_name = holt.series_name AND n.grain = holt.grain AND n.t = holt.t + 1),
+last AS (SELECT holt.* FROM holt QUALIFY t = max(t) OVER (PARTITION BY series_name, grain))
+SELECT last.series_name, h::INT AS step, (""" + _STEP_SQL + """)::TIMESTAMP AS bucket, level + h * trend AS forecast
+FROM last JOIN rg USING (series_name, grain), range(1, 13) AS r(h)
+"""
+
+SERIES_FIT_METRICS_SQL = "WITH RECURSIVE" + _REGULAR_CTE + _SES_CTE + """
+SELECT series_name, count_if(t >= 2)::BIGINT AS n,
+       sqrt(avg(CASE WHEN t >= 2 THEN (y - fitted) ^ 2 END)) AS rmse,
+       CASE WHEN count_if(t >= 2) > 0 AND var_pop(CASE WHEN t >= 2 THEN y END) > 0
+            THEN 1 - sum(CASE WHEN t >= 2 THEN (y - fitted) ^ 2 END) / (var_pop(CASE WHEN t >= 2 THEN y END) * count_if(t >= 2)) END AS r2
+FROM ses GROUP BY series_name, grain
+"""

@@ -238,3 +238,35 @@ def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
     keep = [c for c in todo.columns] + ["Prediction_linear"]
     written = write_version(out.select(*keep), f"{root}/scored")
     return spark.read.parquet(written).select("vehicle_id", "Prediction_linear")
+
+
+# ---- reference SQL (DuckDB dialect) for the jobs above, over the tables as views ----
+
+_PEARSON_COLUMNS = ["mpg"] + NUMERIC
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in _PEARSON_COLUMNS)
+
+VEHICLE_PEARSON_SQL = "\nUNION ALL\n".join(
+    (f"SELECT '{a}' AS row_name, '{b}' AS col_name, 1.0 AS r" if a == b else
+     f"SELECT '{a}' AS row_name, '{b}' AS col_name, round(corr({a}, {b}), 4) AS r FROM vehicles WHERE {_COMPLETE}")
+    for a in _PEARSON_COLUMNS for b in _PEARSON_COLUMNS
+)
+
+VEHICLE_STRING_INDEX_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, {c} AS value, count(*)::BIGINT AS n,
+       (row_number() OVER (ORDER BY count(*) DESC, {c}) - 1)::INT AS idx FROM vehicles WHERE {c} IS NOT NULL GROUP BY {c}"""
+    for c in ["make", "fuel_type", "transmission", "origin"]
+)
+
+# Statistic and degrees of freedom only: the chi-square tail has no SQL function.
+VEHICLE_CHI_SQUARE_STATISTIC_SQL = """
+WITH k AS (SELECT fuel_type AS y, transmission, origin, cylinders::VARCHAR AS cylinders, make FROM vehicles
+           WHERE fuel_type IS NOT NULL AND transmission IS NOT NULL AND origin IS NOT NULL AND cylinders IS NOT NULL AND make IS NOT NULL),
+c AS (SELECT 'transmission' AS feature, transmission AS x, y FROM k UNION ALL SELECT 'origin', origin, y FROM k
+      UNION ALL SELECT 'cylinders', cylinders, y FROM k UNION ALL SELECT 'make', make, y FROM k),
+o AS (SELECT feature, x, y, count(*) AS o FROM c GROUP BY ALL),
+e AS (SELECT *, sum(o) OVER (PARTITION BY feature, x) AS rt, sum(o) OVER (PARTITION BY feature, y) AS ct,
+             sum(o) OVER (PARTITION BY feature) AS n FROM o)
+SELECT feature, sum(o * o / (rt * ct / n)) - any_value(n) AS statistic,
+       ((count(DISTINCT x) - 1) * (count(DISTINCT y) - 1))::INT AS dof
+FROM e GROUP BY feature HAVING count(DISTINCT x) > 1
+"""

@@ -70,3 +70,57 @@ def contact_schema(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages with exact repeated deliveries removed."""
     return ordering.distinct_rows(read_table(spark, folder, "messages"))
+
+
+# ---- reference SQL (DuckDB dialect) for the jobs above, over the tables as views ----
+
+COMPANY_FREQUENCY_SQL = """
+SELECT * FROM (SELECT row_number() OVER (ORDER BY count(*) DESC, company)::INT AS rank, company AS value, count(*)::BIGINT AS n
+               FROM contacts_raw WHERE company IS NOT NULL GROUP BY company) WHERE rank <= 1000
+"""
+
+VEHICLE_MIN_MAX_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, min(CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END) AS min_number, "
+     f"max(CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END) AS max_number, NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text FROM vehicles"
+     for c in VEHICLE_NUMBERS]
+    + ["SELECT 'listed_at', NULL, NULL, strftime(min(listed_at), '%Y-%m-%d %H:%M:%S.%f'), strftime(max(listed_at), '%Y-%m-%d %H:%M:%S.%f') FROM vehicles"]
+)
+
+AMOUNT_KINDS_SQL = """
+SELECT CASE WHEN amount IS NULL THEN 'Null/Invalid' WHEN NOT regexp_matches(amount, '[0-9]') THEN 'String'
+            WHEN regexp_matches(amount, '^[0-9]+(\\.[0-9]+)?$') THEN 'Numbers' ELSE 'AlphaNumeric' END AS kind,
+       count(*)::BIGINT AS n
+FROM contacts_raw GROUP BY 1
+"""
+
+MESSAGE_LENGTH_PROFILE_SQL = """
+SELECT count(l)::BIGINT AS count, count_if(l = 0)::BIGINT AS zeros, min(l)::INT AS min, max(l)::INT AS max,
+       (max(l) - min(l))::INT AS range, sum(l)::BIGINT AS sum, avg(l) AS mean, var_samp(l) AS variance,
+       stddev_samp(l) AS stddev, quantile_cont(l, 0.5) AS median
+FROM (SELECT length(body) AS l FROM messages WHERE body IS NOT NULL)
+"""
+
+VEHICLE_CATEGORY_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*)::BIGINT AS n FROM vehicles GROUP BY {c}"
+    for c in ["make", "model_name", "fuel_type", "transmission", "origin"]
+)
+
+VEHICLE_CATEGORY_CARDINALITY_SQL = """
+WITH d AS (SELECT count(DISTINCT make) AS make, count(DISTINCT fuel_type) AS fuel_type,
+                  count(DISTINCT transmission) AS transmission, count(DISTINCT origin) AS origin FROM vehicles)
+SELECT column_name, n_distinct::BIGINT AS n_distinct, greatest(make, fuel_type, transmission, origin)::BIGINT AS max_categories
+FROM d, (SELECT 'make' AS column_name, make AS n_distinct FROM d UNION ALL SELECT 'fuel_type', fuel_type FROM d
+         UNION ALL SELECT 'transmission', transmission FROM d UNION ALL SELECT 'origin', origin FROM d)
+"""
+
+VEHICLE_NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, round(avg(x), 4) AS mean, round(stddev_samp(x), 4) AS stddev, round(min(x), 4) AS min,
+       round(max(x), 4) AS max,
+       round(avg((x - m) ^ 3) / (avg((x - m) ^ 2) ^ 1.5), 4) AS skewness,
+       round(avg((x - m) ^ 4) / (avg((x - m) ^ 2) ^ 2) - 3, 4) AS kurtosis,
+       round(var_samp(x), 4) AS variance
+FROM (SELECT x, avg(x) OVER () AS m FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS x FROM vehicles) WHERE x IS NOT NULL)"""
+    for c in VEHICLE_NUMBERS
+)
+
+DISTINCT_MESSAGES_SQL = "SELECT DISTINCT * FROM messages"

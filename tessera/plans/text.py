@@ -64,3 +64,41 @@ def review_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def review_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Term count times smoothed inverse document frequency per review and term."""
     return textops.tf_idf(review_words(spark, folder), "review_id", "words")
+
+
+# ---- reference SQL (DuckDB dialect) for the jobs above, over the tables as views ----
+
+_REVIEW_WORDS_CTE = """
+WITH r AS (SELECT review_id, list_filter(regexp_split_to_array(lower(review_text), '[^a-z0-9_]+'), lambda t: t <> '') AS tokens
+           FROM reviews WHERE review_text IS NOT NULL),
+u AS (SELECT review_id, unnest(tokens) AS t, generate_subscripts(tokens, 1) AS pos FROM r),
+k AS (SELECT * FROM u WHERE t NOT IN (SELECT lower(word) FROM stop_words)),
+w AS (SELECT r.review_id, coalesce(list(k.t ORDER BY k.pos) FILTER (WHERE k.t IS NOT NULL), []) AS words
+      FROM r LEFT JOIN k USING (review_id) GROUP BY r.review_id)
+"""
+
+REVIEW_TOKENS_SQL = _REVIEW_WORDS_CTE + "SELECT review_id, tokens FROM r"
+
+REVIEW_WORDS_SQL = _REVIEW_WORDS_CTE + "SELECT review_id, words FROM w"
+
+REVIEW_BIGRAMS_SQL = _REVIEW_WORDS_CTE + """
+SELECT review_id, list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1]) AS bigrams FROM w
+"""
+
+REVIEW_LEMMAS_SQL = _REVIEW_WORDS_CTE + """
+, l AS (SELECT k.review_id, k.pos, coalesce(f.lemma, k.t) AS t FROM k LEFT JOIN lemma_forms f ON k.t = f.form)
+SELECT r.review_id, coalesce(list(l.t ORDER BY l.pos) FILTER (WHERE l.t IS NOT NULL), []) AS lemmas
+FROM r LEFT JOIN l USING (review_id) GROUP BY r.review_id
+"""
+
+REVIEW_TERM_FREQUENCY_SQL = _REVIEW_WORDS_CTE + "SELECT review_id, t AS term, count(*)::BIGINT AS tf FROM k GROUP BY ALL"
+
+REVIEW_DOCUMENT_FREQUENCY_SQL = _REVIEW_WORDS_CTE + "SELECT t AS term, count(DISTINCT review_id)::BIGINT AS df FROM k GROUP BY t"
+
+REVIEW_TF_IDF_SQL = _REVIEW_WORDS_CTE + """
+, tf AS (SELECT review_id, t AS term, count(*)::BIGINT AS tf FROM k GROUP BY ALL),
+df AS (SELECT term, count(*)::BIGINT AS df FROM tf GROUP BY term),
+m AS (SELECT count(*) AS m FROM r)
+SELECT review_id, term, tf, df, ln((m + 1.0) / (df + 1.0)) AS idf, tf * ln((m + 1.0) / (df + 1.0)) AS tfidf
+FROM tf JOIN df USING (term), m
+"""

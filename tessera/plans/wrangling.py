@@ -243,3 +243,206 @@ GROUP BY NULLIF(LOWER(TRIM(city)), '')
 def contacts_by_city_sql(spark: SparkSession, folder: str) -> DataFrame:
     """A user SQL statement over the contact list, validated before it runs."""
     return recipe.sql_step(spark, _contacts(spark, folder), CONTACTS_BY_CITY_SQL, "contacts")
+
+
+# ---- reference SQL (DuckDB dialect) for the jobs above, over the tables as views ----
+
+_FINGERPRINT_SQL = """array_to_string(list_sort(list_distinct(list_filter(regexp_split_to_array(
+    regexp_replace(strip_accents(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))), '[^\\p{{L}}\\p{{Nd}}\\s]', '', 'g'),
+    '\\s+'), lambda w: w <> ''))), ' ')"""
+
+COMPANY_FINGERPRINT_CLUSTERS_SQL = f"""
+WITH v AS (SELECT company AS value, count(*) AS n FROM contacts_raw WHERE company IS NOT NULL GROUP BY company),
+k AS (SELECT *, {_FINGERPRINT_SQL.format(c='value')} AS fingerprint FROM v)
+SELECT fingerprint, list_sort(list(value)) AS "values", sum(n)::BIGINT AS rows,
+       first(value ORDER BY n DESC, value) AS recommended
+FROM k GROUP BY fingerprint HAVING count(*) >= 2
+"""
+
+COMPANY_NGRAM_CLUSTERS_SQL = """
+WITH v AS (SELECT company AS value, count(*) AS n FROM contacts_raw WHERE company IS NOT NULL GROUP BY company),
+c AS (SELECT *, regexp_replace(strip_accents(lower(value)), '[^\\p{L}\\p{Nd}]', '', 'g') AS s FROM v),
+k AS (SELECT value, n, CASE WHEN length(s) < 2 THEN '' ELSE array_to_string(list_sort(list_distinct(
+        list_transform(range(1, length(s)), lambda i: substring(s, i, 2)))), '') END AS ngram_key FROM c)
+SELECT ngram_key, list_sort(list(value)) AS "values", sum(n)::BIGINT AS rows,
+       first(value ORDER BY n DESC, value) AS recommended
+FROM k GROUP BY ngram_key HAVING count(*) >= 2
+"""
+
+MAKE_LEVENSHTEIN_NEIGHBOURS_SQL = """
+WITH v AS (SELECT make AS value, count(*) AS n FROM vehicles WHERE make IS NOT NULL GROUP BY make),
+p AS (SELECT a.value AS a, a.n AS na, b.value AS b, b.n AS nb, levenshtein(a.value, b.value) AS d
+      FROM v a JOIN v b ON b.n > a.n AND abs(length(a.value) - length(b.value)) <= 2)
+SELECT a AS value, any_value(na)::BIGINT AS rows, first(b ORDER BY d, nb DESC, b) AS recommended, min(d)::INT AS distance
+FROM p WHERE d <= 2 GROUP BY a
+"""
+
+COMPANY_CLUSTER_REPLACEMENT_SQL = f"""
+WITH v AS (SELECT company AS value, count(*) AS n FROM contacts_raw WHERE company IS NOT NULL GROUP BY company),
+k AS (SELECT *, {_FINGERPRINT_SQL.format(c='value')} AS fp FROM v),
+c AS (SELECT fp, first(value ORDER BY n DESC, value) AS rec FROM k GROUP BY fp HAVING count(*) >= 2),
+m AS (SELECT k.value, c.rec FROM k JOIN c USING (fp))
+SELECT row_key, coalesce(m.rec, company) AS company FROM contacts_raw LEFT JOIN m ON company = m.value
+"""
+
+CONTACT_DUPLICATE_GROUPS_SQL = f"""
+WITH k AS (SELECT row_key, lower(trim(full_name)) AS a, {_FINGERPRINT_SQL.format(c='company')} AS b, lower(trim(email)) AS c
+           FROM contacts_raw)
+SELECT row_key, min(row_key) OVER (PARTITION BY a, b, c) AS group_key,
+       count(*) OVER (PARTITION BY a, b, c)::BIGINT AS group_size
+FROM k
+"""
+
+VEHICLE_FACET_FILTER_SQL = """
+SELECT * FROM vehicles
+WHERE starts_with(make, 'K') AND (fuel_type = 'petrol' OR fuel_type IS NULL)
+  AND weight > 1500 AND weight < 3000
+  AND CAST(listed_at AS DATE) > DATE '2023-06-01' AND CAST(listed_at AS DATE) < DATE '2025-06-01'
+  AND mpg IS NOT NULL AND NOT isnan(mpg)
+"""
+
+VEHICLE_FACET_COUNTS_SQL = """
+WITH f AS (SELECT origin, transmission, fuel_type,
+                  coalesce(origin IN ('north', 'east'), false) AS fo,
+                  coalesce(transmission = 'manual', false) AS ft,
+                  coalesce(fuel_type IN ('petrol', 'diesel'), false) AS ff FROM vehicles)
+SELECT 'origin' AS facet_column, origin AS value, count_if(ft AND ff)::BIGINT AS n FROM f GROUP BY origin
+UNION ALL SELECT 'transmission', transmission, count_if(fo AND ff)::BIGINT FROM f GROUP BY transmission
+UNION ALL SELECT 'fuel_type', fuel_type, count_if(fo AND ft)::BIGINT FROM f GROUP BY fuel_type
+"""
+
+STATUS_EDITS_SQL = """
+WITH s1 AS (SELECT row_key, city, CASE WHEN status = 'Active' THEN 'active' ELSE status END AS status FROM contacts_raw)
+SELECT row_key, CASE WHEN (status IS NULL OR status = '') AND city IS NOT NULL AND city <> '' THEN 'unknown' ELSE status END AS status
+FROM s1
+"""
+
+COMPANY_CELL_EDIT_SQL = """
+SELECT row_key, CASE WHEN row_key = 50000000002 AND (company = 'Lumo Labs' OR company IS NULL OR company = '')
+                     THEN 'Lumo Laboratories' ELSE company END AS company
+FROM contacts_raw
+"""
+
+FILL_VEHICLE_NULLS_SQL = """
+SELECT vehicle_id, coalesce(fuel_type, 'unknown') AS fuel_type, coalesce(cylinders, 0) AS cylinders,
+       coalesce(horsepower, 0.0) AS horsepower FROM vehicles
+"""
+
+DROP_POWERFUL_KEEP_NULL_SQL = """
+SELECT vehicle_id, horsepower FROM vehicles WHERE horsepower IS NULL OR isnan(horsepower) OR horsepower <= 300
+"""
+
+MESSAGE_ROWS_COMPLETE_SQL = """
+SELECT message_id, conversation_id, sent_at, body FROM messages
+WHERE conversation_id IS NOT NULL AND sent_at IS NOT NULL AND body IS NOT NULL
+"""
+
+AMOUNT_TO_DOUBLE_SQL = """
+SELECT row_key, amount,
+       CASE WHEN regexp_matches(trim(amount), '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST(trim(amount) AS DOUBLE)
+            WHEN trim(amount) = 'NaN' THEN 'NaN'::DOUBLE END AS amount_double
+FROM contacts_raw
+"""
+
+NESTED_LABEL_SQL = """
+SELECT row_key, '[' || concat_ws(' | ', company, city, status) || ']' AS label FROM contacts_raw
+"""
+
+UNNESTED_SIGNUP_SQL = """
+SELECT row_key, signup_date, string_split(signup_date, '/')[1] AS signup_date_1,
+       string_split(signup_date, '/')[2] AS signup_date_2, string_split(signup_date, '/')[3] AS signup_date_3
+FROM contacts_raw
+"""
+
+CLEAN_CONTACT_TEXT_SQL = """
+SELECT row_key,
+       regexp_replace(regexp_replace(company, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS company,
+       regexp_replace(regexp_replace(regexp_replace(replace(notes, '"', ''), '[^A-Za-z0-9 ]+', ' ', 'g'), ' +', ' ', 'g'),
+                      '^\\s+|\\s+$', '', 'g') AS notes,
+       array_to_string(list_transform(string_split(lower(full_name), ' '),
+                       lambda w: upper(substring(w, 1, 1)) || substring(w, 2)), ' ') AS full_name
+FROM contacts_raw
+"""
+
+PHONE_SPLIT_SQL = """
+SELECT row_key, phone, substring(phone, 1, 4) AS Col1_phone, substring(phone, 5) AS Col2_phone FROM contacts_raw
+"""
+
+SIGNUP_DATES_DMY_SQL = """
+WITH t AS (SELECT row_key, signup_date, trim(signup_date) AS s FROM contacts_raw)
+SELECT row_key, signup_date,
+       coalesce(CASE WHEN regexp_matches(s, '^\\d{1,2}/\\d{1,2}/\\d{4}$') THEN try_strptime(s, '%d/%m/%Y')::DATE END,
+                CASE WHEN regexp_matches(s, '^\\d{1,2}-\\d{1,2}-\\d{4}$') THEN try_strptime(s, '%d-%m-%Y')::DATE END,
+                CASE WHEN regexp_matches(s, '^\\d{4}-\\d{2}-\\d{2}$') THEN try_strptime(s, '%Y-%m-%d')::DATE END) AS New_signup_date
+FROM t
+"""
+
+UPDATED_AT_PARTS_SQL = """
+WITH t AS (SELECT row_key, try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS ts FROM contacts_raw)
+SELECT row_key, ts::DATE AS date_updated_at, strftime(ts, '%-I:%-M:%-S %p') AS time_updated_at,
+       year(ts)::INT AS Year_updated_at, month(ts)::INT AS Month_updated_at, day(ts)::INT AS Day_updated_at,
+       strftime(ts, '%-I') AS Hours_updated_at, strftime(ts, '%-M') AS Minutes_updated_at, strftime(ts, '%-S') AS Seconds_updated_at
+FROM t
+"""
+
+VEHICLE_MATH_TRANSFORMS_SQL = """
+WITH r AS (SELECT vehicle_id,
+       CASE WHEN isnan(acceleration) THEN NULL ELSE acceleration END AS acc,
+       cylinders::DOUBLE AS cyl, model_year::DOUBLE AS yr,
+       CASE WHEN isnan(horsepower) THEN NULL ELSE horsepower END AS hp,
+       CASE WHEN isnan(weight) THEN NULL ELSE weight END AS w,
+       CASE WHEN isnan(displacement) THEN NULL ELSE displacement END / 1000.0 AS disp FROM vehicles)
+SELECT vehicle_id, acc ^ 2 AS acceleration, cyl ^ 3 AS cylinders, yr ^ 4 AS model_year,
+       CASE WHEN hp >= 0 THEN sqrt(hp) END AS horsepower, CASE WHEN w > 0 THEN log10(w) END AS weight,
+       CASE WHEN disp < 709 THEN exp(disp) END AS displacement
+FROM r
+"""
+
+VEHICLES_BY_MPG_PAGE_SQL = """
+WITH o AS (SELECT vehicle_id, mpg, weight,
+                  row_number() OVER (ORDER BY CASE WHEN isnan(mpg) THEN NULL ELSE mpg END DESC NULLS LAST, weight, vehicle_id) AS position
+           FROM vehicles)
+SELECT position::INT AS position, vehicle_id, mpg, weight FROM o WHERE position BETWEEN 101 AND 200
+"""
+
+_RECIPE_STEPS_1_TO_4_SQL = """
+WITH s AS (SELECT * FROM contacts_raw WHERE NOT coalesce(lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'closed', false)),
+c AS (SELECT * REPLACE (regexp_replace(regexp_replace(company, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS company) FROM s),
+u AS (SELECT * REPLACE (CASE WHEN company IS NULL OR company = '' THEN 'unknown' ELSE company END AS company) FROM c),
+d AS (SELECT *, coalesce(
+        CASE WHEN regexp_matches(trim(signup_date), '^\\d{1,2}/\\d{1,2}/\\d{4}$') THEN try_strptime(trim(signup_date), '%d/%m/%Y')::DATE END,
+        CASE WHEN regexp_matches(trim(signup_date), '^\\d{1,2}-\\d{1,2}-\\d{4}$') THEN try_strptime(trim(signup_date), '%d-%m-%Y')::DATE END,
+        CASE WHEN regexp_matches(trim(signup_date), '^\\d{4}-\\d{2}-\\d{2}$') THEN try_strptime(trim(signup_date), '%Y-%m-%d')::DATE END
+      ) AS signup_day FROM u)
+"""
+
+CONTACT_RECIPE_SQL = _RECIPE_STEPS_1_TO_4_SQL + """
+SELECT row_key, full_name, company, city, signup_date, signup_day, amount,
+       CASE WHEN regexp_matches(trim(amount), '^-?[0-9]+(\\.[0-9]+)?$') THEN CAST(trim(amount) AS DOUBLE) END AS amount_value,
+       phone, email, status, notes, updated_at
+FROM d
+"""
+
+CONTACT_RECIPE_UNDO_SQL = _RECIPE_STEPS_1_TO_4_SQL + """
+SELECT row_key, full_name, company, city, signup_date, signup_day, amount, phone, email, status, notes, updated_at FROM d
+"""
+
+CITY_UPPER_PREVIEW_SQL = """
+SELECT * FROM (SELECT row_number() OVER (ORDER BY row_key)::INT AS position, row_key, upper(city) AS city,
+                      count(*) OVER ()::BIGINT AS total_rows FROM contacts_raw) WHERE position <= 1000
+"""
+
+CONTACTS_BY_CITY_REFERENCE_SQL = """
+SELECT nullif(lower(trim(city)), '') AS city_key, count(*)::BIGINT AS contacts,
+       count(DISTINCT lower(trim(company)))::BIGINT AS companies, min(signup_date) AS first_signup_text
+FROM contacts_raw GROUP BY 1
+"""
+
+ACTIVE_INITCAP_SQL = """
+SELECT row_key,
+       CASE WHEN lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'active' THEN array_to_string(list_transform(
+            string_split(lower(full_name), ' '), lambda w: upper(substring(w, 1, 1)) || substring(w, 2)), ' ') ELSE full_name END AS full_name,
+       CASE WHEN lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'active' THEN array_to_string(list_transform(
+            string_split(lower(city), ' '), lambda w: upper(substring(w, 1, 1)) || substring(w, 2)), ' ') ELSE city END AS city
+FROM contacts_raw
+"""
