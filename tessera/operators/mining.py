@@ -96,10 +96,18 @@ def lda_topics(spark: SparkSession, docs: DataFrame, tokens: str, k: int = 20, t
 
 
 def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-count estimates of every column in one pass."""
-    row = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"__d{i}") for i, c in enumerate(columns)])
-    parts = [F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").cast("double").alias("approx_distinct")) for i, c in enumerate(columns)]
-    return row.select(F.explode(F.array(*parts)).alias("s")).select("s.*")
+    """HyperLogLog++ distinct-count estimates of every column in one pass.
+
+    Each non-null cell becomes (column, 64-bit hash of the value) and one sketch
+    per column is built by a grouped aggregate, which keeps each aggregation
+    buffer to a single sketch instead of one very wide row of all sketches.
+    """
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h")) for c in columns
+    ])).alias("s")).select("s.*").filter(F.col("h").isNotNull())
+    est = cells.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(est, "column_name", "left").select("column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
 
 
 def approx_quantiles(values: DataFrame, column: str, probabilities: list[float], accuracy: int = 10_000) -> DataFrame:
