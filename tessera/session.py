@@ -8,6 +8,7 @@ the session, so reliable checkpoints and job outputs land in the same place.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
@@ -32,14 +33,30 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+@functools.lru_cache(maxsize=1)
+def code_id() -> str:
+    """Fingerprint of this library's source files.
+
+    Job state (checkpoints, saved models, table versions) is kept per code
+    version, so state written by other code is never resumed by mistake.
+    """
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:10]
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for one job over one input folder.
+    """Stable folder for one job over one input folder with this code version.
 
     The same job over the same input always maps to the same place, so a rerun
     after a stop finds its own earlier state; other inputs never mix with it.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "tessera", job, digest)
+    return os.path.join(shared_dir(spark), "tessera", code_id(), job, digest)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

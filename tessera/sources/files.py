@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_RE = re.compile(r"^v=(\d{8})$")
 
@@ -41,22 +42,28 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+# Marks a quoted empty field while reading, so it stays apart from an unquoted one.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header row and every column as text.
 
     Quoted fields may hold separators, doubled quotes and line breaks.  An empty
     unquoted field is null, a quoted empty field is the empty string.
     """
-    return (
+    raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("emptyValue", _EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
 
 
 def read_csv_typed(spark: SparkSession, path: str) -> DataFrame:
