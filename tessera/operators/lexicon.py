@@ -70,8 +70,11 @@ def score(pos: Column, neg: Column, total: Column) -> Column:
 def label_by_mean(df: DataFrame, score_col: str = "score", name: str = "label", among: Column | None = None) -> DataFrame:
     """'Positive' when the score exceeds the mean score (of rows matching ``among``), else 'Negative'.
 
-    The mean is a scalar subquery: one distributed aggregate, no row on the driver.
+    The scores (one row per document) are checkpointed to the shared folder first,
+    so the mean - a scalar subquery, one distributed aggregate - and the labels
+    read them instead of scoring every text twice.
     """
+    df = df.checkpoint(eager=True)
     base = df if among is None else df.filter(among)
     mean = base.select(F.avg(score_col)).scalar()
     return df.withColumn(name, F.when(F.col(score_col) > mean, POSITIVE).otherwise(NEGATIVE))

@@ -62,13 +62,22 @@ def lemmatize(df: DataFrame, keys: list[str], tokens: str, lemmas: DataFrame, na
 
 
 def term_frequency(df: DataFrame, key: str, tokens: str) -> DataFrame:
-    """(key, term, tf) for every term of every document; combined map-side."""
-    return df.select(key, F.explode(tokens).alias("term")).groupBy(key, "term").agg(F.count("*").alias("tf"))
+    """(key, term, tf) for every term of every document; combined map-side.
+
+    ``explode_outer`` plus a null filter keeps Spark from inferring a size filter
+    that would tokenise every text twice.
+    """
+    terms = df.select(key, F.explode_outer(tokens).alias("term")).filter(F.col("term").isNotNull())
+    return terms.groupBy(key, "term").agg(F.count("*").alias("tf"))
 
 
 def document_frequency(tf: DataFrame, key: str) -> DataFrame:
-    """(term, df): documents holding the term, from distinct (document, term) rows."""
-    return tf.groupBy("term").agg(F.count(key).alias("df"))
+    """(term, df): documents holding the term, one per (document, term) row of ``tf``.
+
+    Counting ``tf > 0`` keeps the term-frequency aggregate in the plan, so a job
+    that also uses ``tf`` reuses its shuffle instead of tokenising again.
+    """
+    return tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).cast("bigint").alias("df"))
 
 
 def tf_idf(df: DataFrame, key: str, tokens: str) -> DataFrame:

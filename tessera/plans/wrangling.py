@@ -245,8 +245,48 @@ def contacts_by_city_sql(spark: SparkSession, folder: str) -> DataFrame:
     return recipe.sql_step(spark, _contacts(spark, folder), CONTACTS_BY_CITY_SQL, "contacts")
 
 
+VEHICLE_ROLLUP_STEP = """
+SELECT origin, fuel_type, grouping_id(origin, fuel_type) AS level, count(*) AS vehicles,
+       avg(CASE WHEN isnan(mpg) THEN NULL ELSE mpg END) AS mean_mpg
+FROM {vehicles}
+GROUP BY ROLLUP (origin, fuel_type)
+"""
+
+
+def vehicle_rollup_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """A user SQL step with ROLLUP: vehicles and mean mpg per origin and fuel type, per origin, and overall."""
+    return recipe.sql_step(spark, _vehicles(spark, folder), VEHICLE_ROLLUP_STEP, "vehicles")
+
+
+# Column verbs of a recipe: duplicate, move, blank, rename.
+COLUMN_RECIPE = [
+    {"verb": "duplicate", "column": "company"},
+    {"verb": "move", "column": "city", "position": "before", "anchor": "full_name"},
+    {"verb": "blank", "column": "notes"},
+    {"verb": "rename", "column": "status", "new_name": "state"},
+]
+
+
+def reshape_contact_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The contact list after a recipe of column verbs, written as the dataset's final version."""
+    root = job_dir(spark, "recipes/contacts_columns", folder)
+    return recipe.run_recipe(spark, _contacts(spark, folder), COLUMN_RECIPE, root)
+
+
 # ---- reference SQL (DuckDB dialect) for the jobs above, over the tables as views ----
 
+VEHICLE_ROLLUP_REFERENCE_SQL = """
+SELECT origin, fuel_type, grouping_id(origin, fuel_type)::INT AS level, count(*)::BIGINT AS vehicles,
+       avg(CASE WHEN isnan(mpg) THEN NULL ELSE mpg END) AS mean_mpg
+FROM vehicles GROUP BY ROLLUP (origin, fuel_type)
+"""
+
+CONTACT_COLUMNS_RESHAPED_SQL = """
+SELECT row_key, city, full_name, company, company AS company_copy, signup_date, amount, phone, email,
+       status AS state, NULL::VARCHAR AS notes, updated_at
+FROM contacts_raw
+"""
+
 _FINGERPRINT_SQL = """array_to_string(list_sort(list_distinct(list_filter(regexp_split_to_array(
     regexp_replace(strip_accents(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))), '[^\\p{{L}}\\p{{Nd}}\\s]', '', 'g'),
     '\\s+'), lambda w: w <> ''))), ' ')"""
