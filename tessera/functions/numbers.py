@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def text_to_double(c: Column) -> Column:
     """Trimmed text of an optional sign, digits and optional '.digits' becomes a double;
     'NaN' becomes NaN; anything else null.  Never fails on a value."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.operators.diagnostics import significance
-from tessera.operators.features import FEATURES, FeatureSpec, complete_rows, fit_preparation, slot_names, split_label
+from tessera.operators.features import FeatureSpec, complete_rows, fit_preparation, slot_names, split_label
 
 SPLIT = "split"
 
@@ -104,7 +104,3 @@ def importance_table(spark: SparkSession, trained: Trained) -> DataFrame:
 
 def probability_of(col: str, index: int = 1):
     return vector_to_array(F.col(col))[index]
-
-
-def features_col() -> str:
-    return FEATURES

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tessera.operators import diagnostics, models, profile, stats
+from tessera.operators import columns, diagnostics, models, profile, stats
 from tessera.operators.features import FEATURES, FeatureSpec, complete_rows, fit_preparation, slot_names, slot_table, split_label
 from tessera.session import job_dir
 from tessera.sources.files import committed_versions, write_version
@@ -76,43 +76,67 @@ def vehicle_split(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- regression ------------------------------------------------------------------------
 
-def _write_reports(spark: SparkSession, root: str, trained: models.Trained, prediction: str, predictors: int) -> None:
-    """Test metrics, split assignment, residual, scale-location and predicted-vs-actual tables."""
-    sc = models.scored(trained).select("vehicle_id", models.SPLIT, "mpg", prediction).persist()
+def _write_reports(spark: SparkSession, root: str, trained: models.Trained, prediction: str, predictors: int,
+                   key: str = "vehicle_id", target: str = "mpg") -> None:
+    """Test metrics, split assignment, residual, scale-location, Q-Q and predicted-vs-actual tables."""
+    sc = models.scored(trained).select(key, models.SPLIT, target, prediction).persist()
     try:
         test = sc.filter(F.col(models.SPLIT) == "test")
-        write_version(diagnostics.regression_metrics(test, "mpg", prediction, predictors), f"{root}/test_metrics")
-        write_version(sc.select("vehicle_id", models.SPLIT), f"{root}/split")
-        write_version(diagnostics.residuals(sc, "vehicle_id", "mpg", prediction), f"{root}/residuals_fitted")
-        write_version(diagnostics.scale_location(sc, "vehicle_id", "mpg", prediction), f"{root}/scale_location")
-        write_version(diagnostics.predicted_vs_actual(sc, "vehicle_id", models.SPLIT, "mpg", prediction), f"{root}/pred_vs_actual")
-        resid = diagnostics.residuals(test, "vehicle_id", "mpg", prediction)
-        write_version(diagnostics.qq_points(resid, "vehicle_id", "residual"), f"{root}/qq_plot")
+        write_version(diagnostics.regression_metrics(test, target, prediction, predictors), f"{root}/test_metrics")
+        write_version(sc.select(key, models.SPLIT), f"{root}/split")
+        write_version(diagnostics.residuals(sc, key, target, prediction), f"{root}/residuals_fitted")
+        write_version(diagnostics.scale_location(sc, key, target, prediction), f"{root}/scale_location")
+        write_version(diagnostics.predicted_vs_actual(sc, key, models.SPLIT, target, prediction), f"{root}/pred_vs_actual")
+        resid = diagnostics.residuals(test, key, target, prediction)
+        write_version(diagnostics.qq_points(resid, key, "residual"), f"{root}/qq_plot")
     finally:
         sc.unpersist()
 
 
-def _train_linear(spark: SparkSession, folder: str, name: str, reg: float, elastic: float, reports: bool = True) -> models.Trained:
-    est = LinearRegression(featuresCol=FEATURES, labelCol="mpg", predictionCol=f"Prediction_{name}", regParam=reg,
+def _training_frame(spark: SparkSession, folder: str, table: str, relationships: dict[str, list[str]] | None) -> DataFrame:
+    df = read_table(spark, folder, table)
+    return columns.transform_columns(df, relationships) if relationships else df
+
+
+def _train_linear(spark: SparkSession, folder: str, name: str, reg: float, elastic: float, reports: bool = True,
+                  table: str = "vehicles", spec: FeatureSpec = MPG_SPEC, key: str = "vehicle_id",
+                  relationships: dict[str, list[str]] | None = None) -> models.Trained:
+    est = LinearRegression(featuresCol=FEATURES, labelCol=spec.label, predictionCol=f"Prediction_{name}", regParam=reg,
                            elasticNetParam=elastic, standardization=True, solver="normal" if elastic == 0 else "auto")
-    trained = models.train(_vehicles(spark, folder), MPG_SPEC, est, "vehicle_id", SEED)
+    trained = models.train(_training_frame(spark, folder, table, relationships), spec, est, key, SEED)
     root = _model_dir(spark, folder, name)
     models.save(trained, f"{root}/pipeline")
     if reports:
-        _write_reports(spark, root, trained, f"Prediction_{name}", len(trained.slots))
+        _write_reports(spark, root, trained, f"Prediction_{name}", len(trained.slots), key, spec.label)
     return trained
 
 
-def linear_regression_train(spark: SparkSession, folder: str) -> DataFrame:
-    """Least-squares mpg model: coefficient table; model, metrics, equation and diagnostics saved."""
-    trained = _train_linear(spark, folder, "linear", 0.0, 0.0)
-    root = _model_dir(spark, folder, "linear")
+def linear_regression_job(spark: SparkSession, folder: str, table: str = "vehicles", target: str = "mpg",
+                          numeric: tuple[str, ...] = tuple(NUMERIC), categorical: tuple[str, ...] = tuple(CATEGORICAL),
+                          relationships: dict[str, list[str]] | None = None, model_name: str = "linear",
+                          key: str = "vehicle_id") -> DataFrame:
+    """Least-squares regression of ``target`` on the predictors of ``table``.
+
+    ``relationships`` ({square|cube|quartic|sqrt|log10|exp: [columns]}) replaces
+    predictors by transforms first.  Preparation and model are saved together
+    under ``model_name``; test metrics, the equation, residual, scale-location,
+    Q-Q and predicted-vs-actual tables and the split are written beside them.
+    Returns the coefficient table.
+    """
+    spec = FeatureSpec(numeric=list(numeric), categorical=list(categorical), label=target)
+    trained = _train_linear(spark, folder, model_name, 0.0, 0.0, True, table, spec, key, relationships)
+    root = _model_dir(spark, folder, model_name)
     lr = trained.estimator
-    eq = models.equation("mpg", lr.intercept, [s[0] for s in trained.slots], list(lr.coefficients))
+    eq = models.equation(target, lr.intercept, [s[0] for s in trained.slots], list(lr.coefficients))
     write_version(spark.createDataFrame([(eq,)], "equation string"), f"{root}/equation")
     return models.coefficient_table(spark, trained)
 
 
+def linear_regression_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares mpg model: coefficient table; model, metrics, equation and diagnostics saved."""
+    return linear_regression_job(spark, folder)
+
+
 def ridge_regression_train(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge (L2 0.05) mpg model with coefficient table."""
     return models.coefficient_table(spark, _train_linear(spark, folder, "ridge", 0.05, 0.0))

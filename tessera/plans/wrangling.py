@@ -206,10 +206,18 @@ CONTACT_RECIPE = [
 ]
 
 
+def replay_recipe_job(spark: SparkSession, folder: str, table: str, steps: list[dict], dataset_name: str) -> DataFrame:
+    """Replay ``steps`` on ``table`` and write the result as ``dataset_name``'s final version.
+
+    The recipe is checked against the schema step by step before any job runs.
+    """
+    root = job_dir(spark, f"recipes/{dataset_name}", folder)
+    return recipe.run_recipe(spark, read_table(spark, folder, table), steps, root)
+
+
 def replay_contact_recipe(spark: SparkSession, folder: str) -> DataFrame:
     """The contact cleaning recipe replayed and written as the dataset's final version."""
-    root = job_dir(spark, "recipes/contacts", folder)
-    return recipe.run_recipe(spark, _contacts(spark, folder), CONTACT_RECIPE, root)
+    return replay_recipe_job(spark, folder, "contacts_raw", CONTACT_RECIPE, "contacts")
 
 
 def undo_contact_recipe(spark: SparkSession, folder: str) -> DataFrame:

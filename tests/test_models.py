@@ -7,7 +7,7 @@ import math
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_folder, duck
+from support import assert_same_rows, data_folder, duck
 from tessera.operators.features import complete_rows
 from tessera.plans import forecasting, mining, modelling, text_models
 from tessera.session import job_dir
