@@ -201,3 +201,44 @@ def facet_value_counts(df: DataFrame, facets: list[Facet], columns: list[str]) -
         ).alias("s")
     ).select("s.*")
     return stacked.groupBy("facet_column", "value").agg(F.count_if(F.col("ok")).cast("bigint").alias("n"))
+
+
+def facet_refresh(df: DataFrame, facets: list[Facet]) -> DataFrame:
+    """Refresh every facet against the rows passing all *other* facets, in one pass.
+
+    Long result (facet_column, facet, item, value, n): value facets give a count
+    per value (zero where none pass); numeric and timeline facets give 'min' and
+    'max' (as text) of non-null, non-NaN values; validity facets give 'valid'
+    and 'invalid' counts.  One boolean per facet column marks rows passing the
+    other facets, and a single unpivot feeds one grouped aggregate.
+    """
+    parts = []
+    for f in facets:
+        ok = all_facets(df, facets, except_column=f.column)
+        c = F.col(f.column)
+        kind = type(f).__name__
+        if isinstance(f, (NumericFacet, TimelineFacet)):
+            usable = c.isNotNull()
+            if isinstance(df.schema[f.column].dataType, (DoubleType, FloatType)):
+                usable = usable & ~F.isnan(c)
+            parts.append(F.struct(F.lit(f.column).alias("facet_column"), F.lit(kind).alias("facet"),
+                                  F.lit("range").alias("item"),
+                                  F.when(ok & usable, c.cast("string") if isinstance(f, NumericFacet) else F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("value"),
+                                  F.when(ok & usable, c.cast("double") if isinstance(f, NumericFacet) else F.unix_micros(F.col(f.column).cast("timestamp")).cast("double")).alias("num"),
+                                  ok.alias("ok")))
+        elif isinstance(f, ValidityFacet):
+            parts.append(F.struct(F.lit(f.column).alias("facet_column"), F.lit(kind).alias("facet"),
+                                  F.when(invalid_cell(df, f.column), "invalid").otherwise("valid").alias("item"),
+                                  F.lit(None).cast("string").alias("value"), F.lit(None).cast("double").alias("num"), ok.alias("ok")))
+        else:
+            parts.append(F.struct(F.lit(f.column).alias("facet_column"), F.lit(kind).alias("facet"),
+                                  F.lit("count").alias("item"), c.cast("string").alias("value"), F.lit(None).cast("double").alias("num"),
+                                  ok.alias("ok")))
+    cells = df.select(F.explode(F.array(*parts)).alias("s")).select("s.*")
+    counts = cells.filter(F.col("item") != "range").groupBy("facet_column", "facet", "item", "value").agg(
+        F.count_if(F.col("ok")).cast("bigint").alias("n"))
+    ranges = cells.filter(F.col("item") == "range").groupBy("facet_column", "facet").agg(
+        F.min_by("value", "num").alias("lo"), F.max_by("value", "num").alias("hi"), F.count_if(F.col("ok")).cast("bigint").alias("n"))
+    bounds = ranges.select("facet_column", "facet", F.explode(F.array(
+        F.struct(F.lit("min").alias("item"), F.col("lo").alias("value")), F.struct(F.lit("max").alias("item"), F.col("hi").alias("value")))).alias("b"), "n")
+    return counts.unionByName(bounds.select("facet_column", "facet", "b.item", "b.value", "n"))

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.operators.diagnostics import significance
 from tessera.operators.features import FeatureSpec, complete_rows, fit_preparation, slot_names, split_label
+from tessera.sources.files import write_metadata
 
 SPLIT = "split"
 
@@ -63,8 +64,14 @@ def scored(trained: Trained) -> DataFrame:
     return trained.estimator.transform(trained.prepared)
 
 
-def save(trained: Trained, path: str) -> None:
+def save(trained: Trained, path: str, spec: FeatureSpec | None = None) -> None:
+    """Save preparation and estimator as one pipeline, with a JSON side file of the
+    feature roles and slot names next to it."""
     trained.pipeline.write().overwrite().save(path)
+    meta = {"pipeline": path, "slots": [list(s) for s in trained.slots], "estimator": type(trained.estimator).__name__}
+    if spec is not None:
+        meta.update({"numeric": spec.numeric, "categorical": spec.categorical, "label": spec.label})
+    write_metadata(trained.prepared.sparkSession, f"{path}_metadata", meta)
 
 
 def _half_up(x: float, scale: int = 4) -> Decimal:

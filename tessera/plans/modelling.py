@@ -105,7 +105,7 @@ def _train_linear(spark: SparkSession, folder: str, name: str, reg: float, elast
                            elasticNetParam=elastic, standardization=True, solver="normal" if elastic == 0 else "auto")
     trained = models.train(_training_frame(spark, folder, table, relationships), spec, est, key, SEED)
     root = _model_dir(spark, folder, name)
-    models.save(trained, f"{root}/pipeline")
+    models.save(trained, f"{root}/pipeline", spec)
     if reports:
         _write_reports(spark, root, trained, f"Prediction_{name}", len(trained.slots), key, spec.label)
     return trained
@@ -150,7 +150,7 @@ def lasso_regression_train(spark: SparkSession, folder: str) -> DataFrame:
 def _train_trees(spark: SparkSession, folder: str, name: str, est) -> models.Trained:
     trained = models.train(_vehicles(spark, folder), MPG_SPEC, est, "vehicle_id", SEED)
     root = _model_dir(spark, folder, name)
-    models.save(trained, f"{root}/pipeline")
+    models.save(trained, f"{root}/pipeline", MPG_SPEC)
     _write_reports(spark, root, trained, f"Prediction_{name}", len(trained.slots))
     tree = trained.estimator
     write_version(spark.createDataFrame([(len(tree.trees), [float(w) for w in tree.treeWeights])], "trees int, tree_weights array<double>"),

@@ -20,14 +20,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tessera.functions import dates, numbers, text
 from tessera.operators import columns as cols
 from tessera.operators import edits, ordering
-from tessera.operators.facets import apply_facets, facet_from_dict
+from tessera.operators.facets import all_facets, apply_facets, facet_from_dict
 from tessera.sources.files import read_current, write_version
 
 
-def _facets(params: dict):
-    return [facet_from_dict(f) for f in params.get("facets", [])]
-
-
 def _each(fn: Callable) -> Callable:
     """Verb applying a Column -> Column function to ``columns`` in place."""
     def verb(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -45,12 +41,28 @@ def _to_number(df: DataFrame, column: str, output: str, signs: str = "-", nan: b
 
 def _drop_rows(df: DataFrame, facets: list[dict], keep_null: bool = True) -> DataFrame:
     fs = [facet_from_dict(f) for f in facets]
-    from tessera.operators.facets import all_facets
-
     column = fs[0].column if len(fs) == 1 else None
     return edits.drop_rows(df, all_facets(df, fs), column=column, keep_null=keep_null)
 
 
+def _drop_where(df: DataFrame, expressions: list[str]) -> DataFrame:
+    """Drop rows matching any of the SQL predicates (parsed by Spark, never evaluated as Python)."""
+    cond = functools.reduce(lambda a, b: a | b, [F.coalesce(F.expr(e), F.lit(False)) for e in expressions])
+    return df.filter(~cond)
+
+
+def _to_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cast the chosen columns (default: every non-number column) to text."""
+    if columns is None:
+        columns = [f.name for f in df.schema.fields if f.dataType.simpleString() not in ("tinyint", "smallint", "int", "bigint", "float", "double")
+                   and not f.dataType.simpleString().startswith("decimal")]
+    return df.withColumns({c: F.col(c).cast("string") for c in columns})
+
+
+def _limit(df: DataFrame, n: int, order: list) -> DataFrame:
+    return ordering.limit_rows(df, n, [tuple(o) for o in order])
+
+
 def _sql(df: DataFrame, statement: str, view: str = "dataset") -> DataFrame:
     return sql_step(df.sparkSession, df, statement, view)
 
@@ -87,6 +99,13 @@ VERBS: dict[str, Callable[..., DataFrame]] = {
     "drop_nulls": lambda df, columns: df.dropna(subset=columns),
     "filter": lambda df, facets: apply_facets(df, [facet_from_dict(f) for f in facets]),
     "sort": lambda df, order: df.orderBy(*ordering.sort_keys(df, [tuple(o) for o in order])),
+    "limit": _limit,
+    "row_id": lambda df, output="__ID__": df.withColumn(output, F.monotonically_increasing_id()),
+    "derive": lambda df, output, expression: df.withColumn(output, F.expr(expression)),
+    "drop_where": _drop_where,
+    "to_text": _to_text,
+    "recode": lambda df, column, mapping, default=None: df.withColumn(column, edits.recode(F.col(column), mapping, default)),
+    "distinct": lambda df: df.distinct(),
     "sql": _sql,
     **{name: _each(fn) for name, fn in _TEXT_FUNCTIONS.items()},
 }

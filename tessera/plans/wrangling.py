@@ -16,6 +16,7 @@ from tessera.operators.facets import (
     ValidityFacet,
     ValueFacet,
     apply_facets,
+    facet_refresh,
     facet_value_counts,
 )
 from tessera.plans import recipe
@@ -88,6 +89,20 @@ def facet_counts_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return facet_value_counts(_vehicles(spark, folder), facets, ["origin", "transmission", "fuel_type"])
 
 
+REFRESH_FACETS = [
+    ValueFacet("origin", ["north", "east"]),
+    NumericFacet("weight", 1500, 3000),
+    TimelineFacet("listed_at", dt.date(2023, 6, 1), dt.date(2025, 6, 1)),
+    ValidityFacet("mpg"),
+]
+
+
+def facet_refresh_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """All facets refreshed at once: value counts, numeric and time bounds, validity counts,
+    each among the rows passing the other facets."""
+    return facet_refresh(_vehicles(spark, folder), REFRESH_FACETS)
+
+
 def edit_status_values(spark: SparkSession, folder: str) -> DataFrame:
     """'Active' to 'active' everywhere; missing status to 'unknown' where the city is known."""
     df = _contacts(spark, folder)
@@ -494,3 +509,30 @@ SELECT row_key,
             string_split(lower(city), ' '), lambda w: upper(substring(w, 1, 1)) || substring(w, 2)), ' ') ELSE city END AS city
 FROM contacts_raw
 """
+
+_REFRESH_PASS = {
+    "o": "coalesce(origin IN ('north', 'east'), false)",
+    "w": "coalesce(weight > 1500 AND weight < 3000 AND NOT isnan(weight), false)",
+    "t": "coalesce(listed_at >= TIMESTAMP '2023-06-02' AND listed_at < TIMESTAMP '2025-06-01', false)",
+    "m": "coalesce(mpg IS NOT NULL AND NOT isnan(mpg), false)",
+}
+
+VEHICLE_FACET_REFRESH_SQL = f"""
+WITH f AS (SELECT *, {_REFRESH_PASS['o']} AS po, {_REFRESH_PASS['w']} AS pw, {_REFRESH_PASS['t']} AS pt, {_REFRESH_PASS['m']} AS pm FROM vehicles)
+SELECT 'origin' AS facet_column, 'ValueFacet' AS facet, 'count' AS item, origin AS value, count_if(pw AND pt AND pm)::BIGINT AS n
+FROM f GROUP BY origin
+UNION ALL
+SELECT 'mpg', 'ValidityFacet', CASE WHEN mpg IS NULL OR isnan(mpg) THEN 'invalid' ELSE 'valid' END, NULL,
+       count_if(po AND pw AND pt)::BIGINT FROM f GROUP BY 3
+UNION ALL
+SELECT 'weight', 'NumericFacet', m.item, m.value, m.n FROM (
+  SELECT unnest([{{'item': 'min', 'value': CAST(min(weight) AS VARCHAR)}}, {{'item': 'max', 'value': CAST(max(weight) AS VARCHAR)}}], recursive := true),
+         count(*)::BIGINT AS n
+  FROM f WHERE po AND pt AND pm AND weight IS NOT NULL AND NOT isnan(weight)) m
+UNION ALL
+SELECT 'listed_at', 'TimelineFacet', m.item, m.value, m.n FROM (
+  SELECT unnest([{{'item': 'min', 'value': strftime(min(listed_at), '%Y-%m-%d %H:%M:%S.%f')}},
+                 {{'item': 'max', 'value': strftime(max(listed_at), '%Y-%m-%d %H:%M:%S.%f')}}], recursive := true),
+         count(*)::BIGINT AS n
+  FROM f WHERE po AND pw AND pm AND listed_at IS NOT NULL) m
+"""

@@ -135,3 +135,17 @@ def import_csv(spark: SparkSession, csv_path: str, dataset_name: str, out_root:
     df = sanitize_columns(read_csv_text(spark, csv_path))
     path = write_version(df, f"{out_root.rstrip('/')}/{dataset_name}")
     return spark.read.parquet(path)
+
+
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet by default; a path ending in .csv is read as all-text CSV with safe names."""
+    if path.lower().endswith(".csv"):
+        return sanitize_columns(read_csv_text(spark, path))
+    return spark.read.parquet(path)
+
+
+def write_metadata(spark: SparkSession, path: str, metadata: dict) -> None:
+    """A one-row JSON side file describing a run (paths, column roles, parameters)."""
+    import json
+
+    spark.createDataFrame([(json.dumps(metadata, sort_keys=True, default=str),)], "metadata string").coalesce(1).write.mode("overwrite").text(path)

@@ -204,3 +204,19 @@ def test_versioned_table_and_csv_import(spark):
     assert out.columns == ["Row_Key", "Full_Name", "Notes_free"]
     assert [tuple(r) for r in out.orderBy("Row_Key").collect()] == [("1", 'Ann "A" Lee', "line1\nline2"), ("2", "", None)]
     assert sanitize_name(" Signup Date ") == "Signup_Date" and sanitize_name("No(tes)") == "No(tes)"
+
+
+def test_more_recipe_verbs(spark):
+    df = spark.createDataFrame([(1, "POS", 2.5), (2, "neg", None), (2, "neg", None), (3, None, 7.0)], "k long, s string, x double")
+    steps = [
+        {"verb": "distinct"},
+        {"verb": "recode", "column": "s", "mapping": {"POS": "Positive", "neg": "Negative"}, "default": "Neutral"},
+        {"verb": "derive", "output": "x2", "expression": "x * 2"},
+        {"verb": "drop_where", "expressions": ["x2 > 10"]},
+        {"verb": "to_text", "columns": ["x"]},
+        {"verb": "row_id", "output": "rid"},
+        {"verb": "limit", "n": 5, "order": [["k", "asc"]]},
+    ]
+    out = recipe.replay(df, steps)
+    assert [(r["k"], r["s"], r["x"], r["x2"]) for r in out.orderBy("k").collect()] == [(1, "Positive", "2.5", 5.0), (2, "Negative", None, None)]
+    assert out.select("rid").distinct().count() == 2
