@@ -37,7 +37,7 @@ def valence_scores(df: DataFrame, key: str, text: str, words: DataFrame) -> Data
     raw = src.select(key, excl.alias("__excl"), F.filter(F.split(F.col(text), r"\s+"), lambda w: w != "").alias("__words"))
     tok = explode_tokens(raw, [key, "__excl"], "__words")
     tok = tok.withColumn("__tok", F.lower(F.regexp_replace("token", r"^[^\w]+|[^\w]+$", "")))
-    tok = tok.withColumn("__caps", F.col("token").rlike(r"^[^a-z]*[A-Z][^a-z]*[A-Z][^a-z]*$"))
+    tok = tok.withColumn("__caps", F.col("token").rlike("[A-Z].*[A-Z]") & ~F.col("token").rlike("[a-z]"))
     table = valence_table(words)
     tok = tok.join(table, tok["__tok"] == table["__term"], "left")
     tok = tok.withColumn("__item", F.when(F.col("token").isNotNull(), F.struct(

@@ -124,3 +124,37 @@ FROM (SELECT x, avg(x) OVER () AS m FROM (SELECT CASE WHEN isnan({c}::DOUBLE) TH
 )
 
 DISTINCT_MESSAGES_SQL = "SELECT DISTINCT * FROM messages"
+
+# Column kinds of the two profiled tables, for the reference SQL below.
+_CONTACT_COLUMNS = ["row_key", "full_name", "company", "city", "signup_date", "amount", "phone", "email", "status", "notes", "updated_at"]
+_VEHICLE_COLUMNS = {
+    "vehicle_id": "int", "make": "text", "model_name": "text", "cylinders": "int", "displacement": "float", "horsepower": "float",
+    "weight": "float", "acceleration": "float", "model_year": "int", "fuel_type": "text", "transmission": "text", "origin": "text",
+    "mpg": "float", "listed_at": "time",
+}
+
+
+def _invalid_sql(table: str, c: str, kind: str) -> str:
+    cond = f"{c} IS NULL" + (f" OR {c} = ''" if kind == "text" else "") + (f" OR isnan({c})" if kind == "float" else "")
+    return f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS total, count(*) FILTER (WHERE {cond})::BIGINT AS invalid FROM {table}"
+
+
+INVALID_CELL_COUNTS_SQL = "\nUNION ALL\n".join(
+    [_invalid_sql("contacts_raw", c, "int" if c == "row_key" else "text") for c in _CONTACT_COLUMNS]
+    + [_invalid_sql("vehicles", c, k) for c, k in _VEHICLE_COLUMNS.items()]
+)
+
+
+def _profile_sql(c: str, numeric: bool) -> str:
+    v = f"CAST({c} AS VARCHAR)"
+    order = f"{c}" if numeric else v
+    return f"""SELECT '{c}' AS column_name, count(*)::BIGINT AS rows, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND trim(regexp_replace({v}, '\\s', ' ', 'g')) = '')::BIGINT AS blanks,
+       count(DISTINCT {c})::BIGINT AS distinct,
+       (SELECT {v} FROM contacts_raw WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {order} LIMIT 1) AS top_value,
+       (SELECT count(*) FROM contacts_raw WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {order} LIMIT 1)::BIGINT AS top_count,
+       CAST(min({order}) AS VARCHAR) AS min_value, CAST(max({order}) AS VARCHAR) AS max_value
+FROM contacts_raw"""
+
+
+CONTACT_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(c, c == "row_key") for c in _CONTACT_COLUMNS)
