@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tessera.session import checkpointed
+
 # Ship this module's code with the tasks, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -65,10 +67,10 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     partitions before it.  The sorted rows are checkpointed once, so the sizes
     and the numbering see the same partitions.
     """
-    ranged = df.orderBy(*order).select(
+    ranged = checkpointed(df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("__pid"),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33) + 1).alias("__local"),
-    ).checkpoint(eager=True)
+    ))
     sizes = ranged.groupBy("__pid").agg(F.count("*").alias("__size"))
     # One row per partition: the running sum runs over a table of partition sizes.
     offsets = sizes.select("__pid", (F.sum("__size").over(Window.orderBy("__pid")) - F.col("__size")).alias("__offset"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType
 
 
 class Facet:
@@ -51,8 +51,8 @@ class TextFacet(Facet):
             "ends": lambda: c.endswith(v),
             "regex": lambda: c.rlike(self.value),
         }[self.mode]()
-        cond = F.coalesce(cond, F.lit(False))
-        return ~cond if self.exclude else cond
+        # A null test result counts as "no match"; left bare, the comparison can reach the scan.
+        return ~F.coalesce(cond, F.lit(False)) if self.exclude else cond
 
 
 @dataclass
@@ -70,7 +70,7 @@ class ValueFacet(Facet):
             parts.append(c.isin(real))
         if len(real) != len(self.values):
             parts.append(c.isNull())
-        return F.coalesce(functools.reduce(operator.or_, parts), F.lit(False)) if parts else F.lit(False)
+        return functools.reduce(operator.or_, parts) if parts else F.lit(False)
 
 
 @dataclass
@@ -91,7 +91,7 @@ class NumericFacet(Facet):
             conds.append(c >= self.low if self.inclusive else c > self.low)
         if self.high is not None:
             conds.append(c <= self.high if self.inclusive else c < self.high)
-        return F.coalesce(functools.reduce(operator.and_, conds), F.lit(False))
+        return functools.reduce(operator.and_, conds)
 
 
 @dataclass
@@ -107,12 +107,14 @@ class TimelineFacet(Facet):
 
     def condition(self, df: DataFrame) -> Column:
         c = F.col(self.column)
+        # Midnight literals typed like the column, so the comparison is a plain range the scan can use.
+        kind = "timestamp_ntz" if isinstance(df.schema[self.column].dataType, TimestampNTZType) else "timestamp"
         conds = [c.isNotNull()]
         if self.after is not None:
-            conds.append(c >= F.lit(dt.datetime.combine(self.after + dt.timedelta(days=1), dt.time())))
+            conds.append(c >= F.lit(f"{self.after + dt.timedelta(days=1)} 00:00:00").cast(kind))
         if self.before is not None:
-            conds.append(c < F.lit(dt.datetime.combine(self.before, dt.time())))
-        return F.coalesce(functools.reduce(operator.and_, conds), F.lit(False))
+            conds.append(c < F.lit(f"{self.before} 00:00:00").cast(kind))
+        return functools.reduce(operator.and_, conds)
 
 
 @dataclass

@@ -20,7 +20,7 @@ from tessera.operators.text import (
     lemmatize_exploded,
     remove_words,
 )
-from tessera.session import broadcast_if_small
+from tessera.session import broadcast_if_small, checkpointed
 
 POSITIVE, NEGATIVE, NEUTRAL = "Positive", "Negative", "Neutral"
 
@@ -74,7 +74,7 @@ def label_by_mean(df: DataFrame, score_col: str = "score", name: str = "label",
     so the mean - a scalar subquery, one distributed aggregate - and the labels
     read them instead of scoring every text twice.
     """
-    df = df.checkpoint(eager=True)
+    df = checkpointed(df)
     base = df if among is None else df.filter(among)
     mean = base.select(F.avg(score_col)).scalar()
     return df.withColumn(name, F.when(F.col(score_col) > mean, POSITIVE).otherwise(NEGATIVE))

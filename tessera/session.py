@@ -59,6 +59,12 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(shared_dir(spark), "tessera", code_id(), job, digest)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and cut its lineage (survives lost executors)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when a row count proves it small; else leave it to a shuffle join."""
     if df.count() <= max_rows:
