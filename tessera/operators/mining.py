@@ -10,6 +10,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.files import save_model
+
 
 def frequent_itemsets(baskets: DataFrame, items: str, share: float = 0.1, top: int = 100) -> DataFrame:
     """Itemsets in at least max(floor(share * n), 1) baskets (and more than one), top by
@@ -81,8 +83,8 @@ def lda_topics(spark: SparkSession, docs: DataFrame, tokens: str, k: int = 20, t
     finally:
         counts.unpersist()
     if model_path:
-        cv.write().overwrite().save(f"{model_path}/vocabulary")
-        lda.write().overwrite().save(f"{model_path}/lda")
+        save_model(cv, f"{model_path}/vocabulary")
+        save_model(lda, f"{model_path}/lda")
     topics = lda.describeTopics(terms)
     vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
     pairs = topics.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.operators.diagnostics import significance
 from tessera.operators.features import FeatureSpec, complete_rows, fit_preparation, slot_names, split_label
-from tessera.sources.files import write_metadata
+from tessera.sources.files import latest_model_path, save_model, write_metadata
 
 SPLIT = "split"
 
@@ -64,14 +64,21 @@ def scored(trained: Trained) -> DataFrame:
     return trained.estimator.transform(trained.prepared)
 
 
-def save(trained: Trained, path: str, spec: FeatureSpec | None = None) -> None:
-    """Save preparation and estimator as one pipeline, with a JSON side file of the
-    feature roles and slot names next to it."""
-    trained.pipeline.write().overwrite().save(path)
+def save(trained: Trained, root: str, spec: FeatureSpec | None = None) -> str:
+    """Save preparation and estimator as one pipeline (the next version under ``root``),
+    with a JSON side table of the feature roles and slot names next to it."""
+    path = save_model(trained.pipeline, root)
     meta = {"pipeline": path, "slots": [list(s) for s in trained.slots], "estimator": type(trained.estimator).__name__}
     if spec is not None:
         meta.update({"numeric": spec.numeric, "categorical": spec.categorical, "label": spec.label})
-    write_metadata(trained.prepared.sparkSession, f"{path}_metadata", meta)
+    write_metadata(trained.prepared.sparkSession, f"{root}_metadata", meta)
+    return path
+
+
+def load(spark: SparkSession, root: str) -> PipelineModel | None:
+    """The newest completely saved pipeline under ``root`` (None when there is none)."""
+    path = latest_model_path(spark, root)
+    return PipelineModel.load(path) if path else None
 
 
 def _half_up(x: float, scale: int = 4) -> Decimal:

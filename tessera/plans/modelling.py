@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tessera.operators import columns, diagnostics, models, profile, stats
 from tessera.operators.features import FEATURES, FeatureSpec, complete_rows, fit_preparation, slot_names, slot_table, split_label
 from tessera.session import job_dir
-from tessera.sources.files import committed_versions, write_version
+from tessera.sources.files import save_model, write_version
 from tessera.sources.tables import read_table
 
 NUMERIC = ["cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year"]
@@ -65,7 +65,7 @@ def vehicle_feature_roles(spark: SparkSession, folder: str) -> DataFrame:
     spec = FeatureSpec(numeric=NUMERIC, categorical=CATEGORICAL)
     df = _vehicles(spark, folder)
     prep = fit_preparation(df, spec)
-    prep.write().overwrite().save(f"{_model_dir(spark, folder, 'preparation')}/pipeline")
+    save_model(prep, f"{_model_dir(spark, folder, 'preparation')}/pipeline")
     return slot_table(spark, slot_names(prep.transform(df.limit(0)), spec))
 
 
@@ -214,7 +214,7 @@ def forest_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
     full = PipelineModel(stages=trained.pipeline.stages + [to_text])
     root = _model_dir(spark, folder, "forest_classifier")
-    full.write().overwrite().save(f"{root}/pipeline")
+    save_model(full, f"{root}/pipeline")
     test = to_text.transform(models.scored(trained)).filter(F.col(models.SPLIT) == "test")
     out = test.select("vehicle_id", F.col("fuel_type").alias("label"), F.col("predicted_label").alias("prediction"))
     write_version(diagnostics.accuracy(out, "label", "prediction"), f"{root}/test_accuracy")
@@ -253,10 +253,10 @@ def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
     new version next to the model, not over the input.
     """
     root = _model_dir(spark, folder, "linear")
-    path = f"{root}/pipeline"
-    if not committed_versions(spark, f"{root}/test_metrics"):
+    model = models.load(spark, f"{root}/pipeline")
+    if model is None:
         _train_linear(spark, folder, "linear", 0.0, 0.0, reports=True)
-    model = PipelineModel.load(path)
+        model = models.load(spark, f"{root}/pipeline")
     todo = complete_rows(_vehicles(spark, folder).filter(F.col("mpg").isNull()), NUMERIC + CATEGORICAL)
     out = model.transform(todo)
     keep = [c for c in todo.columns] + ["Prediction_linear"]

@@ -2,9 +2,9 @@
 
 A versioned table is a folder of numbered versions ``v=00000001``, ``v=00000002``...
 A version counts once Spark's committer has written its ``_SUCCESS`` marker.  A
-writer always writes the next number, so a table is never overwritten while a
-reader uses the current version, and a rerun after a stop simply writes the
-unfinished number again.
+writer always takes a fresh number, so nothing is overwritten or deleted: a
+reader keeps the version it reads, and a version left unfinished by a stopped
+run is simply never read.  Saved models are versioned the same way.
 """
 
 from __future__ import annotations
@@ -99,6 +99,11 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def all_versions(spark: SparkSession, root: str) -> list[int]:
+    """Every version number under ``root``, finished or not."""
+    return sorted(int(m.group(1)) for m in (_VERSION_RE.match(n) for n in list_names(spark, root)) if m)
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:08d}"
 
@@ -117,15 +122,33 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     The input may be the current version itself: the write goes to a new folder.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
+    versions = all_versions(spark, root)
     path = version_path(root, (versions[-1] if versions else 0) + 1)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
+def save_model(model, root: str) -> str:
+    """Save an MLlib model or pipeline as the next version under ``root``; return its path."""
+    spark = SparkSession.getActiveSession()
+    versions = all_versions(spark, root)
+    path = version_path(root, (versions[-1] if versions else 0) + 1)
+    model.write().save(path)
+    return path
+
+
+def latest_model_path(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest completely saved model version under ``root`` (None when there is none)."""
+    for v in reversed(all_versions(spark, root)):
+        path = version_path(root, v)
+        if "_SUCCESS" in list_names(spark, f"{path}/metadata"):
+            return path
+    return None
+
+
 def import_csv(spark: SparkSession, csv_path: str, dataset_name: str, out_root: str) -> DataFrame:
     """Import a CSV file as an all-text Parquet dataset with safe column names.
 
@@ -144,8 +167,8 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_metadata(spark: SparkSession, path: str, metadata: dict) -> None:
-    """A one-row JSON side file describing a run (paths, column roles, parameters)."""
+def write_metadata(spark: SparkSession, root: str, metadata: dict) -> str:
+    """A one-row JSON side table describing a run (paths, column roles, parameters), as a new version."""
     import json
 
-    spark.createDataFrame([(json.dumps(metadata, sort_keys=True, default=str),)], "metadata string").coalesce(1).write.mode("overwrite").text(path)
+    return write_version(spark.createDataFrame([(json.dumps(metadata, sort_keys=True, default=str),)], "metadata string").coalesce(1), root)

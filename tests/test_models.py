@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_folder, duck
+from tessera.operators import models
 from tessera.operators.features import complete_rows
 from tessera.plans import forecasting, mining, modelling, text_models
 from tessera.session import job_dir
@@ -26,7 +26,7 @@ def test_linear_regression_laws_and_saved_model(spark):
         assert math.isclose(r["T_value"] * r["std_Error"], r["coefficient"], rel_tol=1e-6, abs_tol=1e-9)
         assert r["significance"] in {"***", "**", "*", ".", "-"}
     root = job_dir(spark, "models/linear", folder)
-    model = PipelineModel.load(f"{root}/pipeline")
+    model = models.load(spark, f"{root}/pipeline")
     df = complete_rows(spark.read.parquet(f"{folder}/vehicles.parquet"), modelling.MPG_SPEC.columns)
     split = read_current(spark, f"{root}/split")
     train = model.transform(df).join(split.filter(F.col("split") == "train"), "vehicle_id")
