@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tessera.operators.diagnostics import global_positions
 from tessera.operators.features import complete_rows
 from tessera.operators.profile import unpivot_text
 
@@ -116,7 +117,15 @@ def chi_square_select(tests: DataFrame, top: int = 2) -> DataFrame:
 
 
 def string_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column, non-null values ranked by rows descending then value; idx = rank - 1."""
+    """Per column, non-null values ranked by rows descending then value; idx = rank - 1.
+
+    Values are numbered in one range-partitioned sort over (column, count, value),
+    so a column with very many distinct values is spread over many tasks; each
+    column's first position comes from a table with one row per column.
+    """
     counts = unpivot_text(df, columns).filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    return counts.select("column_name", "value", "n", (F.row_number().over(w) - 1).cast("int").alias("idx"))
+    ranked = global_positions(counts, [F.col("column_name").asc(), F.col("n").desc(), F.col("value").asc()])
+    firsts = ranked.groupBy("column_name").agg(F.min("position").alias("__first"))
+    # One row per indexed column: the broadcast is bounded by the column list.
+    return ranked.join(F.broadcast(firsts), "column_name").select(
+        "column_name", "value", "n", (F.col("position") - F.col("__first")).cast("int").alias("idx"))
