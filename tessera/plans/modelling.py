@@ -137,6 +137,11 @@ def linear_regression_train(spark: SparkSession, folder: str) -> DataFrame:
     return linear_regression_job(spark, folder)
 
 
+def nonlinear_regression_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares mpg model after relationship transforms: log10 of weight, square root of horsepower."""
+    return linear_regression_job(spark, folder, relationships={"log10": ["weight"], "sqrt": ["horsepower"]}, model_name="linear_nonlinear")
+
+
 def ridge_regression_train(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge (L2 0.05) mpg model with coefficient table."""
     return models.coefficient_table(spark, _train_linear(spark, folder, "ridge", 0.05, 0.0))

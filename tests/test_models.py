@@ -37,6 +37,15 @@ def test_linear_regression_laws_and_saved_model(spark):
     assert read_current(spark, f"{root}/equation").first()["equation"].startswith("mpg = ")
 
 
+def test_relationship_transforms_feed_the_regression(spark):
+    table = {r["Column_Name"]: r for r in modelling.nonlinear_regression_train(spark, _folder()).collect()}
+    plain = {r["Column_Name"]: r for r in modelling.linear_regression_train(spark, _folder()).collect()}
+    assert set(table) == set(plain)
+    assert table["weight"]["coefficient"] != plain["weight"]["coefficient"]
+    for r in table.values():
+        assert math.isclose(r["T_value"] * r["std_Error"], r["coefficient"], rel_tol=1e-6, abs_tol=1e-9)
+
+
 def test_ridge_shrinks_scaled_coefficients(spark):
     folder = _folder()
     ols = {r["Column_Name"]: r["coefficient"] for r in modelling.linear_regression_train(spark, folder).collect()}
