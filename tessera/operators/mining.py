@@ -73,10 +73,12 @@ def kmeans_labels(df: DataFrame, key: str, columns: list[str], k: int | None = N
     return model.transform(points).select(key, F.concat(F.lit("Cluster"), (F.col("__c") + 1).cast("string")).alias("cluster"))
 
 
-def lda_topics(spark: SparkSession, docs: DataFrame, tokens: str, k: int = 20, terms: int = 10, seed: int = 123, model_path: str | None = None) -> DataFrame:
+def lda_topics(spark: SparkSession, docs: DataFrame, tokens: str, k: int = 20, terms: int = 10, seed: int = 123,
+               model_path: str | None = None, vocab_size: int = 1 << 18) -> DataFrame:
     """Topics by EM latent Dirichlet allocation on term counts: topic, termIndices,
-    termWeights, terms (looked up in the fitted vocabulary by a join)."""
-    cv = CountVectorizer(inputCol=tokens, outputCol="__counts").fit(docs)
+    termWeights, terms (looked up in the fitted vocabulary by a join).  The
+    vocabulary keeps the ``vocab_size`` most frequent terms, bounding the model."""
+    cv = CountVectorizer(inputCol=tokens, outputCol="__counts", vocabSize=vocab_size).fit(docs)
     counts = cv.transform(docs).select("__counts").persist()
     try:
         lda = LDA(k=k, optimizer="em", seed=seed, featuresCol="__counts").fit(counts)
