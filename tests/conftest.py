@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the dataset folders."""
+"""Shared fixture: one local Spark session (helpers for data folders are in support.py)."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from support import data_folder
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,18 +26,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_folder("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def tiny() -> str:
-    return data_folder("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return data_folder("odd")

@@ -220,3 +220,23 @@ def test_more_recipe_verbs(spark):
     out = recipe.replay(df, steps)
     assert [(r["k"], r["s"], r["x"], r["x2"]) for r in out.orderBy("k").collect()] == [(1, "Positive", "2.5", 5.0), (2, "Negative", None, None)]
     assert out.select("rid").distinct().count() == 2
+
+
+def test_set_operations_and_readers(spark):
+    from tessera.operators.ordering import except_all, union_all
+    from tessera.sources.files import read_csv_typed, read_dataset
+
+    a = spark.createDataFrame([(1,), (1,), (2,)], "x int")
+    b = spark.createDataFrame([(1,), (3,)], "x int")
+    assert sorted(r["x"] for r in except_all(a, b).collect()) == [1, 2]
+    assert union_all([a, b]).count() == 5
+    root = tempfile.mkdtemp(prefix="run-")
+    # Made-up word list with a header row, as a lexicon file would come.
+    path = os.path.join(root, "words.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("words,weight\ngood,1\nbad,2\n")
+    typed = read_csv_typed(spark, path)
+    assert typed.schema["weight"].dataType.simpleString() == "int"
+    assert read_dataset(spark, path).schema["weight"].dataType.simpleString() == "string"
+    a.write.parquet(os.path.join(root, "t.parquet"))
+    assert read_dataset(spark, os.path.join(root, "t.parquet")).count() == 3
