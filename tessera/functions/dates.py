@@ -43,8 +43,18 @@ def parse_date(c: Column, order: str = "DMY") -> Column:
     return out
 
 
+_ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
 def parse_timestamp(c: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text to TIMESTAMP_NTZ by a pattern; unreadable text gives null."""
+    """Text to TIMESTAMP_NTZ by a pattern; unreadable text gives null.
+
+    The common 'yyyy-MM-dd HH:mm:ss' form is assembled from its fields, so no time
+    zone is involved (a wall-clock time inside a daylight-saving gap stays as written).
+    """
+    if pattern == "yyyy-MM-dd HH:mm:ss":
+        part = lambda i: F.regexp_extract(c, _ISO_SECONDS, i).try_cast("int")
+        return F.when(c.rlike(_ISO_SECONDS), F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
     return F.try_to_timestamp(c, F.lit(pattern)).cast("timestamp_ntz")
 
 

@@ -205,6 +205,15 @@ def facet_value_counts(df: DataFrame, facets: list[Facet], columns: list[str]) -
     return stacked.groupBy("facet_column", "value").agg(F.count_if(F.col("ok")).cast("bigint").alias("n"))
 
 
+def _time_order(df: DataFrame, column: str) -> Column:
+    """Microseconds of a time column for ordering, independent of the session time zone."""
+    from tessera.functions.dates import wall_clock_instant
+
+    c = F.col(column)
+    instant = wall_clock_instant(c) if isinstance(df.schema[column].dataType, TimestampNTZType) else c
+    return F.unix_micros(instant).cast("double")
+
+
 def facet_refresh(df: DataFrame, facets: list[Facet]) -> DataFrame:
     """Refresh every facet against the rows passing all *other* facets, in one pass.
 
@@ -226,7 +235,7 @@ def facet_refresh(df: DataFrame, facets: list[Facet]) -> DataFrame:
             parts.append(F.struct(F.lit(f.column).alias("facet_column"), F.lit(kind).alias("facet"),
                                   F.lit("range").alias("item"),
                                   F.when(ok & usable, c.cast("string") if isinstance(f, NumericFacet) else F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("value"),
-                                  F.when(ok & usable, c.cast("double") if isinstance(f, NumericFacet) else F.unix_micros(F.col(f.column).cast("timestamp")).cast("double")).alias("num"),
+                                  F.when(ok & usable, c.cast("double") if isinstance(f, NumericFacet) else _time_order(df, f.column)).alias("num"),
                                   ok.alias("ok")))
         elif isinstance(f, ValidityFacet):
             parts.append(F.struct(F.lit(f.column).alias("facet_column"), F.lit(kind).alias("facet"),

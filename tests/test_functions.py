@@ -96,3 +96,19 @@ def test_week_and_month_buckets(spark):
         assert r["week"] == dt.datetime.combine(sunday, dt.time()) and sunday.weekday() == 6 and 0 <= (sunday - d).days < 7
         assert r["month"] == dt.datetime(d.year, d.month, 1)
         assert r["quarter"] == dt.datetime(d.year, 3 * ((d.month - 1) // 3) + 1, 1)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from support import data_folder
+    from tessera.plans import forecasting, wrangling
+
+    folder = data_folder("sf0.01")
+    jobs = [wrangling.split_updated_at, wrangling.facet_filter_vehicles, wrangling.facet_refresh_vehicles,
+            forecasting.regularize_series, forecasting.series_future_dates]
+    utc = [sorted(map(tuple, j(spark, folder).collect())) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = [sorted(map(tuple, j(spark, folder).collect())) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
