@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.operators.diagnostics import significance
 from tessera.operators.features import FeatureSpec, complete_rows, fit_preparation, slot_names, split_label
+from tessera.session import for_iterations
 from tessera.sources.files import latest_model_path, save_model, write_metadata
 
 SPLIT = "split"
@@ -51,7 +52,7 @@ def train(df: DataFrame, spec: FeatureSpec, estimator, key: str, seed: int, trai
         stages.append(fitted)
         prepared = fitted.transform(prepared)
     prepared = prepared.withColumn(SPLIT, split_label(F.col(key), seed, train_share))
-    training = prepared.filter(F.col(SPLIT) == "train").persist()
+    training = for_iterations(prepared.filter(F.col(SPLIT) == "train")).persist()
     try:
         model = estimator.fit(training)
     finally:

@@ -60,6 +60,17 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(shared_dir(spark), "tessera", code_id(), job, digest)
 
 
+def for_iterations(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Input of an iterative fit, at most ``per_core`` partitions per core of the cluster.
+
+    Cached inputs keep their shuffle's partition count (adaptive coalescing does
+    not apply to cached plans), and every pass of an iterative estimator pays a
+    task per partition; ``coalesce`` merges partitions without a shuffle.
+    """
+    target = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
+    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder and cut its lineage (survives lost executors)."""
     shared_dir(df.sparkSession)
