@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.facets import Facet, all_facets
-from tessera.session import broadcast_if_small
 
 NULL_TARGET = "(NULL)"
 
@@ -49,11 +48,10 @@ def fill_null(df: DataFrame, values: dict) -> DataFrame:
 def replace_by_map(df: DataFrame, column: str, mapping: DataFrame, from_col: str = "value", to_col: str = "recommended") -> DataFrame:
     """Replace values found in a (value -> replacement) table; others and nulls stay.
 
-    One join instead of a chain of per-cluster edits; the map is broadcast when a
-    count proves it small.
+    One join instead of a chain of per-cluster edits.
     """
     m = mapping.select(F.col(from_col).alias("__from"), F.col(to_col).alias("__to"))
-    joined = df.join(broadcast_if_small(m), F.col(column) == F.col("__from"), "left")
+    joined = df.join(m, F.col(column) == F.col("__from"), "left")
     return joined.withColumn(column, F.coalesce(F.col("__to"), F.col(column))).drop("__from", "__to")
 
 

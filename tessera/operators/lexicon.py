@@ -20,7 +20,7 @@ from tessera.operators.text import (
     lemmatize_exploded,
     remove_words,
 )
-from tessera.session import broadcast_if_small, checkpointed
+from tessera.session import checkpointed
 
 POSITIVE, NEGATIVE, NEUTRAL = "Positive", "Negative", "Neutral"
 
@@ -30,7 +30,7 @@ def lexicon_table(lexicon: DataFrame, word: str = "word", polarity: str = "polar
     lex = lexicon.groupBy(F.col(word).alias("__word")).agg(
         F.when(F.max((F.lower(F.trim(polarity)) == "positive").cast("int")) == 1, "positive").otherwise("negative").alias("__polarity")
     )
-    return broadcast_if_small(lex)
+    return lex
 
 
 def processed_tokens(text: Column, stop_words: list[str]) -> Column:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import BROADCAST_MAX_ROWS, broadcast_if_small
 
 STOP_WORDS_MAX = 100_000
 
@@ -40,7 +39,7 @@ def explode_tokens(df: DataFrame, keys: list[str], tokens: str) -> DataFrame:
 
 
 def lemma_table(lemmas: DataFrame, form: str = "form", lemma: str = "lemma") -> DataFrame:
-    return broadcast_if_small(lemmas.select(F.col(form).alias("__form"), F.col(lemma).alias("__lemma")).dropDuplicates(["__form"]), BROADCAST_MAX_ROWS)
+    return lemmas.select(F.col(form).alias("__form"), F.col(lemma).alias("__lemma")).dropDuplicates(["__form"])
 
 
 def lemmatize_exploded(tok: DataFrame, lemmas: DataFrame) -> DataFrame:

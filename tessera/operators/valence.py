@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.text import explode_tokens, gather_tokens
-from tessera.session import broadcast_if_small
 
 NEGATION_SCALAR = -0.74
 CAPS_INCREMENT = 0.733
@@ -23,7 +22,7 @@ DECAY = (1.0, 0.95, 0.9)
 
 
 def valence_table(words: DataFrame) -> DataFrame:
-    return broadcast_if_small(words.select(F.lower(F.col("term")).alias("__term"), F.col("valence").alias("__valence"), F.col("kind").alias("__kind")).dropDuplicates(["__term"]))
+    return words.select(F.lower(F.col("term")).alias("__term"), F.col("valence").alias("__valence"), F.col("kind").alias("__kind")).dropDuplicates(["__term"])
 
 
 def _sign(x: Column) -> Column:

@@ -1,84 +1,53 @@
-"""Session helpers: the shared work folder and size-checked broadcasts.
+"""Session helpers: the shared work folder, stable job folders and reliable checkpoints.
 
-Jobs that persist something (model directories, table versions, stream checkpoints)
-write below the folder the cluster names in ``spark.checkpoint.dir``.  When a
-session has none (a local test run), one is created once per process and set on
-the session, so reliable checkpoints and job outputs land in the same place.
+Jobs that persist something (saved models, result tables, stream checkpoints) write
+below the folder the cluster names in ``spark.checkpoint.dir``.  Only a single-machine
+session may go without that setting; it gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Dimension tables (lexicons, stop words, lemma forms, cluster maps) are broadcast
-# only when a count proves them to be at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
+_local_dirs: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared work folder, creating a local one only when none is set."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    """Return the shared work folder; a cluster session without one is an error."""
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or _local_dirs.get(context.applicationId)
     if not path:
-        path = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        path = _local_dirs[context.applicationId] = tempfile.mkdtemp(prefix="tessera-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
-@functools.lru_cache(maxsize=1)
-def code_id() -> str:
-    """Fingerprint of this library's source files.
-
-    Job state (checkpoints, saved models, table versions) is kept per code
-    version, so state written by other code is never resumed by mistake.
-    """
-    root = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            with open(os.path.join(folder, name), "rb") as fh:
-                digest.update(name.encode() + fh.read())
-    return digest.hexdigest()[:10]
+def source_id(source: str) -> str:
+    """Short id of an input folder; addresses with a scheme don't depend on the working directory."""
+    address = source if re.match(r"\w+:", source) else os.path.abspath(source)
+    return hashlib.sha1(address.rstrip("/").encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for one job over one input folder with this code version.
-
-    The same job over the same input always maps to the same place, so a rerun
-    after a stop finds its own earlier state; other inputs never mix with it.
-    """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "tessera", code_id(), job, digest)
+    """Stable folder for one job over one input folder.
 
-
-def for_iterations(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Input of an iterative fit, at most ``per_core`` partitions per core of the cluster.
-
-    Cached inputs keep their shuffle's partition count (adaptive coalescing does
-    not apply to cached plans), and every pass of an iterative estimator pays a
-    task per partition; ``coalesce`` merges partitions without a shuffle.
+    The same job over the same input always maps to the same place, so later runs
+    and later versions of the library find saved models and earlier result rows.
     """
-    target = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
-    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+    return f"{shared_dir(spark).rstrip('/')}/tessera/{job}/{source_id(source)}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder and cut its lineage (survives lost executors)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a row count proves it small; else leave it to a shuffle join."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
