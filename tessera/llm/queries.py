@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, packing, sharding, simhash
+from tessera.llm import mixing, packing, quality_rules, secret_scan, sharding, simhash
 from tessera.sources.tables import read_table
 
 SHARDS = 8
@@ -41,3 +41,19 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     linked = simhash.near_duplicates(read_table(spark, folder, "documents"), "doc_id", "text", shingle=3, distance=2)
     return linked.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document, by rules learned from ``labels``."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    judged = quality_rules.judge_quality(read_table(spark, folder, "documents"), "doc_id", "text", labels)
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and spans of secrets in every document."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"), "doc_id", "text")
+    base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in secret_scan.BASE_RULES]))
+    listing = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == r.kind)).cast("long").alias(f"n_{r.kind}") for r in secret_scan.BASE_RULES]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listing(base), 256).alias("base_sha256"), listing(F.col("spans")).alias("spans"))
