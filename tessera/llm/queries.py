@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, packing, quality_rules, secret_scan, sharding, simhash
+from tessera.llm import html_text, mixing, packing, quality_rules, secret_scan, sharding, simhash, vector_search
 from tessera.sources.tables import read_table
 
 SHARDS = 8
@@ -57,3 +57,15 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     listing = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
     counts = [F.size(F.filter("spans", lambda s: s["kind"] == r.kind)).cast("long").alias(f"n_{r.kind}") for r in secret_scan.BASE_RULES]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listing(base), 256).alias("base_sha256"), listing(F.col("spans")).alias("spans"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages, "html").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    found = vector_search.nearest(read_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
