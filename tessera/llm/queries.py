@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import html_text, mixing, packing, quality_rules, secret_scan, sharding, simhash, vector_search
+from tessera.llm import html_text, mixing, packing, quality_rules, repeated_passages, secret_scan, sharding, simhash, vector_search
 from tessera.sources.tables import read_table
 
 SHARDS = 8
@@ -69,3 +69,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     found = vector_search.nearest(read_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps without strings of 100 bytes that also start earlier."""
+    left = repeated_passages.remove_repeats(read_table(spark, folder, "documents"), "doc_id", "text", length=100)
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
