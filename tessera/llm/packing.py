@@ -10,6 +10,7 @@ Only one short row per piece leaves a task, never the token ids.
 from __future__ import annotations
 
 import itertools
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -25,7 +26,9 @@ from tokenizers import Tokenizer
 from tessera.session import checkpointed
 
 ID_BYTES = 4
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+# ASCII punctuation but the apostrophe, which can belong to a word.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Tasks whose open windows are merged together; bounds a merge to this many times the open windows.
 MERGED_TASKS = 64
 
@@ -35,39 +38,49 @@ PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id l
 class WordIds(dict):
     """Word -> its token ids as little-endian 32-bit bytes, for tokenizers that drop white space.
 
-    Such a tokenizer treats each word by itself, so a word seen before needs no second run.
+    Such a tokenizer treats each word by itself, so a word seen before needs no second run.  If it
+    also ignores case and parts letters from the marks around them, which is tried out first, a
+    word in Latin letters is looked up without marks and capitals, and goes straight to the model.
     """
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.IGNORECASE)
         if self._plain("a b") != self._plain("a") + self._plain("b"):
             raise ValueError("packing needs a tokenizer that drops white space between words")
+        self.letters = {c: "".join(self._parts(c)) for c in map(chr, range(256)) if c.isalpha() and c == c.lower()}
+        every = "".join(self.letters)
+        self.plain_letters = self._parts(every) == ["".join(self.letters.values())] and self._plain(f"(.{every.upper()}!?") == self._plain("(.") + self._plain(every.upper().lower()) + self._plain("!?")
 
     def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    def _parts(self, word: str) -> list[str]:
+        normal = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def __missing__(self, word: str) -> bytes:
-        lower = word.lower()
-        if any(s in lower for s in self.special):
+        lower = word.lower() if self.plain_letters and max(word) < "\u0100" else ""
+        letters = lower.strip(MARKS)
+        if self.special.search(word):
             ids = self._plain(word)
+        elif letters.isalpha() and letters != word:
+            at = lower.index(letters)
+            ids = self[lower[:at]] + self[letters] + self[lower[at + len(letters) :]]
         else:
-            normal = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
-            ids = b"".join(self._part(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+            parts = ["".join(map(self.letters.__getitem__, word))] if letters.isalpha() else self._parts(word)
+            ids = self._bytes([t.id for part in parts for t in self.tokenizer.model.tokenize(part)])
         self[word] = ids
         return ids
 
-    def _part(self, part: str) -> bytes:
-        if (ids := self.parts.get(part)) is None:
-            ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
-        return ids
-
     def of(self, text: str) -> bytes:
-        if len(self) > CACHED_WORDS or len(self.parts) > CACHED_WORDS:
+        if len(self) > CACHED_WORDS:
             self.clear()
-            self.parts.clear()
+            self[""] = b""
         return b"".join(map(self.__getitem__, text.split()))
 
 
