@@ -120,12 +120,13 @@ def _settled(runs: DataFrame, parted: bool) -> DataFrame:
     line = Window.partitionBy("anchor", "text").orderBy("id", "tie", "start")
     group = Window.partitionBy("anchor")
     sorted_runs = runs.repartition("anchor").sortWithinPartitions("anchor", "text", "id", "tie", "start")
-    judged = sorted_runs.withColumn("repeats", F.col("seen") | (F.row_number().over(line) > 1))
+    # Repeated rows of a document share a rank, and a set holds their runs once.
+    judged = sorted_runs.withColumn("repeats", F.col("seen") | (F.rank().over(line) > 1))
     kept = F.col("repeats")
     if parted:
         judged = judged.withColumn("shared", F.min("text").over(group) != F.max("text").over(group))
         kept = kept | F.col("shared")
-    return judged.where(kept).groupBy("id", "tie").agg(F.collect_list(F.struct("start", "windows", "repeats", "anchor")).alias("runs"))
+    return judged.where(kept).groupBy("id", "tie").agg(F.collect_set(F.struct("start", "windows", "repeats", "anchor")).alias("runs"))
 
 
 def remove_repeats(df: DataFrame, key: str, text: str, length: int = 100) -> DataFrame:
