@@ -66,28 +66,36 @@ def time_12h(ts: Column) -> Column:
 def period_start(ts: Column, grain: Column) -> Column:
     """Bucket of a wall-clock time by grain.
 
-    hour -> hour start; day -> midnight; week -> the Sunday on or after the day;
-    month -> first day of the month; quarter -> first day of the quarter.
+    second, minute, hour -> their start; day -> midnight; week -> the Sunday on or after the day;
+    month -> first day of the month; quarter, year -> their first day.
+    Any other grain is an error, so that no series is lost unseen.
     """
     day = F.to_date(ts)
     sunday = F.date_add(day, F.pmod(F.lit(8) - F.dayofweek(day), F.lit(7)))
     return (
-        F.when(grain == "hour", F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)))
+        F.when(grain == "second", F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.floor(F.second(ts))))
+        .when(grain == "minute", F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0)))
+        .when(grain == "hour", F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)))
         .when(grain == "day", day.cast("timestamp_ntz"))
         .when(grain == "week", sunday.cast("timestamp_ntz"))
         .when(grain == "month", F.trunc(day, "month").cast("timestamp_ntz"))
         .when(grain == "quarter", F.trunc(day, "quarter").cast("timestamp_ntz"))
+        .when(grain == "year", F.trunc(day, "year").cast("timestamp_ntz"))
+        .when(grain.isNotNull(), F.raise_error(F.concat(F.lit("unknown grain: "), grain)).cast("timestamp_ntz"))
     )
 
 
 def add_periods(bucket: Column, grain: Column, n: Column) -> Column:
     """``bucket`` moved ``n`` periods of its grain, keeping the anchor (day 1, Sunday)."""
     return (
-        F.when(grain == "hour", F.timestamp_add("HOUR", n, bucket))
+        F.when(grain == "second", F.timestamp_add("SECOND", n, bucket))
+        .when(grain == "minute", F.timestamp_add("MINUTE", n, bucket))
+        .when(grain == "hour", F.timestamp_add("HOUR", n, bucket))
         .when(grain == "day", F.timestamp_add("DAY", n, bucket))
         .when(grain == "week", F.timestamp_add("WEEK", n, bucket))
         .when(grain == "month", F.timestamp_add("MONTH", n, bucket))
         .when(grain == "quarter", F.timestamp_add("QUARTER", n, bucket))
+        .when(grain == "year", F.timestamp_add("YEAR", n, bucket))
     )
 
 
@@ -97,11 +105,14 @@ def period_sequence(first: Column, last: Column, grain: Column) -> Column:
         return F.sequence(first, last, F.expr(f"INTERVAL {step}"))
 
     return (
-        F.when(grain == "hour", seq("1 HOUR"))
+        F.when(grain == "second", seq("1 SECOND"))
+        .when(grain == "minute", seq("1 MINUTE"))
+        .when(grain == "hour", seq("1 HOUR"))
         .when(grain == "day", seq("1 DAY"))
         .when(grain == "week", seq("7 DAYS"))
         .when(grain == "month", seq("1 MONTH"))
         .when(grain == "quarter", seq("3 MONTHS"))
+        .when(grain == "year", seq("1 YEAR"))
     )
 
 

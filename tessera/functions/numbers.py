@@ -17,7 +17,7 @@ def number_from_text(c: Column, signs: str = "-", nan: bool = False) -> Column:
     '.digits' part becomes its double; everything else null ('NaN' too unless ``nan``)."""
     s = F.trim(c)
     sign = f"[{re_escape(signs)}]?" if signs else ""
-    out = F.when(s.rlike(f"^{sign}[0-9]+(\\.[0-9]+)?$"), s.try_cast("double"))
+    out = F.when(s.rlike(f"^{sign}[0-9]+(\\.[0-9]+)?\\z"), s.try_cast("double"))
     return out.when(s == "NaN", F.lit(float("nan"))) if nan else out
 
 

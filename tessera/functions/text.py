@@ -12,10 +12,10 @@ def _accent_table() -> tuple[str, str]:
     """Latin letters with diacritics and the ASCII letter they decompose to.
 
     Built by rule from Unicode decomposition over the Latin-1 Supplement and Latin
-    Extended-A/B blocks; letters without an ASCII base (such as 'ß') are not listed.
+    Extended-A/B/Additional blocks; letters without an ASCII base (such as 'ß') are not listed.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFKD", ch)[:1]
         if base != ch and base.isascii() and base.isalpha():

@@ -34,8 +34,8 @@ def regression_metrics(scored: DataFrame, actual: str, fitted: str, predictors:
         F.avg(actual).alias("__mean_a"),
         F.avg(fitted).alias("__mean_f"),
     )
-    r2 = 1 - F.col("mse") / F.col("__var_a")
-    adj = 1 - (1 - r2) * (F.col("n") - 1) / (F.col("n") - predictors - 1)
+    r2 = 1 - F.try_divide("mse", "__var_a")
+    adj = 1 - F.try_divide((1 - r2) * (F.col("n") - 1), F.col("n") - predictors - 1)
     explained = F.col("__var_f") + F.pow(F.col("__mean_f") - F.col("__mean_a"), 2)
     r = lambda c: F.round(c, scale)
     return agg.select(
@@ -102,7 +102,7 @@ def qq_points(scored: DataFrame, key: str, residual: str, scale: int = 5) -> Dat
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """n, correct and accuracy of predicted labels."""
     agg = df.agg(F.count("*").alias("n"), F.count_if(F.col(label) == F.col(prediction)).cast("bigint").alias("correct"))
-    return agg.select("n", "correct", (F.col("correct") / F.col("n")).alias("accuracy"))
+    return agg.select("n", "correct", F.try_divide("correct", "n").alias("accuracy"))
 
 
 def significance(p: Column) -> Column:

@@ -41,6 +41,7 @@ class TextFacet(Facet):
         c, v = F.col(self.column), F.lit(self.value)
         if self.trim:
             c = F.regexp_replace(c, r"^\s+|\s+$", "")
+        plain = c
         if self.ignore_case:
             c, v = F.lower(c), F.lower(v)
         cond = {
@@ -49,7 +50,7 @@ class TextFacet(Facet):
             "contains": lambda: c.contains(v),
             "starts": lambda: c.startswith(v),
             "ends": lambda: c.endswith(v),
-            "regex": lambda: c.rlike(self.value),
+            "regex": lambda: plain.rlike(f"(?i){self.value}" if self.ignore_case else self.value),
         }[self.mode]()
         # A null test result counts as "no match"; left bare, the comparison can reach the scan.
         return ~F.coalesce(cond, F.lit(False)) if self.exclude else cond

@@ -8,7 +8,7 @@ as one ``PipelineModel``, so scoring never refits an index.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -62,7 +62,10 @@ def preparation_stages(spec: FeatureSpec, output: str = FEATURES) -> list:
 
 
 def fit_preparation(df: DataFrame, spec: FeatureSpec, output: str = FEATURES) -> PipelineModel:
-    return Pipeline(stages=preparation_stages(spec, output)).fit(df)
+    """Fitted stages; a category column with a single value gets no slot."""
+    varied = df.agg(*(F.coalesce(F.min(c) != F.max(c), F.lit(False)).alias(c) for c in spec.categorical)).first() if spec.categorical else None
+    used = replace(spec, categorical=[c for i, c in enumerate(spec.categorical) if varied[i]])
+    return Pipeline(stages=preparation_stages(used, output)).fit(df)
 
 
 def slot_names(prepared: DataFrame, spec: FeatureSpec, output: str = FEATURES) -> list[tuple[str, str, str]]:

@@ -76,7 +76,8 @@ def label_by_mean(df: DataFrame, score_col: str = "score", name: str = "label",
     """
     df = checkpointed(df)
     base = df if among is None else df.filter(among)
-    mean = base.select(F.avg(score_col)).scalar()
+    # Averaged as decimals: equal scores are then equal to their mean.
+    mean = base.select(F.avg(F.col(score_col).cast("decimal(38,18)")).cast("double")).scalar()
     return df.withColumn(name, F.when(F.col(score_col) > mean, POSITIVE).otherwise(NEGATIVE))
 
 
@@ -93,5 +94,5 @@ def scored_documents(df: DataFrame, keys: list[str], text: str, stop_words: list
 
 
 def prepared_dictionaries(lemma_forms: DataFrame, lexicon_words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Size-checked broadcast lemma and lexicon tables."""
+    """Lemma and lexicon tables."""
     return lemma_table(lemma_forms), lexicon_table(lexicon_words)

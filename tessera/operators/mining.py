@@ -74,10 +74,10 @@ def kmeans_labels(df: DataFrame, key: str, columns: list[str], k: int | None = N
 
 
 def lda_topics(spark: SparkSession, docs: DataFrame, tokens: str, k: int = 20, terms: int = 10, seed: int = 123,
-               model_path: str | None = None, vocab_size: int = 1 << 18) -> DataFrame:
+               model_path: str | None = None, vocab_size: int = 2**31 - 1) -> DataFrame:
     """Topics by EM latent Dirichlet allocation on term counts: topic, termIndices,
     termWeights, terms (looked up in the fitted vocabulary by a join).  The
-    vocabulary keeps the ``vocab_size`` most frequent terms, bounding the model."""
+    vocabulary holds every term unless ``vocab_size`` asks for the most frequent only."""
     cv = CountVectorizer(inputCol=tokens, outputCol="__counts", vocabSize=vocab_size).fit(docs)
     counts = cv.transform(docs).select("__counts").persist()
     try:

@@ -88,7 +88,7 @@ def value_kind(c: Column) -> Column:
     return (
         F.when(c.isNull(), "Null/Invalid")
         .when(~c.rlike("[0-9]"), "String")
-        .when(c.rlike(r"^[0-9]+(\.[0-9]+)?$"), "Numbers")
+        .when(c.rlike(r"^[0-9]+(\.[0-9]+)?\z"), "Numbers")
         .otherwise("AlphaNumeric")
     )
 

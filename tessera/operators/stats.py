@@ -7,7 +7,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -19,12 +19,18 @@ from tessera.operators.profile import unpivot_text
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _correlation(a: str, b: str) -> Column:
+    """Pearson's r; NaN if either column is constant."""
+    spread = F.stddev_pop(a) * F.stddev_pop(b)
+    return F.when(spread == 0, F.lit(float("nan"))).otherwise(F.try_divide(F.covar_pop(a, b), spread))
+
+
 def pearson_matrix(df: DataFrame, columns: list[str], scale: int = 4) -> DataFrame:
     """r for every ordered pair (label first in ``columns``), diagonal 1.0, one aggregate
     over rows complete in all columns."""
     kept = complete_rows(df, columns)
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    row = kept.agg(*[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs])
+    row = kept.agg(*[_correlation(a, b).alias(f"{a}__{b}") for a, b in pairs])
     parts = []
     for a in columns:
         for b in columns:

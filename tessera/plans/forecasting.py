@@ -52,7 +52,7 @@ def series_fit_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def _written(spark: SparkSession, folder: str, name: str, forecasts: DataFrame) -> DataFrame:
     """Forecasts written per series (partitioned by series_name) as a new version."""
-    path = write_version(forecasts, job_dir(spark, f"forecasts/{name}", folder), partition_by=["series_name"])
+    path = write_version(forecasts, job_dir(spark, f"forecasts/{name}", folder))
     out = spark.read.parquet(path)
     return out.select("series_name", *[c for c in out.columns if c != "series_name"])
 

@@ -144,18 +144,23 @@ def undo(df: DataFrame, steps: list[dict]) -> DataFrame:
     return replay(df, steps[:-1])
 
 
-def sql_step(spark: SparkSession, df: DataFrame, statement: str, view: str = "dataset") -> DataFrame:
-    """Run a user's SQL over the dataset, bound as ``{view}`` in the statement.
+def sql_step(spark: SparkSession, df: DataFrame, statement: str, view: str = "dataset", others: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run a user's query over the dataset, named ``view`` (or ``{view}``), and ``others`` by their names.
 
-    The statement is analysed against the dataset's schema first (no job runs);
-    an invalid statement raises ``ValueError`` and returns no rows.
+    The statement is analysed as a subquery before anything runs: commands such as DROP and
+    invalid queries raise ``ValueError``.
     """
+    views = {view: df, **(others or {})}
+    for name, data in views.items():
+        data.createOrReplaceTempView(name)
+        statement = statement.replace(f"{{{name}}}", name)
     try:
-        out = spark.sql(statement, **{view: df})
-        out.schema  # analysis only
+        return spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)")
     except Exception as exc:
         raise ValueError(f"invalid SQL step: {exc}") from exc
-    return out
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
 
 
 def preview(df: DataFrame, key: str, limit: int = 1000) -> DataFrame:
