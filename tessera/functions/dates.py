@@ -43,6 +43,21 @@ def parse_date(c: Column, order: str = "DMY") -> Column:
     return out
 
 
+_CLOCK = r" ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
+
+
+def parse_datetime(c: Column, order: str = "DMY") -> Column:
+    """Trimmed text to TIMESTAMP_NTZ: a date as in :func:`parse_date`, then, after one space, HH:mm:ss or nothing (midnight).
+
+    Other text and impossible dates or times give null.
+    """
+    s = F.trim(c)
+    date_text = F.regexp_replace(s, _CLOCK, "")
+    day = F.when(~date_text.endswith(" "), parse_date(date_text, order))
+    part = lambda i: F.coalesce(F.regexp_extract(s, _CLOCK, i).try_cast("int"), F.lit(0))
+    return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), part(1), part(2), part(3))
+
+
 _ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 

@@ -90,3 +90,19 @@ def duplicate_groups(df: DataFrame, key: str, parts: list[Column]) -> DataFrame:
     rows = df.select(F.col(key), sig.alias("__class"))
     groups = rows.groupBy("__class").agg(F.min(key).alias("group_key"), F.count("*").alias("group_size"))
     return rows.join(groups, "__class").select(key, "group_key", F.col("group_size").cast("bigint").alias("group_size"))
+
+
+def merge_duplicates(df: DataFrame, key: str, parts: list[Column], newest: str) -> DataFrame:
+    """One record per class of rows equal on ``parts``: master_key (the smallest ``key``), merged_rows, and every other column.
+
+    A column takes its value from the class's newest row, by ``newest`` and then the smaller key, that
+    has more than white space in it.  Everything is one aggregate, combined before the shuffle.
+    """
+    age = F.struct(F.col(newest), -F.col(key))
+
+    def latest(name: str) -> Column:
+        known = F.col(name).cast("string").rlike(r"(?U)\S")
+        return F.max_by(F.when(known, F.col(name)), F.when(known, age)).alias(name)
+
+    classes = df.withColumn("__class", F.sha2(F.to_json(F.array(*[p.cast("string") for p in parts])), 256)).groupBy("__class")
+    return classes.agg(F.min(key).alias("master_key"), F.count("*").alias("merged_rows"), *(latest(c) for c in df.columns if c != key)).drop("__class")

@@ -48,6 +48,8 @@ def cast_column(df: DataFrame, column: str, type_name: str, date_order: str = "D
     c = F.col(column)
     if type_name == "date" and isinstance(df.schema[column].dataType, StringType):
         expr = dates.parse_date(c, date_order)
+    elif type_name in ("timestamp", "timestamp_ntz") and isinstance(df.schema[column].dataType, StringType):
+        expr = dates.parse_datetime(c, date_order).cast(type_name)
     elif type_name == "double" and isinstance(df.schema[column].dataType, StringType):
         expr = numbers.text_to_double(c)
     else:

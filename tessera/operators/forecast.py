@@ -6,17 +6,17 @@ by the number of raw rows.  Many series fit at once, one group per task slot.
 
 Models (numpy only):
 
-* Holt-Winters: level, trend and an additive or multiplicative season; smoothing
-  factors chosen by a vectorised grid search refined by coordinate steps on the
-  in-sample squared error; the seasonal form is chosen by AICc.
-* Seasonal ARIMA (p, d, q)(P, D, Q)s by Hannan-Rissanen regression: a long
-  autoregression estimates the innovations, then one least-squares fit on lagged
-  values and lagged innovations (seasonal lags enter additively); forecasts
-  with 95% intervals from the psi-weights of the integrated model.
+* Holt-Winters: level, trend and an additive or multiplicative season.  Factors that
+  the caller leaves open come from a vectorised grid search refined by coordinate steps;
+  an open seasonal form is chosen by AICc.
+* Seasonal ARIMA (p, d, q)(P, D, Q)s: the seasonal polynomials multiply the ordinary
+  ones; coefficients minimise the conditional sum of squares.  Forecasts carry 95%
+  intervals from the psi-weights of the integrated model.
 * Automatic ARIMA: differencing order by the smallest standard deviation, then a
-  stepwise search over (p, q) <= 5 by AICc.
+  stepwise search over (p, q) <= 5 by AICc on quick regressions, and seasonal orders on request.
 
-Information criteria use the conditional Gaussian likelihood: n ln(sse / n) + penalty.
+Models are always compared on the same observations, so the choice doesn't depend on the
+unit of measurement.  Criteria use the conditional Gaussian likelihood: n ln(sse / n) + penalty.
 """
 
 from __future__ import annotations
@@ -36,14 +36,14 @@ from tessera.functions.dates import add_periods
 # Ship this module's code with the tasks, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SEASON = {"hour": 24, "day": 7, "week": 52, "month": 12, "quarter": 4}
+SEASON = {"second": 60, "minute": 60, "hour": 24, "day": 7, "week": 52, "month": 12, "quarter": 4}
 Z95 = 1.959963984540054
 
 
 def _criteria(sse: float, n: int, k: int) -> tuple[float, float, float, float]:
     """AIC, BIC, AICc and HQIC of a Gaussian fit with k parameters."""
-    sse = max(sse, 1e-12)
-    ll = n * math.log(sse / n)
+    n = max(n, 1)
+    ll = n * math.log(max(sse, 1e-300) / n)
     aic = ll + 2 * k
     bic = ll + k * math.log(n)
     aicc = aic + (2 * k * (k + 1) / (n - k - 1) if n - k - 1 > 0 else math.inf)
@@ -53,106 +53,83 @@ def _criteria(sse: float, n: int, k: int) -> tuple[float, float, float, float]:
 
 # ---- Holt-Winters ---------------------------------------------------------------
 
-def _hw_run(y: np.ndarray, m: int, season: str | None, a: np.ndarray, b: np.ndarray, g: np.ndarray, horizon: int = 0):
-    """Run Holt-Winters for vectors of (alpha, beta, gamma); return sse and forecasts."""
-    n = len(y)
-    k = len(a)
-    if season and n >= 2 * m:
-        l0 = y[:m].mean()
-        t0 = (y[m:2 * m].mean() - l0) / m
-        s0 = y[:m] - l0 if season == "add" else y[:m] / l0
-    else:
-        season = None
-        l0, t0, s0 = y[0], (y[1] - y[0]) if n > 1 else 0.0, np.zeros(1)
-    lev = np.full(k, l0, dtype=float)
-    tr = np.full(k, t0, dtype=float)
-    seas = np.tile(s0.astype(float), (k, 1))
-    sse = np.zeros(k)
-    start = 0 if season else 1
-    if not season:
-        lev[:] = y[0]
-    for t in range(start, n):
+def _smooth(y: np.ndarray, m: int, season: str | None, trend: bool, factors: np.ndarray, since: int = 0, horizon: int = 0):
+    """Smooth ``y`` once per row (alpha, beta, gamma) of ``factors``; squared error from period ``since`` on, and forecasts.
+
+    The first season (the first value, if there is none) only starts level, trend and season.
+    """
+    n, (a, b, g) = len(y), factors.T
+    m = m if season else 1
+    level0 = y[:m].mean()
+    trend0 = (y[m:2 * m].mean() - level0) / m if trend and n > m else 0.0
+    season0 = y[:m] / level0 if season == "mul" else y[:m] - level0
+    level, slope, seas = np.full(len(a), level0), np.full(len(a), trend0), np.tile(season0, (len(a), 1))
+    sse = np.zeros(len(a))
+    for t in range(m, n):
+        s, ahead = seas[:, t % m], level + slope
+        fit, clean = (ahead * s, y[t] / s) if season == "mul" else (ahead + s, y[t] - s)
+        if t >= since:
+            sse += (y[t] - fit) ** 2
+        new = a * clean + (1 - a) * ahead
+        slope = b * (new - level) + (1 - b) * slope if trend else slope
         if season:
-            s = seas[:, t % m]
-            fit = lev + tr + s if season == "add" else (lev + tr) * s
-        else:
-            fit = lev + tr
-        err = y[t] - fit
-        sse += err * err
-        prev = lev
-        if season == "add":
-            lev = a * (y[t] - s) + (1 - a) * (lev + tr)
-            tr = b * (lev - prev) + (1 - b) * tr
-            seas[:, t % m] = g * (y[t] - lev) + (1 - g) * s
-        elif season == "mul":
-            lev = a * (y[t] / s) + (1 - a) * (lev + tr)
-            tr = b * (lev - prev) + (1 - b) * tr
-            seas[:, t % m] = g * (y[t] / np.where(lev == 0, 1e-12, lev)) + (1 - g) * s
-        else:
-            lev = a * y[t] + (1 - a) * (lev + tr)
-            tr = b * (lev - prev) + (1 - b) * tr
-    fc = None
-    if horizon:
-        h = np.arange(1, horizon + 1)
-        if season:
-            idx = (n + h - 1) % m
-            s = seas[:, idx]
-            fc = lev[:, None] + h * tr[:, None] + s if season == "add" else (lev[:, None] + h * tr[:, None]) * s
-        else:
-            fc = lev[:, None] + h * tr[:, None]
-    return sse, fc, season
+            seas[:, t % m] = g * (y[t] / ahead if season == "mul" else y[t] - ahead) + (1 - g) * s
+        level = new
+    h = np.arange(1, horizon + 1)
+    line, s = level[:, None] + h * slope[:, None], seas[:, (n + h - 1) % m]
+    return sse, line * s if season == "mul" else line + s
 
 
-def _hw_optimise(y: np.ndarray, m: int, season: str | None):
+def _best_factors(y: np.ndarray, m: int, season: str | None, trend: bool, given: tuple, since: int) -> tuple[np.ndarray, float]:
+    """Smoothing factors with the least squared error; those given stay."""
+    is_open = [f is None and used for f, used in zip(given, (True, trend, season is not None), strict=True)]
     grid = np.linspace(0.05, 0.95, 10)
-    gammas = grid if season else np.array([0.0])
-    combos = np.array(list(itertools.product(grid, grid, gammas)))
-    sse, _, used = _hw_run(y, m, season, combos[:, 0], combos[:, 1], combos[:, 2])
-    best = combos[int(np.argmin(sse))].copy()
-    step = 0.05
+    tried = np.array(list(itertools.product(*(grid if o else [f or 0.0] for o, f in zip(is_open, given, strict=True)))))
+    best, step = tried[np.nanargmin(_smooth(y, m, season, trend, tried, since)[0])], 0.05
     for _ in range(4):
-        for j in range(3 if used else 2):
-            cand = np.tile(best, (9, 1))
-            cand[:, j] = np.clip(best[j] + step * np.linspace(-1, 1, 9), 0.001, 0.999)
-            s, _, _ = _hw_run(y, m, used, cand[:, 0], cand[:, 1], cand[:, 2])
-            best = cand[int(np.argmin(s))]
+        for j in np.flatnonzero(is_open):
+            tried = np.tile(best, (9, 1))
+            tried[:, j] = np.clip(best[j] + step * np.linspace(-1, 1, 9), 0.001, 0.999)
+            best = tried[np.nanargmin(_smooth(y, m, season, trend, tried, since)[0])]
         step /= 4
-    sse, fc, used = _hw_run(y, m, used, best[:1], best[1:2], best[2:3], horizon=0)
-    return best, float(sse[0]), used
+    return best, float(_smooth(y, m, season, trend, best[None, :], since)[0][0])
 
 
-def holt_winters_group(horizon: int):
+def _holt_winters_group(horizon: int, season: str, trend: bool, period: dict[str, int], short_period: int | None, factors: tuple):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket")
-        y = pdf["y"].to_numpy(dtype=float)
-        grain = pdf["grain"].iloc[0]
-        m = SEASON.get(grain, 1)
-        n = len(y)
-        choices = [None]
-        if n >= 2 * m and m > 1:
-            choices.append("add")
-            if (y > 0).all():
-                choices.append("mul")
-        best = None
-        for season in choices:
-            params, sse, used = _hw_optimise(y, m, season) if n > 2 else (np.array([0.5, 0.3, 0.0]), 0.0, None)
-            k = 2 + 2 + ((1 + m) if used else 0)
-            aic, bic, aicc, _ = _criteria(sse, max(n, 1), k)
-            if best is None or aicc < best[4]:
-                best = (used, params, sse, aic, aicc, bic)
-        used, params, sse, aic, aicc, bic = best
-        _, fc, _ = _hw_run(y, m, used, params[:1], params[1:2], params[2:3], horizon=horizon)
-        model = {"add": "additive", "mul": "multiplicative", None: "trend"}[used]
+        y, grain = pdf["y"].to_numpy(dtype=float), pdf["grain"].iloc[0]
+        m = period.get(grain, 1)
+        if len(y) < 2 * m and short_period:
+            m = short_period
+        seasonal = m > 1 and len(y) >= 2 * m
+        if season == "auto":
+            forms = [None] + ["add"] * seasonal + ["mul"] * (seasonal and bool((y > 0).all()))
+        elif season == "none":
+            forms = [None]
+        else:
+            forms = [season] if seasonal else []
+        fits = []
+        since = m if seasonal and forms != [None] else 1
+        for form in forms:
+            best, sse = _best_factors(y, m, form, trend, factors, since)
+            k = 2 + 2 * trend + (1 + m if form else 0)
+            fits.append((form, best, sse, *_criteria(sse, len(y) - since, k)))
+        if not fits:
+            return pd.DataFrame(columns=HW_COLUMNS)
+        form, best, sse, aic, bic, aicc, _ = min(fits, key=lambda f: f[5])
         return pd.DataFrame({
-            "series_name": pdf["series_name"].iloc[0], "grain": pdf["grain"].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32), "forecast": fc[0],
-            "model": model, "alpha": float(params[0]), "beta": float(params[1]), "gamma": float(params[2]) if used else np.nan,
-            "sse": sse, "aic": aic, "bic": bic, "aicc": aicc,
+            "series_name": pdf["series_name"].iloc[0], "grain": grain, "last": pdf["bucket"].iloc[-1], "step": np.arange(1, horizon + 1, dtype=np.int32),
+            "forecast": _smooth(y, m, form, trend, best[None, :], horizon=horizon)[1][0],
+            "model": {"add": "additive", "mul": "multiplicative", None: "trend" if trend else "level"}[form],
+            "alpha": best[0], "beta": best[1] if trend else np.nan, "gamma": best[2] if form else np.nan, "sse": sse, "aic": aic, "bic": bic, "aicc": aicc,
         })
     return fn
 
 
-HW_SCHEMA = ("series_name string, grain string, step int, forecast double, model string, alpha double, beta double, gamma double, "
+HW_SCHEMA = ("series_name string, grain string, last timestamp_ntz, step int, forecast double, model string, alpha double, beta double, gamma double, "
              "sse double, aic double, bic double, aicc double")
+HW_COLUMNS = [c.split()[0] for c in HW_SCHEMA.split(", ")]
 
 
 # ---- ARIMA -------------------------------------------------------------------------
@@ -166,182 +143,214 @@ def _difference(y: np.ndarray, d: int, D: int, s: int) -> np.ndarray:
     return w
 
 
-def _lags(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
-    return np.column_stack([x[start - L: len(x) - L] for L in lags]) if lags else np.empty((len(x) - start, 0))
-
-
-def _fit_arma(w: np.ndarray, ar: list[int], ma: list[int], const: bool):
-    """Hannan-Rissanen fit of w on its lags ``ar`` and innovation lags ``ma``."""
-    n = len(w)
-    long_p = min(max(ar + ma + [1]) + 4, max(n // 3, 1))
-    if ma and n > long_p + 2:
-        X = np.column_stack([np.ones(n - long_p), _lags(w, list(range(1, long_p + 1)), long_p)])
-        coef, *_ = np.linalg.lstsq(X, w[long_p:], rcond=None)
-        e = np.zeros(n)
-        e[long_p:] = w[long_p:] - X @ coef
-    else:
-        e = np.zeros(n)
-        ma = [] if n <= long_p + 2 else ma
-    start = max(ar + ma + [0]) + (long_p if ma else 0)
-    if n - start < len(ar) + len(ma) + 2:
-        return None
-    cols = [_lags(w, ar, start), _lags(e, ma, start)]
-    if const:
-        cols.insert(0, np.ones((n - start, 1)))
-    X = np.column_stack(cols)
-    coef, *_ = np.linalg.lstsq(X, w[start:], rcond=None)
-    resid = w[start:] - X @ coef
-    c = coef[0] if const else 0.0
-    off = 1 if const else 0
-    phi = dict(zip(ar, coef[off: off + len(ar)]))
-    theta = dict(zip(ma, coef[off + len(ar):]))
-    full_e = np.zeros(n)
-    full_e[start:] = resid
-    return c, phi, theta, resid, full_e
-
-
-def _poly(coefs: dict[int, float], sign: float) -> np.ndarray:
-    size = max(coefs.keys(), default=0) + 1
-    p = np.zeros(size)
-    p[0] = 1.0
-    for lag, v in coefs.items():
-        p[lag] += sign * v
-    return p
-
-
-def _arima_forecast(y: np.ndarray, d: int, D: int, s: int, fit, horizon: int):
+def _spaced(coefs: np.ndarray, step: int) -> np.ndarray:
+    """The polynomial 1 + c1 B^step + c2 B^(2 step) + ..."""
+    out = np.zeros(len(coefs) * step + 1)
+    out[0], out[step::step] = 1.0, coefs
+    return out
+
+
+def _unfilter(x: np.ndarray, coefs: np.ndarray, step: int) -> np.ndarray:
+    """e with e[t] + c1 e[t - step] + c2 e[t - 2 step] + ... = x[t]; values before the start are 0."""
+    if not len(coefs):
+        return x
+    rows = np.append(x, np.zeros(-len(x) % step)).reshape(-1, step)
+    for t in range(1, len(rows)):
+        for j in range(1, min(t, len(coefs)) + 1):
+            rows[t] -= coefs[j - 1] * rows[t - j]
+    return rows.ravel()[:len(x)]
+
+
+class _Arma:
+    """Multiplicative seasonal ARMA, fitted by damped Gauss-Newton steps on the conditional sum of squares."""
+
+    def __init__(self, w: np.ndarray, p: int, q: int, P: int, Q: int, s: int, const: bool, since: int | None = None):
+        self.s, self.ends, self.const = s, np.cumsum([p, P, q]), const
+        self.first = p + s * P if since is None else since
+        scale = float(np.std(w)) or 1.0
+        x, v = w / scale, np.zeros(p + P + q + Q + const)
+        if const:
+            v[-1] = x.mean()
+        with np.errstate(all="ignore"):
+            e = self._residuals(x, v)
+            damp = 0.01
+            for _ in range(60 if len(v) else 0):
+                slopes = np.column_stack([(self._residuals(x, v + 1e-6 * unit) - e) / 1e-6 for unit in np.eye(len(v))])[self.first:]
+                square = slopes.T @ slopes
+                move = np.linalg.lstsq(square + damp * np.diag(np.diag(square) + 1e-12), -slopes.T @ e[self.first:], rcond=None)[0]
+                tried = self._residuals(x, v + move)
+                gain = 1 - np.sum(tried[self.first:] ** 2) / max(np.sum(e[self.first:] ** 2), 1e-300)
+                if gain > 0:
+                    v, e, damp = v + move, tried, damp / 5
+                else:
+                    damp *= 5
+                if 0 <= gain < 1e-10 or damp > 1e8:
+                    break
+        phi, seasonal_phi, theta, seasonal_theta = self._parts(v)
+        self.coefficients = {"ar": phi, "seasonal_ar": seasonal_phi, "ma": theta, "seasonal_ma": seasonal_theta}
+        self.ar = np.convolve(_spaced(-phi, 1), _spaced(-seasonal_phi, s))
+        self.ma = np.convolve(_spaced(theta, 1), _spaced(seasonal_theta, s))
+        self.c = float(v[-1] * scale * self.ar.sum()) if const else 0.0
+        self.e = e * scale
+        self.sse, self.n = float(np.sum(self.e[self.first:] ** 2)), len(w) - self.first
+        self.criteria = _criteria(self.sse, self.n, len(v) + 1)
+
+    def _parts(self, v: np.ndarray) -> list[np.ndarray]:
+        return np.split(v[:-1] if self.const else v, self.ends)
+
+    def _residuals(self, x: np.ndarray, v: np.ndarray) -> np.ndarray:
+        phi, seasonal_phi, theta, seasonal_theta = self._parts(v)
+        ar = np.convolve(_spaced(-phi, 1), _spaced(-seasonal_phi, self.s))
+        e = np.convolve(x - v[-1] if self.const else x, ar)[:len(x)]
+        e[:len(ar) - 1] = 0.0
+        return _unfilter(_unfilter(e, seasonal_theta, self.s), theta, 1)
+
+
+def _arima_forecast(y: np.ndarray, d: int, D: int, s: int, fit: _Arma, horizon: int):
     """Forecasts and 95% bounds from an ARMA fit on the differenced series."""
-    c, phi, theta, resid, e = fit
-    ar_poly = _poly(phi, -1.0)
-    for _ in range(d):
-        ar_poly = np.convolve(ar_poly, [1.0, -1.0])
-    for _ in range(D):
-        seasonal = np.zeros(s + 1)
-        seasonal[0], seasonal[s] = 1.0, -1.0
-        ar_poly = np.convolve(ar_poly, seasonal)
-    ma_poly = _poly(theta, 1.0)
-    hist_y = list(y.astype(float))
-    hist_e = [0.0] * (len(y) - len(e)) + list(e)
-    out = []
-    for _ in range(horizon):
-        v = c
-        for i in range(1, len(ar_poly)):
-            v -= ar_poly[i] * hist_y[-i] if i <= len(hist_y) else 0.0
-        for j in range(1, len(ma_poly)):
-            v += ma_poly[j] * hist_e[-j] if j <= len(hist_e) else 0.0
-        out.append(v)
-        hist_y.append(v)
-        hist_e.append(0.0)
+    ar, ma = fit.ar, fit.ma
+    for lag in [1] * d + [s] * D:
+        ar = np.convolve(ar, _spaced(np.array([-1.0]), lag))
+    past = np.concatenate([np.zeros(len(ar)), y, np.zeros(horizon)])
+    shocks = np.concatenate([np.zeros(len(ma) + len(y) - len(fit.e)), fit.e, np.zeros(horizon)])
     psi = np.zeros(horizon)
-    psi[0] = 1.0
-    for j in range(1, horizon):
-        acc = ma_poly[j] if j < len(ma_poly) else 0.0
-        for i in range(1, min(j, len(ar_poly) - 1) + 1):
-            acc -= ar_poly[i] * psi[j - i]
-        psi[j] = acc
-    sigma2 = float(np.mean(resid ** 2)) if len(resid) else 0.0
-    se = np.sqrt(sigma2 * np.cumsum(psi ** 2))
-    f = np.array(out)
+    for h in range(horizon):
+        t, u = len(past) - horizon + h, len(shocks) - horizon + h
+        past[t] = fit.c - ar[1:] @ past[t - len(ar) + 1:t][::-1] + ma[1:] @ shocks[u - len(ma) + 1:u][::-1]
+        known = min(h, len(ar) - 1)
+        psi[h] = (ma[h] if h < len(ma) else 0.0) - ar[1:known + 1] @ psi[h - known:h][::-1]
+    f, se = past[-horizon:], np.sqrt(fit.sse / max(fit.n, 1) * np.cumsum(psi ** 2))
     return f, f - Z95 * se, f + Z95 * se
 
 
-def _arima(y: np.ndarray, order: tuple[int, int, int], seasonal: tuple[int, int, int], s: int):
+def _arima(y: np.ndarray, order: tuple[int, int, int], seasonal: tuple[int, int, int], s: int) -> tuple[_Arma, tuple, tuple]:
+    """A fit and the orders used; a series too short for the orders asked for gets simpler ones."""
     p, d, q = order
     P, D, Q = seasonal
-    if D and len(y) < 2 * s + d + 4:
-        P, D, Q = 0, 0, 0
-    w = _difference(y, d, D, s)
-    ar = list(range(1, p + 1)) + [s * k for k in range(1, P + 1)]
-    ma = list(range(1, q + 1)) + [s * k for k in range(1, Q + 1)]
-    fit = _fit_arma(w, ar, ma, const=(d + D == 0))
-    if fit is None:
-        fit = _fit_arma(w, [], [], const=(d + D == 0)) or (0.0, {}, {}, w - w.mean() if len(w) else np.zeros(1), np.zeros(len(w)))
-        ar, ma = [], []
-    resid = fit[3]
-    k = len(fit[1]) + len(fit[2]) + (1 if d + D == 0 else 0) + 1
-    crit = _criteria(float(np.sum(resid ** 2)), max(len(resid), 1), k)
-    return fit, (d, D), crit, (p if fit[1] else 0, q if fit[2] else 0, P, Q)
-
-
-def sarima_group(order: tuple[int, int, int], seasonal: tuple[int, int, int], horizon: int):
+    if s < 2 or len(y) < s * (D + max(P, Q, 1)) + p + q + d + 4:
+        P = D = Q = 0
+    if len(y) < 2 * (p + q) + d + 4:
+        p = q = 0
+        d = min(d, len(y) - 1)
+    return _Arma(_difference(y, d, D, s), p, q, P, Q, s, const=d + D == 0), (p, d, q), (P, D, Q)
+
+
+def _forecast_frame(pdf: pd.DataFrame, y: np.ndarray, fitted: tuple[_Arma, tuple, tuple], s: int, horizon: int, **more) -> pd.DataFrame:
+    fit, (p, d, q), (P, D, Q) = fitted
+    f, lower, upper = _arima_forecast(y, d, D, s, fit, horizon)
+    aic, bic, _, hqic = fit.criteria
+    return pd.DataFrame({
+        "series_name": pdf["series_name"].iloc[0], "grain": pdf["grain"].iloc[0], "last": pdf["bucket"].iloc[-1], "step": np.arange(1, horizon + 1, dtype=np.int32),
+        "forecast": f, "lower": lower, "upper": upper, "order": f"({p},{d},{q})({P},{D},{Q}){s if P + D + Q else 0}", "aic": aic, "bic": bic, "hqic": hqic, **more,
+    })
+
+
+def _sarima_group(order: tuple[int, int, int], seasonal: tuple[int, int, int], period: dict[str, int], horizon: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket")
-        y = pdf["y"].to_numpy(dtype=float)
-        s = SEASON.get(pdf["grain"].iloc[0], 1)
-        fit, (d, D), (aic, bic, aicc, hqic), used = _arima(y, order, seasonal if s > 1 else (0, 0, 0), s)
-        f, lo, hi = _arima_forecast(y, d, D, s, fit, horizon)
-        text = f"({order[0]},{d},{order[2]})({seasonal[0] if D else 0},{D},{seasonal[2] if D else 0}){s if D else 0}"
-        return pd.DataFrame({"series_name": pdf["series_name"].iloc[0], "grain": pdf["grain"].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32),
-                             "forecast": f, "lower": lo, "upper": hi, "order": text, "aic": aic, "bic": bic, "hqic": hqic})
+        y, s = pdf["y"].to_numpy(dtype=float), period.get(pdf["grain"].iloc[0], 1)
+        return _forecast_frame(pdf, y, _arima(y, order, seasonal, s), s, horizon)
     return fn
 
 
-def _choose_d(y: np.ndarray, max_d: int = 2) -> int:
-    """Differencing order with the smallest standard deviation (at most ``max_d``)."""
-    best, best_sd = 0, float(np.std(y))
-    w = y.astype(float)
-    for d in range(1, max_d + 1):
-        w = np.diff(w)
-        if len(w) < 4:
-            break
-        sd = float(np.std(w))
-        if sd < best_sd * 0.98:
-            best, best_sd = d, sd
-        else:
+def _steadiest(y: np.ndarray, lag: int, most: int) -> int:
+    """How often to difference at ``lag`` until the standard deviation falls no further."""
+    best, sd, w = 0, float(np.std(y)), y
+    for d in range(1, most + 1):
+        w = w[lag:] - w[:-lag]
+        if len(w) < 4 or float(np.std(w)) >= 0.98 * sd:
             break
+        best, sd = d, float(np.std(w))
     return best
 
 
-def auto_arima_group(horizon: int, max_order: int = 5):
+def _quick_aicc(w: np.ndarray, p: int, q: int, shocks: np.ndarray, first: int, const: bool) -> float:
+    """AICc of w regressed on its own lags and on lagged shocks, over the periods from ``first`` on."""
+    n = len(w)
+    columns = [w[first - i:n - i] for i in range(1, p + 1)] + [shocks[first - j:n - j] for j in range(1, q + 1)] + [np.ones(n - first)] * const
+    left = w[first:]
+    if columns:
+        x = np.column_stack(columns)
+        left = left - x @ np.linalg.lstsq(x, left, rcond=None)[0]
+    return _criteria(float(left @ left), n - first, p + q + const + 1)[2]
+
+
+def choose_order(y: np.ndarray, s: int = 1, most: int = 5) -> tuple[tuple[int, int, int], tuple[int, int, int], int]:
+    """Orders (p, d, q) and (P, D, Q) by AICc, and the number of models tried; ``s`` above 1 searches seasonal ones too.
+
+    A long autoregression estimates the shocks once; every candidate then explains the same periods.
+    """
+    D = _steadiest(y, s, 1) if s > 1 and len(y) >= 3 * s else 0
+    d = _steadiest(_difference(y, 0, D, s), 1, 2)
+    w, const = _difference(y, d, D, s), d + D == 0
+    long = min(2 * most, len(w) // 4)
+    most = min(most, long)
+    first = long + most
+    shocks = np.zeros(len(w))
+    if long:
+        x = np.column_stack([w[long - i:len(w) - i] for i in range(1, long + 1)] + [np.ones(len(w) - long)])
+        shocks[long:] = w[long:] - x @ np.linalg.lstsq(x, w[long:], rcond=None)[0]
+    seen: dict[tuple[int, int], float] = {}
+
+    def score(pq: tuple[int, int]) -> float:
+        if pq not in seen:
+            seen[pq] = _quick_aicc(w, *pq, shocks, first, const)
+        return seen[pq]
+
+    best = min((pq for pq in [(0, 0), (1, 0), (0, 1), (2, 2)] if max(pq) <= most), key=score)
+    while True:
+        near = [(best[0] + i, best[1] + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+        found = min((pq for pq in near if 0 <= min(pq) and max(pq) <= most), key=score)
+        if score(found) >= score(best) - 1e-9:
+            break
+        best = found
+    p, q = best
+    seasonal, tried = (0, D, 0), len(seen)
+    if s > 1 and len(w) >= 3 * s:
+        fits = {(P, D, Q): _Arma(w, p, q, P, Q, s, const, since=p + s).criteria[2] for P in (0, 1) for Q in (0, 1)}
+        seasonal, tried = min(fits, key=fits.get), tried + len(fits)
+    return (p, d, q), seasonal, tried
+
+
+def _auto_arima_group(horizon: int, seasonal: bool, period: dict[str, int]):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket")
-        y = pdf["y"].to_numpy(dtype=float)
-        d = _choose_d(y)
-        seen: dict[tuple[int, int], tuple] = {}
-
-        def score(p: int, q: int):
-            if (p, q) not in seen:
-                seen[(p, q)] = _arima(y, (p, d, q), (0, 0, 0), 1)
-            return seen[(p, q)][2][2]
-
-        current = min([(2, 2), (0, 0), (1, 0), (0, 1)], key=lambda pq: score(*pq))
-        while True:
-            p, q = current
-            moves = [(p + dp, q + dq) for dp, dq in [(-1, 0), (1, 0), (0, -1), (0, 1), (-1, -1), (1, 1), (-1, 1), (1, -1)]]
-            moves = [(a, b) for a, b in moves if 0 <= a <= max_order and 0 <= b <= max_order]
-            nxt = min(moves, key=lambda pq: score(*pq)) if moves else current
-            if score(*nxt) < score(*current) - 1e-9:
-                current = nxt
-            else:
-                break
-        fit, _, (aic, bic, aicc, hqic), _ = seen[current]
-        f, lo, hi = _arima_forecast(y, d, 0, 1, fit, horizon)
-        return pd.DataFrame({"series_name": pdf["series_name"].iloc[0], "grain": pdf["grain"].iloc[0], "step": np.arange(1, horizon + 1, dtype=np.int32),
-                             "forecast": f, "lower": lo, "upper": hi, "order": f"({current[0]},{d},{current[1]})",
-                             "aic": aic, "bic": bic, "hqic": hqic, "models_tried": len(seen)})
+        y, s = pdf["y"].to_numpy(dtype=float), period.get(pdf["grain"].iloc[0], 1) if seasonal else 1
+        order, seasonal_order, tried = choose_order(y, s)
+        return _forecast_frame(pdf, y, _arima(y, order, seasonal_order, s), s, horizon, models_tried=tried)
     return fn
 
 
-ARIMA_SCHEMA = "series_name string, grain string, step int, forecast double, lower double, upper double, order string, aic double, bic double, hqic double"
+ARIMA_SCHEMA = ("series_name string, grain string, last timestamp_ntz, step int, forecast double, lower double, upper double, order string, "
+                "aic double, bic double, hqic double")
 AUTO_SCHEMA = ARIMA_SCHEMA + ", models_tried int"
 
 
-def _dated(regular: DataFrame, forecasts: DataFrame, horizon: int) -> DataFrame:
-    last = regular.groupBy("series_name", "grain").agg(F.max("bucket").alias("__last"))
-    out = forecasts.join(last, ["series_name", "grain"])
-    return out.withColumn("bucket", add_periods(F.col("__last"), F.col("grain"), F.col("step"))).drop("__last")
+def _per_series(regular: DataFrame, fn, schema: str) -> DataFrame:
+    """Forecasts of every series with their dates."""
+    out = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name", "grain").applyInPandas(fn, schema)
+    return out.withColumn("bucket", add_periods(F.col("last"), F.col("grain"), F.col("step"))).drop("last")
+
 
+def holt_winters(regular: DataFrame, horizon: int = 12, season: str = "auto", trend: bool = True, period: dict[str, int] | None = None,
+                 short_period: int | None = None, factors: tuple[float | None, float | None, float | None] = (None, None, None)) -> DataFrame:
+    """Holt-Winters forecasts per series.
 
-def holt_winters(regular: DataFrame, horizon: int = 12) -> DataFrame:
-    fc = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name", "grain").applyInPandas(holt_winters_group(horizon), HW_SCHEMA)
-    return _dated(regular, fc, horizon)
+    ``season``: add, mul, none, or auto (chosen by AICc).  ``period`` maps grains to periods per
+    season; a series of under two seasons takes ``short_period`` instead.  With season add or mul,
+    series too short for that as well are left out.  ``factors`` (level, trend, season) that are
+    None are optimised.
+    """
+    if season not in ("add", "mul", "none", "auto"):
+        raise ValueError(f"unknown season form: {season}")
+    return _per_series(regular, _holt_winters_group(horizon, season, trend, period or SEASON, short_period, factors), HW_SCHEMA)
 
 
-def sarima(regular: DataFrame, order=(1, 1, 1), seasonal=(0, 1, 1), horizon: int = 12) -> DataFrame:
-    fc = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name", "grain").applyInPandas(sarima_group(order, seasonal, horizon), ARIMA_SCHEMA)
-    return _dated(regular, fc, horizon)
+def sarima(regular: DataFrame, order=(1, 1, 1), seasonal=(0, 1, 1), horizon: int = 12, period: dict[str, int] | None = None) -> DataFrame:
+    """Seasonal ARIMA forecasts of the given orders; short series get the simpler orders that ``order`` shows."""
+    return _per_series(regular, _sarima_group(order, seasonal, period or SEASON, horizon), ARIMA_SCHEMA)
 
 
-def auto_arima(regular: DataFrame, horizon: int = 12) -> DataFrame:
-    fc = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name", "grain").applyInPandas(auto_arima_group(horizon), AUTO_SCHEMA)
-    return _dated(regular, fc, horizon)
+def auto_arima(regular: DataFrame, horizon: int = 12, seasonal: bool = False, period: dict[str, int] | None = None) -> DataFrame:
+    """ARIMA forecasts with orders chosen per series; ``seasonal`` searches seasonal orders too."""
+    return _per_series(regular, _auto_arima_group(horizon, seasonal, period or SEASON), AUTO_SCHEMA)

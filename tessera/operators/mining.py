@@ -10,12 +10,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
 from tessera.sources.files import save_model
 
 
-def frequent_itemsets(baskets: DataFrame, items: str, share: float = 0.1, top: int = 100) -> DataFrame:
-    """Itemsets in at least max(floor(share * n), 1) baskets (and more than one), top by
-    frequency, then size, then items; rank, items, size, freq.
+def itemset_counts(baskets: DataFrame, items: str, share: float = 0.1) -> tuple[DataFrame, int]:
+    """(items, freq, size) of all itemsets in at least max(floor(share * n), 1) baskets (and more than one), and n.
 
     Items are de-duplicated per basket and null items dropped; empty baskets count in n.
     FP-growth runs distributed (parallel FP-trees per item group); n is one count.
@@ -28,13 +28,33 @@ def frequent_itemsets(baskets: DataFrame, items: str, share: float = 0.1, top: i
     # estimator persists its input for its own passes.
     model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / max(n, 1), minConfidence=1.0).fit(tx)
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq"))
-    sets = sets.filter((F.col("freq") >= min_count) & (F.col("freq") > 1)).withColumn("size", F.size("items").cast("int"))
+    return sets.filter((F.col("freq") >= min_count) & (F.col("freq") > 1)).withColumn("size", F.size("items").cast("int")), n
+
+
+def frequent_itemsets(baskets: DataFrame, items: str, share: float = 0.1, top: int = 100) -> DataFrame:
+    """The ``top`` frequent itemsets by frequency, then size, then items; rank, items, size, freq."""
+    sets, _ = itemset_counts(baskets, items, share)
     order = [F.desc("freq"), F.asc("size"), F.asc("items")]
     best = sets.orderBy(*order).limit(top)
     # Numbering runs over the ``top`` kept rows only.
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "items", "size", "freq")
 
 
+def association_rules(baskets: DataFrame, items: str, share: float = 0.1) -> DataFrame:
+    """Rules x -> y for every way to part a frequent itemset in two: freq, confidence and lift."""
+    sets, n = itemset_counts(baskets, items, share)
+    sets = checkpointed(sets)
+    # Each number from 1 to 2^size - 2 names the items of x by its bits.
+    parted = sets.where("size > 1").select("items", "freq", F.expr("explode(sequence(1L, shiftleft(1L, size) - 2)) AS part"))
+    rules = parted.select(
+        F.expr("filter(items, (v, i) -> shiftright(part, i) % 2 = 1)").alias("x"), F.expr("filter(items, (v, i) -> shiftright(part, i) % 2 = 0)").alias("y"), "freq"
+    )
+    of = lambda side: sets.select(F.col("items").alias(side), F.col("freq").alias(f"freq_{side}"))
+    return rules.join(of("x"), "x").join(of("y"), "y").select(
+        "x", "y", "freq", (F.col("freq") / F.col("freq_x")).alias("confidence"), (F.col("freq") / F.col("freq_x") * n / F.col("freq_y")).alias("lift")
+    )
+
+
 def choose_k(points: DataFrame, features: str, n: int, share: float = 0.9) -> int:
     """k from the number of principal components whose cumulative explained
     variance first exceeds ``share`` (n when n < 10), clamped to [1, 10]."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import forecast as fc
 from tessera.operators import timeseries as ts
@@ -51,7 +52,7 @@ def series_fit_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, folder: str, name: str, forecasts: DataFrame) -> DataFrame:
-    """Forecasts written per series (partitioned by series_name) as a new version."""
+    """Forecasts of all series written as a new version of one table."""
     path = write_version(forecasts, job_dir(spark, f"forecasts/{name}", folder))
     out = spark.read.parquet(path)
     return out.select("series_name", *[c for c in out.columns if c != "series_name"])
@@ -62,6 +63,18 @@ def forecast_holt_winters(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, folder, "holt_winters", fc.holt_winters(regular(spark, folder), 12))
 
 
+def custom_holt_winters(spark: SparkSession, folder: str) -> DataFrame:
+    """Holt-Winters with a fixed additive season and factors 0.5, 0.3 and 0.2; 12 periods."""
+    out = fc.holt_winters(regular(spark, folder), 12, season="add", short_period=2, factors=(0.5, 0.3, 0.2))
+    return out.select("series_name", "step", "bucket", "forecast")
+
+
+def event_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Event values summed per minute and per year for each event type, without gaps."""
+    events = read_table(spark, folder, "events").where("event_type is not null").withColumn("grain", F.explode(F.array(F.lit("minute"), F.lit("year"))))
+    return ts.regular_series(events, "event_type", "grain", "ts", "value").withColumnRenamed("series_name", "event_type")
+
+
 def forecast_sarima(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal ARIMA (1,1,1)(0,1,1)s per series with 95% intervals; 12 periods."""
     return _written(spark, folder, "sarima", fc.sarima(regular(spark, folder), (1, 1, 1), (0, 1, 1), 12))
@@ -133,6 +146,16 @@ SELECT last.series_name, h::INT AS step, (""" + _STEP_SQL + """)::TIMESTAMP AS b
 FROM last JOIN rg USING (series_name, grain), range(1, 13) AS r(h)
 """
 
+EVENT_SERIES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE ts IS NOT NULL AND event_type IS NOT NULL),
+b AS (SELECT event_type, g AS grain, date_trunc(g, ts)::TIMESTAMP AS bucket, CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+      FROM e, (VALUES ('minute'), ('year')) AS grains(g)),
+s AS (SELECT event_type, grain, bucket, sum(v) AS y FROM b GROUP BY ALL),
+cal AS (SELECT event_type, grain, unnest(generate_series(min(bucket), max(bucket), CASE grain WHEN 'minute' THEN INTERVAL 1 MINUTE ELSE INTERVAL 1 YEAR END)) AS bucket
+        FROM s GROUP BY event_type, grain)
+SELECT event_type, grain, bucket, coalesce(y, 0.0) AS y FROM cal LEFT JOIN s USING (event_type, grain, bucket)
+"""
+
 SERIES_FIT_METRICS_SQL = "WITH RECURSIVE" + _REGULAR_CTE + _SES_CTE + """
 SELECT series_name, count_if(t >= 2)::BIGINT AS n,
        sqrt(avg(CASE WHEN t >= 2 THEN (y - fitted) ^ 2 END)) AS rmse,

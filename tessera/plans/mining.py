@@ -19,6 +19,11 @@ def basket_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     return mining.frequent_itemsets(read_table(spark, folder, "baskets"), "products", 0.1, 100)
 
 
+def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules between product sets that at least 10% of baskets share."""
+    return mining.association_rules(read_table(spark, folder, "baskets"), "products", 0.1)
+
+
 def point_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """k-means of the f1..f6 matrix with k chosen by explained variance."""
     df = read_table(spark, folder, "cluster_points")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.functions import dates, numbers, text
 from tessera.operators import columns as cols
-from tessera.operators import edits, ordering
+from tessera.operators import cluster, edits, ordering
 from tessera.operators.facets import all_facets, apply_facets, facet_from_dict
 from tessera.sources.files import read_current, write_version
 
@@ -63,6 +63,15 @@ def _limit(df: DataFrame, n: int, order: list) -> DataFrame:
     return ordering.limit_rows(df, n, [tuple(o) for o in order])
 
 
+def _merge_spellings(df: DataFrame, column: str) -> DataFrame:
+    """Values that share a word fingerprint become the most frequent of them."""
+    return edits.replace_by_map(df, column, cluster.cluster_map(cluster.cluster_fingerprint(df, column))).select(*df.columns)
+
+
+def _row_range(df: DataFrame, order: list, first: int, last: int) -> DataFrame:
+    return ordering.sorted_range(df, [tuple(o) for o in order], first, last).select(*df.columns)
+
+
 def _sql(df: DataFrame, statement: str, view: str = "dataset") -> DataFrame:
     return sql_step(df.sparkSession, df, statement, view)
 
@@ -100,6 +109,9 @@ VERBS: dict[str, Callable[..., DataFrame]] = {
     "filter": lambda df, facets: apply_facets(df, [facet_from_dict(f) for f in facets]),
     "sort": lambda df, order: df.orderBy(*ordering.sort_keys(df, [tuple(o) for o in order])),
     "limit": _limit,
+    "row_range": _row_range,
+    "row_count": lambda df: df.agg(F.count("*").alias("rows")),
+    "merge_spellings": _merge_spellings,
     "row_id": lambda df, output="__ID__": df.withColumn(output, F.monotonically_increasing_id()),
     "derive": lambda df, output, expression: df.withColumn(output, F.expr(expression)),
     "drop_where": _drop_where,

@@ -63,6 +63,12 @@ def contact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return cluster.duplicate_groups(df, "row_key", parts)
 
 
+def contact_master_list(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per contact, with the newest known value of every field."""
+    parts = [F.lower(F.trim("full_name")), text.fingerprint(F.col("company")), F.lower(F.trim("email"))]
+    return cluster.merge_duplicates(_contacts(spark, folder), "row_key", parts, "updated_at")
+
+
 # ---- facets and edits -------------------------------------------------------------
 
 VEHICLE_FACETS = [
@@ -237,7 +243,7 @@ def replay_contact_recipe(spark: SparkSession, folder: str) -> DataFrame:
 
 def undo_contact_recipe(spark: SparkSession, folder: str) -> DataFrame:
     """The contact recipe without its last step, written as the current version."""
-    root = job_dir(spark, "recipes/contacts_undo", folder)
+    root = job_dir(spark, "recipes/contacts", folder)
     return recipe.run_recipe(spark, _contacts(spark, folder), CONTACT_RECIPE[:-1], root)
 
 
@@ -245,7 +251,7 @@ def preview_city_upper(spark: SparkSession, folder: str) -> DataFrame:
     """One step (city upper case) kept in the recipe, previewed on 1000 rows with the full count."""
     df = _contacts(spark, folder)
     step = {"verb": "upper", "columns": ["city"]}
-    root = job_dir(spark, "recipes/contacts_preview", folder)
+    root = job_dir(spark, "recipes/contacts", folder)
     steps = recipe.load_recipe(spark, f"{root}/recipe")
     if steps[-1:] != [step]:
         recipe.save_recipe(spark, f"{root}/recipe", steps + [step])
@@ -268,6 +274,42 @@ def contacts_by_city_sql(spark: SparkSession, folder: str) -> DataFrame:
     return recipe.sql_step(spark, _contacts(spark, folder), CONTACTS_BY_CITY_SQL, "contacts")
 
 
+CUSTOMER_RANKS_SQL = """
+WITH placed AS (
+  SELECT c_custkey, n_name AS nation, coalesce(placed, 0) AS orders
+  FROM customer
+  LEFT JOIN (SELECT o_custkey, count(*) AS placed FROM orders GROUP BY o_custkey) ON o_custkey = c_custkey
+  LEFT JOIN nation ON n_nationkey = c_nationkey
+), levels AS (
+  SELECT nation AS level_nation, orders AS level,
+         1 + coalesce(sum(count(*)) OVER (PARTITION BY nation ORDER BY orders DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rank_in_nation
+  FROM placed GROUP BY nation, orders
+)
+SELECT c_custkey, nation, orders, rank_in_nation FROM placed JOIN levels ON nation <=> level_nation AND orders = level
+"""
+
+
+def customer_ranks_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """A user SQL statement over three datasets: customers ranked by orders within their nation.
+
+    Ranks are counted per number of orders, so no task sorts all customers of a nation.
+    """
+    customer, orders, nation = (read_table(spark, folder, t) for t in ("customer", "orders", "nation"))
+    return recipe.sql_step(spark, customer, CUSTOMER_RANKS_SQL, "customer", {"orders": orders, "nation": nation})
+
+
+STANDARD_RECIPE = [
+    {"verb": "merge_spellings", "column": "company"},
+    {"verb": "cast", "column": "signup_date", "type": "timestamp_ntz", "order": "DMY"},
+    {"verb": "cast", "column": "updated_at", "type": "timestamp_ntz", "order": "DMY"},
+]
+
+
+def standardise_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Company spellings merged and text dates read as times, written as a final version of the contact list."""
+    return replay_recipe_job(spark, folder, "contacts_raw", STANDARD_RECIPE, "contacts_standard")
+
+
 VEHICLE_ROLLUP_STEP = """
 SELECT origin, fuel_type, grouping_id(origin, fuel_type) AS level, count(*) AS vehicles,
        avg(CASE WHEN isnan(mpg) THEN NULL ELSE mpg END) AS mean_mpg
@@ -322,6 +364,31 @@ SELECT fingerprint, list_sort(list(value)) AS "values", sum(n)::BIGINT AS rows,
 FROM k GROUP BY fingerprint HAVING count(*) >= 2
 """
 
+_TIME_SQL = """CASE WHEN regexp_full_match(trim({c}), '([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}|[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
+    THEN try_strptime(trim({c}), ['%d/%m/%Y', '%d-%m-%Y', '%Y-%m-%d', '%d/%m/%Y %H:%M:%S', '%d-%m-%Y %H:%M:%S', '%Y-%m-%d %H:%M:%S']) END"""
+
+STANDARD_CONTACTS_SQL = f"""
+WITH v AS (SELECT company AS value, count(*) AS n FROM contacts_raw WHERE company IS NOT NULL GROUP BY company),
+k AS (SELECT value, first_value(value) OVER (PARTITION BY {_FINGERPRINT_SQL.format(c='value')} ORDER BY n DESC, value) AS best FROM v)
+SELECT c.* REPLACE (coalesce(k.best, c.company) AS company, {_TIME_SQL.format(c='signup_date')} AS signup_date, {_TIME_SQL.format(c='updated_at')} AS updated_at)
+FROM contacts_raw c LEFT JOIN k ON c.company = k.value
+"""
+
+CONTACT_MASTER_LIST_SQL = f"""
+SELECT min(row_key) AS master_key, count(*) AS merged_rows,
+""" + ", ".join(
+    f"first({c} ORDER BY updated_at DESC NULLS LAST, row_key) FILTER (regexp_matches({c}, '\\S')) AS {c}"
+    for c in ("full_name", "company", "city", "signup_date", "amount", "phone", "email", "status", "notes", "updated_at")
+) + f"""
+FROM contacts_raw GROUP BY lower(trim(full_name)), {_FINGERPRINT_SQL.format(c='company')}, lower(trim(email))
+"""
+
+CUSTOMER_RANKS_REFERENCE_SQL = """
+WITH p AS (SELECT c_custkey, n_name AS nation, (SELECT count(*) FROM orders WHERE o_custkey = c_custkey) AS orders
+           FROM customer LEFT JOIN nation ON n_nationkey = c_nationkey)
+SELECT *, rank() OVER (PARTITION BY nation ORDER BY orders DESC) AS rank_in_nation FROM p
+"""
+
 COMPANY_NGRAM_CLUSTERS_SQL = """
 WITH v AS (SELECT company AS value, count(*) AS n FROM contacts_raw WHERE company IS NOT NULL GROUP BY company),
 c AS (SELECT *, regexp_replace(strip_accents(lower(value)), '[^\\p{L}\\p{Nd}]', '', 'g') AS s FROM v),

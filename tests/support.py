@@ -10,6 +10,7 @@ import duckdb
 TABLES = [
     "messages", "reviews", "vehicles", "contacts_raw", "series_points", "baskets", "cluster_points", "lexicon_words",
     "valence_words", "lemma_forms", "stop_words", "sentiment_history",
+    "customer", "orders", "nation", "events",
 ]
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_folder, duck
 from tessera.operators import models
 from tessera.operators.features import complete_rows
+from tessera.operators.forecast import _Arma, choose_order
+from tessera.operators.mining import association_rules
 from tessera.plans import forecasting, mining, modelling, text_models
 from tessera.session import job_dir
 from tessera.sources.files import read_current
@@ -162,3 +166,50 @@ def test_kmeans_topics_and_products(spark):
     got = {r["product"]: r["est_baskets"] for r in mining.frequent_products(spark, folder).collect()}
     assert all(p in got for p, c in exact.items() if c >= 0.05 * n)
     assert all(exact[p] >= 0.04 * n and abs(v - exact[p]) <= 0.01 * n for p, v in got.items())
+
+
+def test_arima_orders_ignore_the_unit_and_coefficients_come_back():
+    for seed in range(10):
+        noise = np.random.default_rng(seed).normal(size=300)
+        assert choose_order(noise) == choose_order(1000 * noise)
+    shocks = np.random.default_rng(1).normal(size=1500)
+    w = np.zeros(1500)
+    for t in range(14, 1500):
+        w[t] = 0.4 * w[t - 1] + shocks[t] + 0.5 * shocks[t - 1] - 0.6 * shocks[t - 12] - 0.3 * shocks[t - 13]
+    fit = _Arma(w[100:], 1, 1, 0, 1, 12, const=False).coefficients
+    assert abs(fit["ar"][0] - 0.4) < 0.1 and abs(fit["ma"][0] - 0.5) < 0.1 and abs(fit["seasonal_ma"][0] + 0.6) < 0.1
+
+
+def test_holt_winters_with_given_factors_follows_its_recurrence(spark):
+    folder = _folder()
+    got = {(r["series_name"], r["step"]): r["forecast"] for r in forecasting.custom_holt_winters(spark, folder).collect()}
+    series: dict[tuple, list] = {}
+    for r in forecasting.regular(spark, folder).orderBy("bucket").collect():
+        series.setdefault((r["series_name"], r["grain"]), []).append(r["y"])
+    seasons, expected = {"hour": 24, "day": 7, "week": 52, "month": 12, "quarter": 4}, 0
+    for (name, grain), y in series.items():
+        m = seasons[grain] if len(y) >= 2 * seasons[grain] else 2
+        if len(y) < 4:
+            continue
+        level = sum(y[:m]) / m
+        trend, season = (sum(y[m:2 * m]) / m - level) / m, [v - level for v in y[:m]]
+        for t in range(m, len(y)):
+            ahead, before = level + trend, level
+            level = 0.5 * (y[t] - season[t - m]) + 0.5 * ahead
+            trend = 0.3 * (level - before) + 0.7 * trend
+            season.append(0.2 * (y[t] - ahead) + 0.8 * season[t - m])
+        for h in range(1, 13):
+            assert math.isclose(got[name, h], level + h * trend + season[len(y) - m + (h - 1) % m], rel_tol=1e-9, abs_tol=1e-6)
+            expected += 1
+    assert expected == len(got)
+
+
+def test_association_rules_equal_a_count_of_all_subsets(spark):
+    baskets = [["a", "b", "c"], ["a", "b", "b", None], ["b", "a"], ["c"], [], None, ["c", "b", "a"]]
+    got = {(tuple(r["x"]), tuple(r["y"])): r for r in association_rules(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), "items", 0.3).collect()}
+    kept = [set(b) for b in baskets if b is not None]
+    freq = {s: sum(set(s) <= b for b in kept) for k in (1, 2, 3) for s in itertools.combinations("abc", k)}
+    want = {(x, tuple(sorted(set(s) - set(x)))): n for s, n in freq.items() if n > 1 for k in range(1, len(s)) for x in itertools.combinations(s, k)}
+    assert {k: r["freq"] for k, r in got.items()} == want
+    for (x, y), r in got.items():
+        assert math.isclose(r["confidence"], r["freq"] / freq[x]) and math.isclose(r["lift"], r["freq"] * len(kept) / freq[x] / freq[y])

@@ -240,3 +240,23 @@ def test_set_operations_and_readers(spark):
     assert read_dataset(spark, path).schema["weight"].dataType.simpleString() == "string"
     a.write.parquet(os.path.join(root, "t.parquet"))
     assert read_dataset(spark, os.path.join(root, "t.parquet")).count() == 3
+
+
+def test_result_table_keeps_other_runs_and_one_copy_of_a_rerun(spark, tmp_path):
+    from tessera.operators.conversation import append_run, result_rows, result_table, wall_clock
+
+    first, second = ("chat", "M", dt.datetime(2026, 1, 1)), ("chat", "M", dt.datetime(2026, 1, 2))
+    times = spark.range(3).select(F.col("id").alias("conversation_id"), F.lit("Positive").alias("sentiment"), *(wall_clock(first[2]).alias(c) for c in ("start_time", "end_time")))
+    earlier = result_rows(times.limit(1), "old", "M", first[2])
+    for run in (first, second, first):
+        append_run(spark, str(tmp_path), result_rows(times, *run), run)
+    whole = result_table(spark, str(tmp_path), earlier.union(result_rows(times, *first)))
+    assert sorted(tuple(r) for r in whole.groupBy("dataset_name", "created_on").count().collect()) == [("chat", first[2], 3), ("chat", second[2], 3), ("old", first[2], 1)]
+
+
+def test_cast_to_timestamp_reads_day_first_text(spark):
+    texts = ["05/03/2024", " 5-3-2024 07:08:09 ", "2024-03-05 23:59:59", "31/02/2024", "05/03/2024  10:00:00", "05/03/2024 24:00:00", "x", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r["t"] for r in recipe.replay(df, [{"verb": "cast", "column": "t", "type": "timestamp_ntz"}, {"verb": "row_range", "order": [["i", "asc"]], "first": 1, "last": 9}]).orderBy("i").collect()]
+    assert got == [dt.datetime(2024, 3, 5), dt.datetime(2024, 3, 5, 7, 8, 9), dt.datetime(2024, 3, 5, 23, 59, 59), *[None] * 6]
+    assert recipe.replay(df, [{"verb": "row_count"}]).first()[0] == 9
