@@ -154,6 +154,12 @@ def _unfilter(x: np.ndarray, coefs: np.ndarray, step: int) -> np.ndarray:
     """e with e[t] + c1 e[t - step] + c2 e[t - 2 step] + ... = x[t]; values before the start are 0."""
     if not len(coefs):
         return x
+    if step == 1:
+        out, lags = x.tolist(), list(enumerate(coefs.tolist(), start=1))
+        for t in range(1, len(out)):
+            for j, c in lags[:t]:
+                out[t] -= c * out[t - j]
+        return np.array(out)
     rows = np.append(x, np.zeros(-len(x) % step)).reshape(-1, step)
     for t in range(1, len(rows)):
         for j in range(1, min(t, len(coefs)) + 1):
@@ -174,7 +180,7 @@ class _Arma:
         with np.errstate(all="ignore"):
             e = self._residuals(x, v)
             damp = 0.01
-            for _ in range(60 if len(v) else 0):
+            for _ in range(25 if len(v) else 0):
                 slopes = np.column_stack([(self._residuals(x, v + 1e-6 * unit) - e) / 1e-6 for unit in np.eye(len(v))])[self.first:]
                 square = slopes.T @ slopes
                 move = np.linalg.lstsq(square + damp * np.diag(np.diag(square) + 1e-12), -slopes.T @ e[self.first:], rcond=None)[0]
@@ -184,7 +190,7 @@ class _Arma:
                     v, e, damp = v + move, tried, damp / 5
                 else:
                     damp *= 5
-                if 0 <= gain < 1e-10 or damp > 1e8:
+                if 0 <= gain < 1e-7 or damp > 1e8:
                     break
         phi, seasonal_phi, theta, seasonal_theta = self._parts(v)
         self.coefficients = {"ar": phi, "seasonal_ar": seasonal_phi, "ma": theta, "seasonal_ma": seasonal_theta}
