@@ -2,27 +2,31 @@
 
 Sequential covering: a rule for rejected texts grows by the threshold condition with the best
 gain, until it holds none of the good texts or nothing helps; then it is pruned on labelled rows
-set apart, and the rows that it covers leave before the next rule grows.  All statistics come
-from grouped counts, and the list is one conditional Spark expression.
+set apart, and the rows that it covers leave before the next rule grows.  If nothing of a rule
+holds there, another grows from a different first condition.  Rules are learned in memory, from
+a few numbers per labelled row, and the list is one conditional Spark expression.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import BLANK, NO_BLANK, count_of, words
-from tessera.session import checkpointed
 
 SYMBOLS = "[#*$%&|<>]"
 
 WINDOW = 3
 # Losing a good text costs as much as missing this many bad ones.
 GOOD_WEIGHT = 20
+# A rule may owe its precision to luck with this probability at most, all tries together.
+LUCK = 0.01
 
 
 def _pinned(df: DataFrame, **columns: Column) -> DataFrame:
@@ -92,68 +96,84 @@ class Condition:
     threshold: float
     above: bool
 
-    def on(self, column: Column, threshold: float) -> Column:
-        return column >= threshold if self.above else column < threshold
+    def on(self, values: Column | np.ndarray, threshold: float) -> Column | np.ndarray:
+        return values >= threshold if self.above else values < threshold
 
     def __str__(self) -> str:
         return f"{self.feature} {'>=' if self.above else '<'} {self.threshold:g}"
 
 
 Rule = tuple[Condition, ...]
+# Positions of thresholds, by feature and side.
+Aside = dict[tuple[str, bool], list[int]]
 
 
-def _all(conditions: Rule, test: Callable[[Condition], Column]) -> Column:
-    out = F.lit(True)
-    for c in conditions:
-        out = out & test(c)
-    return out
+@dataclass(frozen=True)
+class Examples:
+    """Labelled rows: whether each is bad, and per feature how many of its thresholds each reaches."""
+
+    bad: np.ndarray
+    bins: dict[str, np.ndarray]
 
+    def where(self, rows: np.ndarray) -> Examples:
+        return Examples(self.bad[rows], {f: b[rows] for f, b in self.bins.items()})
 
-def _bin(value: Column, thresholds: list[float]) -> Column:
-    return F.size(F.filter(F.array(*map(F.lit, thresholds)).cast("array<double>"), lambda t: t <= value))
+    def meet(self, rule: Rule) -> np.ndarray:
+        out = np.ones(len(self.bad), bool)
+        for c in rule:
+            out &= c.on(self.bins[c.feature], c.bin)
+        return out
 
 
-def _binned(condition: Condition) -> Column:
-    return condition.on(F.col(condition.feature), condition.bin)
+def _thresholds(values: np.ndarray, bad: np.ndarray, bins: int) -> np.ndarray:
+    """Quantiles of the good and of the bad rows, from least to largest, and the next value above each that fills several."""
+    shares = np.linspace(0, 1, bins)
+    cuts = [np.quantile(values[of], shares, method="inverted_cdf") for of in (bad, ~bad) if of.any()]
+    full = [c[1:][c[1:] == c[:-1]] for c in cuts]
+    distinct = np.unique(values)
+    after = np.searchsorted(distinct, np.concatenate([*full, []]), side="right")
+    return np.unique(np.concatenate([*cuts, distinct[after[after < len(distinct)]]]))
 
 
-def _best_condition(rows: DataFrame, thresholds: dict[str, list[float]]) -> Condition | None:
-    """The condition with the highest information gain for bad rows, from one grouped count."""
-    bins = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).alias("bin")) for f in thresholds))).alias("b")
-    counts = rows.select("bad", bins).groupBy("b").agg(F.sum("bad").alias("bad"), F.count("*").alias("n")).collect()
-    by_feature: dict[str, list[tuple[int, int, int]]] = {}
-    for r in counts:
-        by_feature.setdefault(r.b.feature, []).append((r.b.bin, r.bad, r.n - r.bad))
+def _best_condition(rows: Examples, thresholds: dict[str, np.ndarray], aside: Aside) -> Condition | None:
+    """The condition with the highest information gain for bad rows, other than those set ``aside``."""
+    all_rows, all_bad = len(rows.bad), int(rows.bad.sum())
+    if not all_bad:
+        return None
     best, best_gain = None, 1e-9
-    for feature, cells in sorted(by_feature.items()):
-        all_bad, all_good = sum(c[1] for c in cells), sum(c[2] for c in cells)
-        if not all_bad:
-            return None
-        base = math.log2(all_bad / (all_bad + all_good))
-        for k, threshold in enumerate(thresholds[feature], start=1):
-            high = [c for c in cells if c[0] >= k]
-            bad, good = sum(c[1] for c in high), sum(c[2] for c in high)
-            for above, p, n in ((True, bad, good), (False, all_bad - bad, all_good - good)):
-                # Of equally good thresholds, the one that rejects less.
-                if p and ((gain := p * (math.log2(p / (p + n)) - base)) > best_gain or above and gain == best_gain):
-                    best, best_gain = Condition(feature, k, threshold, above), gain
+    for feature, cuts in sorted(thresholds.items()):
+        reached = [np.bincount(rows.bins[feature][of], minlength=len(cuts) + 1)[::-1].cumsum()[-2::-1] for of in (rows.bad, slice(None))]
+        for above, bad, n in ((True, *reached), (False, all_bad - reached[0], all_rows - reached[1])):
+            gain = bad * np.log2(np.maximum(bad, 1) * all_rows / (np.maximum(n, 1) * all_bad))
+            gain[aside.get((feature, above), [])] = 0
+            # Of equally good thresholds, the one that rejects less.
+            k = len(cuts) - 1 - int(gain[::-1].argmax()) if above else int(gain.argmax())
+            if gain[k] > best_gain or above and gain[k] == best_gain:
+                best, best_gain = Condition(feature, k + 1, float(cuts[k]), above), gain[k]
     return best
 
 
-def _grow(rows: DataFrame, thresholds: dict[str, list[float]], longest: int) -> Rule:
+def _grow(rows: Examples, thresholds: dict[str, np.ndarray], longest: int, aside: Aside) -> Rule:
     rule: Rule = ()
-    while len(rule) < longest and (found := _best_condition(rows.where(_all(rule, _binned)), thresholds)):
+    while len(rule) < longest and (found := _best_condition(rows, thresholds, {} if rule else aside)):
         rule += (found,)
+        rows = rows.where(rows.meet((found,)))
     return rule
 
 
-def _prune(rows: DataFrame, rule: Rule, precision: float) -> Rule:
-    """The start of ``rule`` that does best on rows it has not seen; nothing if none is precise enough."""
-    counts = [F.struct(F.sum(F.when(_all(rule[:k], _binned), F.col("bad"))).alias("bad"), F.count_if(_all(rule[:k], _binned)).alias("n")).alias(f"k{k}") for k in range(1, len(rule) + 1)]
-    if not counts:
-        return ()
-    found = rows.agg(*counts).first()
-    worth = {k: (c.bad - GOOD_WEIGHT * (c.n - c.bad), -k) for k, c in enumerate(found, start=1) if c.n and c.bad >= precision * c.n}
+def _surprise(bad: int, n: int, share: float) -> float:
+    """A bound on luck: that ``bad`` or more of ``n`` rows are bad has a probability of exp(-surprise) at most where ``share`` of all are."""
+    return sum(k * math.log(k / (n * s)) for k, s in ((bad, share), (n - bad, 1 - share)) if k) if bad > share * n else 0.0
+
+
+def _prune(rows: Examples, rule: Rule, precision: float, tries: int) -> Rule:
+    """The start of ``rule`` that does best on rows it has not seen; nothing if none is precise enough, or only by luck in so many ``tries``."""
+    share, worth = rows.bad.mean(), {}
+    for k in range(1, len(rule) + 1):
+        met = rows.bad[rows.meet(rule[:k])]
+        n, bad = len(met), int(met.sum())
+        if n and bad >= precision * n and _surprise(bad, n, share) >= math.log(tries / LUCK):
+            worth[k] = (bad - GOOD_WEIGHT * (n - bad), -k)
     return rule[: max(worth, key=worth.get)] if worth else ()
 
 
@@ -162,19 +182,27 @@ def learn_rules(rows: DataFrame, names: list[str], bins: int = 128, longest: int
 
     ``rows`` holds a column per feature of ``names``, ``bad`` (0 or 1) and ``grows``, which parts the
     rows that rules grow on from those they are pruned on.  A rule stays if at least ``precision`` of
-    the latter that it covers are bad.  Without labelled rows, or with one class, the list is empty.
+    the latter that it covers are bad, and too many for luck.  The first condition of a rule that
+    fails is set aside, and the list ends when no other is left.  Without labelled rows, or with one
+    class, the list is empty.
     """
-    quantiles = [k / bins for k in range(1, bins)]
-    cuts = rows.agg(*(F.percentile_approx(f, quantiles, 10_000).alias(f) for f in names)).first()
-    thresholds = {f: sorted(set(cuts[f] or [])) for f in names}
-    left = checkpointed(rows.select("bad", "grows", *(_bin(F.col(f), thresholds[f]).alias(f) for f in names)))
+    table = rows.select("bad", "grows", *names).toArrow()
+    bad, grows = (table[c].to_numpy().astype(bool) for c in ("bad", "grows"))
+    values = {f: table[f].to_numpy() for f in names}
+    thresholds = {f: _thresholds(v, bad, bins) for f, v in values.items()}
+    examples = Examples(bad, {f: np.searchsorted(thresholds[f], v, side="right") for f, v in values.items()})
+    growing, unseen = examples.where(grows), examples.where(~grows)
     rules: list[Rule] = []
-    while len(rules) < most:
-        rule = _prune(left.where("not grows"), _grow(left.where("grows"), thresholds, longest), precision)
-        if not rule:
-            break
-        rules.append(rule)
-        left = left.where(~_all(rule, _binned))
+    # Rows that leave are nearly all bad, so a condition that failed gets no purer later.
+    aside: Aside = {}
+    tries = 0
+    while len(rules) < most and unseen.bad.any() and (grown := _grow(growing, thresholds, longest, aside)):
+        tries += 1
+        if rule := _prune(unseen, grown, precision, tries):
+            rules.append(rule)
+            growing, unseen = (part.where(~part.meet(rule)) for part in (growing, unseen))
+        else:
+            aside.setdefault((grown[0].feature, grown[0].above), []).append(grown[0].bin - 1)
     return rules
 
 
@@ -182,7 +210,7 @@ def first_rule(rules: list[Rule]) -> Column:
     """Number (from 1) of the first rule that a row meets, else null; features are columns of their name."""
     out = F.when(F.lit(False), F.lit(0))
     for k, rule in enumerate(rules, start=1):
-        out = out.when(_all(rule, lambda c: c.on(F.col(c.feature), c.threshold)), F.lit(k))
+        out = out.when(reduce(and_, (c.on(F.col(c.feature), c.threshold) for c in rule)), F.lit(k))
     return out
 
 
@@ -206,7 +234,7 @@ def judge_quality(df: DataFrame, key: str, text: str, labels: DataFrame, trainin
     labelled = text_measures(rows.join(F.broadcast(chosen), F.col(f"row.{key}") == F.col("id")), body).where(~base_failed())
     grows = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(3)) > 0
     values = features(body)
-    examples = checkpointed(labelled.select((F.col("quality") == 0).cast("int").alias("bad"), grows.alias("grows"), *(v.alias(f) for f, v in values.items())))
+    examples = labelled.select((F.col("quality") == 0).cast("int").alias("bad"), grows.alias("grows"), *(v.alias(f) for f, v in values.items()))
     rules = learn_rules(examples, list(values))
     judged = _pinned(text_measures(rows, body), **values).withColumn("base_failed", base_failed())
     return judged.withColumn("rule", F.when(~F.col("base_failed"), first_rule(rules))).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()).drop(*values)
