@@ -26,13 +26,16 @@ STOP_WORDS = frozenset(
     "al como con de del el ella en es esta este ha la las lo los más me no o para pero por que se ser si sin son su sus un una y ya".split()
 )
 
-# Elements whose content is never shown as text, elements that hold no article text, and tags that don't end a block.
-HIDDEN = frozenset("script style noscript template textarea select svg math iframe object head".split())
+# Elements whose content is never shown as text, those of them that hold code, elements that hold no article text, and tags that don't end a block.
+HIDDEN = frozenset("script style noscript template textarea select svg math iframe object head title".split())
+CODE = frozenset(("script", "style"))
 ASIDE = frozenset("nav footer aside form button menu dialog figcaption".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNCLOSED = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(("article", "main"))
+# Elements that hold the whole text; their class often names what else is on the page, as in "right-sidebar".
+WHOLE = ARTICLE | {"html", "body"}
 
 # Words in class, id or role that name such parts of a page.
 ASIDE_WORDS = frozenset(
@@ -42,6 +45,13 @@ ASIDE_WORDS = frozenset(
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+# What ends a drawing or formula: its end tag or an element that can't be in one, except inside the parts that may hold HTML.
+FOREIGN_END = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(foreignobject|annotation-xml|desc|title|mtext|mi|mo|mn|ms)\b[^>]*(?:(?<!/)>|\Z)(?:(?!</(?:\1|svg|math)\b).)*|(</(?:svg|math)\b[^>]*(?:>|\Z))"
+    r"|(<(?:article|aside|blockquote|body|br|center|dd|div|dl|dt|em|footer|form|h[1-6]|header|hr|img|li|main|nav|ol|p|pre|section|span|strong|table|ul)(?=[\s/>]))",
+    re.DOTALL | re.IGNORECASE,
+)
+HEAD_END = re.compile(r"(</head\b[^>]*(?:>|\Z))|<body(?=[\s/>])", re.IGNORECASE)
 WORD_PARTS = re.compile(r"[a-z]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -65,7 +75,22 @@ class Block:
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE or tag == "header" and not in_article:
         return True
-    return bool(attributes) and any(not ASIDE_WORDS.isdisjoint(WORD_PARTS.findall(m.lower())) for m in NAMES.findall(attributes))
+    return bool(attributes) and tag not in WHOLE and any(not ASIDE_WORDS.isdisjoint(WORD_PARTS.findall(m.lower())) for m in NAMES.findall(attributes))
+
+
+def _hidden_end(html: str, at: int, tag: str, attributes: str) -> int | None:
+    """Where a hidden element ends whose start tag ends ``at``; None if it never does."""
+    if tag in ("svg", "math"):
+        if attributes.endswith("/"):
+            return at
+        end = next((m for m in FOREIGN_END.finditer(html, at) if m[2] or m[3]), None)
+        return end and (end.end() if end[2] else end.start())
+    if tag == "head":
+        end = HEAD_END.search(html, at)
+        return end.end() if end and end[1] else None
+    early = r"|(?=<body[\s/>])" if tag == "title" else ""
+    end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z){early}", re.IGNORECASE).search(html, at)
+    return end and end.end()
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -76,6 +101,7 @@ def page_blocks(html: str) -> list[Block]:
     aside, section, article, sections = False, 0, False, 0
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
+    endless: set[str] = set()
 
     def end_block() -> None:
         nonlocal linked
@@ -99,8 +125,12 @@ def page_blocks(html: str) -> list[Block]:
         if not tag or tag in INLINE and not attributes and not is_open[tag]:
             continue
         if tag in HIDDEN and not closing:
-            end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            # One that never ends hides nothing, unless it is code; so the parts of an unclosed head are read one by one.
+            end = None if tag in endless else _hidden_end(html, at, tag, attributes)
+            if end is None:
+                endless.add(tag)
+                end = len(html) if tag in CODE else at
+            at = end
             continue
         # Inline elements matter only from one that is no article text to its end.
         if tag in INLINE and not is_open[tag] and (closing or tag in VOID or not _is_aside(tag, attributes, article)):
