@@ -6,7 +6,8 @@ those that no kept neighbour is much nearer to, which leaves edges in all direct
 walks every shard's graph with a beam, and the best of all shards are merged.
 
 Inner products become distances by one extra coordinate that gives all vectors of a shard equal
-length.  Equal vectors are one point of the graph, with the list of their ids.
+length.  It is counted from that length, so a very long vector takes no digits from the others,
+and queries compare plain products.  Equal vectors are one point of the graph, with the list of their ids.
 """
 
 from __future__ import annotations
@@ -22,22 +23,19 @@ DEGREE, BUILD_BEAM, SLACK = 32, 64, 1.2
 STARTS, EXPANDED, LARGEST_BATCH = 32, 4, 512
 
 
-def _distances(points: np.ndarray, near: np.ndarray, to: np.ndarray) -> np.ndarray:
-    """Squared distances from each row of ``to`` to its row of point numbers; infinite for -1.
-
-    All points are equally long, so products suffice; for a query of another length all its distances shift alike.
-    """
+def _distances(points: np.ndarray, squares: np.ndarray, near: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """Squared distances from each row of ``to`` to its row of point numbers, less the square of the former; infinite for -1."""
     products = np.matmul(points[near], to[:, :, None])[:, :, 0]
-    return np.where(near < 0, np.inf, 2 * (points[0] @ points[0] - products))
+    return np.where(near < 0, np.inf, squares[near] - 2 * products)
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, starts: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    """For each query the ``width`` nearest points met (-1 where fewer), nearest first."""
+def beam_search(points: np.ndarray, squares: np.ndarray, edges: np.ndarray, starts: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+    """For each query the ``width`` nearest points met (-1 where fewer), nearest first; with zeros as ``squares``, those of the largest products."""
     rows = np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), len(points)), bool)
     near = np.tile(starts, (len(queries), 1))
     seen[rows, near] = True
-    dist, done = _distances(points, near, queries), np.zeros(near.shape, bool)
+    dist, done = _distances(points, squares, near, queries), np.zeros(near.shape, bool)
     while True:
         order = np.argsort(dist, axis=1, kind="stable")[:, :width]
         near, dist, done = near[rows, order], dist[rows, order], done[rows, order]
@@ -53,18 +51,18 @@ def beam_search(points: np.ndarray, edges: np.ndarray, starts: np.ndarray, queri
         found = np.where(seen[rows, found], -1, found)
         at, column = np.nonzero(found >= 0)
         seen[at, found[at, column]] = True
-        near, dist, done = np.hstack([near, found]), np.hstack([dist, _distances(points, found, queries)]), np.hstack([done, np.zeros(found.shape, bool)])
+        near, dist, done = np.hstack([near, found]), np.hstack([dist, _distances(points, squares, found, queries)]), np.hstack([done, np.zeros(found.shape, bool)])
 
 
-def robust_prune(points: np.ndarray, of: np.ndarray, near: np.ndarray) -> np.ndarray:
+def robust_prune(points: np.ndarray, squares: np.ndarray, of: np.ndarray, near: np.ndarray) -> np.ndarray:
     """At most DEGREE diverse neighbours for each point of ``of`` among its row of candidates."""
     if len(of) > LARGEST_BATCH:
-        return np.vstack([robust_prune(points, of[i : i + LARGEST_BATCH], near[i : i + LARGEST_BATCH]) for i in range(0, len(of), LARGEST_BATCH)])
+        return np.vstack([robust_prune(points, squares, of[i : i + LARGEST_BATCH], near[i : i + LARGEST_BATCH]) for i in range(0, len(of), LARGEST_BATCH)])
     rows = np.arange(len(of))
     near = np.where(near == of[:, None], -1, near)
-    dist = _distances(points, near, points[of])
+    dist = _distances(points, squares, near, points[of]) + squares[of, None]
     candidates = points[near]
-    between = 2 * (points[0] @ points[0] - np.matmul(candidates, candidates.transpose(0, 2, 1)))
+    between = squares[near][:, :, None] + squares[near][:, None, :] - 2 * np.matmul(candidates, candidates.transpose(0, 2, 1))
     kept = np.full((len(of), DEGREE), -1, np.int32)
     for k in range(DEGREE):
         first = np.argmin(dist, axis=1)
@@ -80,13 +78,13 @@ def robust_prune(points: np.ndarray, of: np.ndarray, near: np.ndarray) -> np.nda
 def build_graph(points: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """(edges, starts): a row of neighbours for each point, and where searches begin."""
     order = np.random.default_rng(seed).permutation(len(points)).astype(np.int32)
-    edges = np.full((len(points), DEGREE), -1, np.int32)
+    edges, squares = np.full((len(points), DEGREE), -1, np.int32), (points**2).sum(1)
     starts = order[:STARTS]
-    edges[starts] = robust_prune(points, starts, np.tile(starts, (len(starts), 1)))
+    edges[starts] = robust_prune(points, squares, starts, np.tile(starts, (len(starts), 1)))
     at = len(starts)
     while at < len(order):
         new = order[at : at + min(at, LARGEST_BATCH)]
-        edges[new] = robust_prune(points, new, beam_search(points, edges, starts, points[new], BUILD_BEAM))
+        edges[new] = robust_prune(points, squares, new, beam_search(points, squares, edges, starts, points[new], BUILD_BEAM))
         sources, targets = np.repeat(new, DEGREE), edges[new].ravel()
         sources, targets = sources[targets >= 0], targets[targets >= 0]
         while len(targets):  # each target takes up to DEGREE new neighbours a turn
@@ -97,7 +95,7 @@ def build_graph(points: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarr
             now = turn < DEGREE
             offered = np.full((len(nodes), DEGREE), -1, np.int32)
             offered[of[now], turn[now]] = sources[now]
-            edges[nodes] = robust_prune(points, nodes, np.hstack([edges[nodes], offered]))
+            edges[nodes] = robust_prune(points, squares, nodes, np.hstack([edges[nodes], offered]))
             sources, targets = sources[~now], targets[~now]
         at += len(new)
     return edges, starts
@@ -108,8 +106,12 @@ def _index_shard(rows: pd.DataFrame) -> pd.DataFrame:
     vectors, of = np.unique(np.stack(rows["vector"]).astype(np.float64), axis=0, return_inverse=True)
     by = np.argsort(of.ravel(), kind="stable")
     norms = (vectors**2).sum(1)
-    points = np.hstack([vectors, np.sqrt(np.maximum(norms.max() - norms, 0))[:, None]]).astype(np.float32)
+    # sqrt(longest - norm) less sqrt(longest), without the rounding of that difference.
+    extra = -norms / (np.sqrt(norms.max()) + np.sqrt(norms.max() - norms))
+    points = np.hstack([vectors, extra[:, None]]).astype(np.float32)
     edges, starts = build_graph(points)
+    # Hardly an edge leads to vectors much longer than the rest, though they are near to many queries.
+    starts = np.union1d(starts, np.argsort(-norms, kind="stable")[:STARTS])
     parts = [vectors, points, edges, starts.astype(np.int32), rows["id"].to_numpy(np.int64)[by], np.bincount(of.ravel()).astype(np.int64)]
     return pd.DataFrame([[rows["shard"].iat[0], *(p.tobytes() for p in parts)]], columns=["shard", *PARTS])
 
@@ -136,7 +138,7 @@ def _search(k: int, width: int):
             ids, ends = np.frombuffer(row["ids"], np.int64), np.cumsum(np.frombuffer(row["copies"], np.int64))
             for at in range(0, len(asked), LARGEST_BATCH):
                 some = asked[at : at + LARGEST_BATCH]
-                near = beam_search(points, edges, starts, np.hstack([some, np.zeros((len(some), 1))]).astype(np.float32), width)
+                near = beam_search(points, np.zeros(len(points), np.float32), edges, starts, np.hstack([some, np.zeros((len(some), 1))]).astype(np.float32), width)
                 scores = np.where(near < 0, -np.inf, (vectors[near] * some[:, None, :]).sum(-1))
                 for query, found, score in zip(queries["query"].iloc[at : at + LARGEST_BATCH], near, scores, strict=True):
                     pairs = [(-s, i) for n, s in zip(found, score, strict=True) if n >= 0 for i in ids[ends[n - 1] if n else 0 : ends[n]][: k + 1] if i != query["id"]]

@@ -86,6 +86,19 @@ def test_vector_search_finds_most_of_the_nearest(spark):
     assert hits >= 0.95 * 10 * len(found)
 
 
+def test_a_very_long_vector_leaves_the_others_found(spark):
+    vectors = np.random.default_rng(5).normal(size=(1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[17] *= 100_000
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.id) for r in nearest(df, "vec_id", "embedding", df.vec_id % 20 == 0, k=10).collect()}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(75), np.arange(0, 1500, 20)] = -np.inf
+    nearest_ten = {(20 * q, i) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(found & nearest_ten) >= 0.98 * 750
+    assert {q for q, i in found if i == 17} == {q for q, i in nearest_ten if i == 17}
+
+
 def test_empty_tables(spark, nothing):
     assert near_duplicates(nothing, "doc_id", "text").count() == 0
     assert remove_repeats(nothing, "doc_id", "text").count() == 0
