@@ -1,32 +1,39 @@
 """Removal of passages that repeat within or across documents.
 
-A window is a string of ``length`` bytes.  Windows are ordered digit by digit, the most
-significant first, and never beyond ``length``; those left in one group at the end are equal.
-A group in which all that follows is one text, or a single window, is finished early.
-
-1. The first digit of a window is its anchor: of all its short strings, the one with the
-   smallest hash.  Neighbouring windows mostly share one, so they travel as one run.
-2. The second digit is the whole text of the run.  All runs but the first with an equal text
-   hold only repeated windows.  If an anchor comes with one text only, its group ends here.
-3. First runs whose anchor also comes with other texts are parted into single windows, and
-   the last digit is the whole window.
-
-Digits are compared by 64-bit hashes, the later ones within groups of the earlier.
+A window is a string of ``length`` bytes, the start of a suffix.  Suffixes are put in order by a radix
+sort, the leading bytes first and eight a pass, and never beyond ``length``: after each pass those alone
+in their group leave, and the groups left at the end are the repeated windows.
+
+Most windows never need that.  Of all short strings in a window, the one with the smallest hash is its
+anchor.  Equal windows have equal anchors, and neighbouring windows mostly share one, so they travel as one run.
+
+1. A run with an anchor that no other text comes with is unique.  Of runs with equal texts, all but the
+   first hold only repeated windows.
+2. First runs whose anchor also comes with other texts are sorted, with all others of that anchor.  Where
+   an anchor has very many texts, its windows are dealt out one by one.
+
+Anchors and the texts of runs are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.packed import PACKED, bucket_count, for_each_bucket, pack
 from tessera.session import checkpointed
 
 ANCHOR = 32
+# Texts of an anchor that one task sorts; with more of them, windows are dealt out singly.
+MOST_TEXTS = 1 << 15
+# Bytes that a pass of the sort looks at.
+DIGIT = 8
 # Window starts worked on at once, so that a very long text needs no more memory than this many numbers.
 BLOCK_BITS = 18
 BLOCK = 1 << BLOCK_BITS
@@ -97,7 +104,8 @@ def _seen_in_batch(group: np.ndarray, text: np.ndarray) -> np.ndarray:
     return seen
 
 
-RUN = "id long, tie long, anchor long, text long, start int, windows int, seen boolean"
+# A run whose text stood earlier in its batch has no text.
+RUN = "id long, tie long, anchor long, text long, start int, windows int"
 
 
 def _rows(docs: list[tuple], found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -107,7 +115,7 @@ def _rows(docs: list[tuple], found: list[tuple[np.ndarray, ...]]) -> pa.RecordBa
     seen = _seen_in_batch(anchor, text)
     ids, ties = (np.repeat(np.array(c, np.int64), sizes) for c in zip(*docs, strict=True))
     anchor = np.where(seen, (ties.view(np.uint64) + start.astype(np.uint64)) * MIX, anchor)
-    arrays = [ids, ties, anchor.view(np.int64), np.where(seen, 0, text.view(np.int64)), start.astype(np.int32), count.astype(np.int32), seen]
+    arrays = [ids, ties, anchor.view(np.int64), np.where(seen, 0, text.view(np.int64)), start.astype(np.int32), count.astype(np.int32)]
     return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=[c.split()[0] for c in RUN.split(", ")])
 
 
@@ -115,18 +123,58 @@ def _in_order(b: pa.RecordBatch) -> list[int]:
     return sorted(range(b.num_rows), key=lambda i, ids=b.column(0).to_pylist(), ties=b.column(1).to_pylist(): (ids[i], ties[i]))
 
 
-def _settled(runs: DataFrame, parted: bool) -> DataFrame:
-    """Per document the runs whose windows all repeat earlier ones and, if ``parted``, those still open."""
-    line = Window.partitionBy("anchor", "text").orderBy("id", "tie", "start")
+def _settled(runs: DataFrame) -> DataFrame:
+    """Per document the runs whose windows all repeat earlier ones, and those still open: with their anchor, and whether it has very many texts."""
     group = Window.partitionBy("anchor")
+    line = group.orderBy("text")
     sorted_runs = runs.repartition("anchor").sortWithinPartitions("anchor", "text", "id", "tie", "start")
     # Repeated rows of a document share a rank, and a set holds their runs once.
-    judged = sorted_runs.withColumn("repeats", F.col("seen") | (F.rank().over(line) > 1))
-    kept = F.col("repeats")
-    if parted:
-        judged = judged.withColumn("shared", F.min("text").over(group) != F.max("text").over(group))
-        kept = kept | F.col("shared")
-    return judged.where(kept).groupBy("id", "tie").agg(F.collect_set(F.struct("start", "windows", "repeats", "anchor")).alias("runs"))
+    judged = sorted_runs.withColumn("repeats", (F.col("text") == 0) | (F.rank().over(Window.partitionBy("anchor", "text").orderBy("id", "tie", "start")) > 1))
+    judged = judged.withColumn("texts", F.dense_rank().over(line)).withColumn("texts", F.max("texts").over(group))
+    kept = judged.where(F.col("repeats") | (F.col("texts") > 1))
+    is_open = ~F.col("repeats")
+    run = F.struct("start", "windows", F.when(is_open, F.col("anchor")).alias("anchor"), F.when(is_open, F.col("texts") > MOST_TEXTS).alias("spread"))
+    return kept.groupBy("id", "tie").agg(F.collect_set(run).alias("runs"))
+
+
+def sort_windows(bodies: list[np.ndarray], length: int) -> np.ndarray:
+    """Numbers of the windows that equal an earlier one, where all windows of ``bodies`` are numbered in turn."""
+    text = np.concatenate([*bodies, np.zeros(DIGIT, np.uint8)])
+    sizes = np.array([len(b) for b in bodies])
+    counts = sizes - length + 1
+    at = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
+    digits = np.lib.stride_tricks.sliding_window_view(text, DIGIT)
+    left, group = np.arange(len(at)), np.zeros(len(at), np.int64)
+    for depth in range(0, length, DIGIT):
+        digit = digits[at[left] + min(depth, max(0, length - DIGIT))].view(">u8")[:, 0].astype(np.uint64)
+        order = np.lexsort((digit, group))
+        left, group, digit = left[order], group[order], digit[order]
+        group = np.cumsum(np.append(True, (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])))[: len(left)]
+        shared = np.bincount(group)[group] > 1
+        left, group = left[shared], group[shared]
+    return np.sort(left[np.diff(group, prepend=-1) == 0])
+
+
+def _sorted_runs(length: int):
+    def repeats(rows: pa.Table) -> pa.Table:
+        """Runs of repeated windows among all open runs of a bucket; a run without a body was settled before."""
+        rows = rows.sort_by([("id", "ascending"), ("tie", "ascending"), ("start", "ascending")])
+        settled, rows = rows.filter(pc.equal(pc.binary_length(rows["body"]), 0)), rows.filter(pc.greater(pc.binary_length(rows["body"]), 0))
+        parts = [(settled, np.arange(len(settled)), np.zeros(len(settled), np.int64), np.ones(len(settled), np.int64))]
+        if len(rows):
+            bodies = [np.frombuffer(b, np.uint8) for b in rows["body"].to_pylist()]
+            firsts = np.cumsum([0, *(len(b) - length + 1 for b in bodies)])
+            found = sort_windows(bodies, length)
+            of = np.searchsorted(firsts, found, "right") - 1
+            begins = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(of, prepend=-1) != 0))
+            parts.append((rows, of[begins], (found - firsts[of])[begins], np.diff(begins, append=len(found))))
+        out = []
+        for table, of, offset, windows in parts:
+            start = table["start"].to_numpy()[of] + offset
+            out.append(pa.table({"id": table["id"].take(pa.array(of)), "tie": table["tie"].take(pa.array(of)), "start": pa.array(start, pa.int32()), "windows": pa.array(windows, pa.int32())}))
+        return pa.concat_tables(out)
+
+    return repeats
 
 
 def remove_repeats(df: DataFrame, key: str, text: str, length: int = 100) -> DataFrame:
@@ -149,17 +197,36 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 100) -> Dat
             docs = {(b.column(0)[i].as_py(), b.column(1)[i].as_py()): i for i in order}
             yield _rows(list(docs), [window_runs(bodies[i].as_py(), length) for i in docs.values()])
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            order, bodies, open_runs = _in_order(b), b.column(2), b.column(3)
-            docs = {(b.column(0)[i].as_py(), b.column(1)[i].as_py()): i for i in order}
-            yield _rows(list(docs), [_single_windows(bodies[i].as_py(), open_runs[i].as_py(), length) for i in docs.values()])
-
-    first = checkpointed(_settled(texts.select("id", "tie", "body").mapInArrow(runs, RUN), True))
-    still_open = first.select("id", "tie", F.filter("runs", lambda r: ~r["repeats"]).alias("open")).where(F.size("open") > 0)
+            docs = {(b.column(0)[i].as_py(), b.column(1)[i].as_py()): i for i in _in_order(b)}
+            rows, seen = [], set()
+            for (doc, tie), i in docs.items():
+                body = b.column(2)[i].as_py()
+                for run in sorted(b.column(3)[i].as_py(), key=lambda r: r["start"]):
+                    start, windows = run["start"], run["windows"]
+                    if not run["spread"]:
+                        rows.append((doc, tie, start, body[start : start + windows + length - 1], run["anchor"]))
+                        continue
+                    for at in range(start, start + windows):
+                        # Of equal windows in a batch, the first speaks for all.
+                        window = body[at : at + length]
+                        rows.append((doc, tie, at, b"" if window in seen else window, at if window in seen else zlib.crc32(window)))
+                        seen.add(window)
+            if rows:
+                *columns, keys = zip(*rows, strict=True)
+                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["id", "tie", "start", "body"])
+                yield pack(batch, np.array(keys, np.int64) % buckets)
+
+    buckets = bucket_count(df.sparkSession)
+    first = checkpointed(_settled(texts.select("id", "tie", "body").mapInArrow(runs, RUN)))
+    still_open = first.select("id", "tie", F.filter("runs", lambda r: r["anchor"].isNotNull()).alias("open")).where(F.size("open") > 0)
     # Both joins read the texts in one layout, so that they are shuffled once.
-    second = _settled(texts.join(still_open.hint("shuffle_hash"), ["id", "tie"]).select("id", "tie", "body", "open").mapInArrow(windows, RUN), False)
-    found = first.select("id", "tie", F.filter("runs", lambda r: r["repeats"]).alias("runs")).union(second).groupBy("id", "tie").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    bodies = texts.join(still_open.hint("shuffle_hash"), ["id", "tie"]).select("id", "tie", "body", "open").mapInArrow(open_bodies, PACKED)
+    sorted_out = for_each_bucket(bodies, _sorted_runs(length), "id long, tie long, start int, windows int").select("id", "tie", F.struct("start", "windows").alias("run"))
+    settled = first.select("id", "tie", F.explode("runs").alias("run")).where("run.anchor is null").select("id", "tie", F.struct("run.start", "run.windows").alias("run"))
+    found = settled.union(sorted_out).groupBy("id", "tie").agg(F.collect_list("run").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -170,20 +237,6 @@ def remove_repeats(df: DataFrame, key: str, text: str, length: int = 100) -> Dat
     return joined.mapInArrow(cut, f"id {df.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def _single_windows(body: bytes, open_runs: list[dict], length: int) -> tuple[np.ndarray, ...]:
-    """Each window of the open runs as a run of its own, still in the group of its anchor."""
-    open_runs = sorted(open_runs, key=lambda r: r["start"])
-    counts = np.array([r["windows"] for r in open_runs])
-    firsts = np.repeat(np.array([r["start"] for r in open_runs]) - np.cumsum(counts) + counts, counts)
-    starts, anchors = firsts + np.arange(counts.sum()), np.repeat(np.array([r["anchor"] for r in open_runs], np.int64).view(np.uint64), counts)
-    parts = []
-    for at, block in _blocks(body, length):
-        inside = (starts >= at) & (starts < at + BLOCK)
-        here = starts[inside] - at
-        parts.append((anchors[inside], Hashes(block, BLOCK + length).of(here, here + length), here + at, np.ones(len(here), np.int64)))
-    return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
-
-
 def _without(body: bytes, runs: list[dict], length: int) -> tuple[int, int, int, bytes]:
     kept, at, removed, spans = [], 0, 0, 0
     for start, end in sorted((r["start"], r["start"] + r["windows"] + length - 1) for r in runs):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
-from tessera.llm.repeated_passages import remove_repeats
+from tessera.llm.repeated_passages import remove_repeats, sort_windows
 from tessera.llm.simhash import close_pairs, near_duplicates, simhash
 from tessera.llm.vector_search import nearest
 
@@ -55,7 +57,9 @@ def brute_force(rows, length):
     return set(out)
 
 
-def test_repeated_passages_match_brute_force(spark, docs, rows):
+@pytest.mark.parametrize("most_texts", [1 << 15, 2])
+def test_repeated_passages_match_brute_force(spark, docs, rows, most_texts, monkeypatch):
+    monkeypatch.setattr("tessera.llm.repeated_passages.MOST_TEXTS", most_texts)
     passage = "This sentence was written for the test, and it stands in several documents with more than a hundred bytes. "
     more = [(1000 + i, f"{i} start {passage * (i % 3)} {i} middle {'x' * 60 * i} {passage[i:]}", None, None, None) for i in range(12)]
     df = docs.union(spark.createDataFrame(more, docs.schema))
@@ -65,6 +69,16 @@ def test_repeated_passages_match_brute_force(spark, docs, rows):
     assert len(out) == df.count()
 
 
+def test_sorted_windows_are_those_that_stood_earlier():
+    pick = random.Random(6)
+    bodies = ["".join(pick.choices("ab", k=pick.randint(5, 60))).encode() for _ in range(40)] * 2
+    for length in (8, 13, 32):
+        known, windows = set(), [b[i : i + length] for b in bodies for i in range(len(b) - length + 1)]
+        expected = [i for i, w in enumerate(windows) if w in known or known.add(w)]
+        kept = [np.frombuffer(b, np.uint8) for b in bodies if len(b) >= length]
+        assert sort_windows(kept, length).tolist() == expected
+
+
 def test_vector_search_finds_most_of_the_nearest(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(1500, 8)) * draw.uniform(0.5, 2, size=(1500, 1))
