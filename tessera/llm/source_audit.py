@@ -1,16 +1,18 @@
 """How the words of each source differ from those of its language and of the other sources.
 
-Texts are cut into chunks at white space.  Each task counts its chunks; a chunk that is met
-anywhere is taken apart into terms only once, and its terms are joined back to the counts.
-Documents are told apart only as far as a term's fate depends on it: a chunk found in enough
-documents of one task settles its terms, and a rarer one brings the documents along.
+Texts are cut into chunks at white space.  Each task counts the chunks of its documents and deals
+the counts out by chunk, so that a chunk is taken apart into terms only once, wherever it is met.
+Its terms are joined back to the counts, which are dealt out again by term.  Documents are told apart
+as far as a term's fate depends on it: a chunk in enough documents of one task settles its terms.
 
 Shares of terms are whole numbers in billionths, so that results don't depend on the order of sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +21,24 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.packed import PACKED, bucket_count, for_each_bucket, pack
 from tessera.session import checkpointed
 
 # Letters: ASCII ones and all other characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TERMS = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 # ASCII characters that no term holds, and that don't part chunks; chunks are counted without those at their ends.
 MARKS = "".join(c for c in map(chr, range(128)) if not c.isalpha() and c not in "\t\n\v\f\r ")
 BILLION = 1_000_000_000
 # Characters of text whose chunks are counted at once.
 BLOCK = 1 << 24
 SALTS = 16
+# Columns of counted chunks and, later, terms; and the document number that stands for many.
+ROW = ["term", "lang", "source", "doc", "times"]
+EVERY = -1
 
 
 def count_chunks(langs: pa.Array, sources: pa.Array, texts: pa.Array, first: int, least: int) -> pa.RecordBatch:
-    """(chunk, lang, source, docs, times): numbers of the documents, from ``first``, unless there are ``least`` or more."""
+    """(term or chunk, lang, source, doc, times), with documents numbered from ``first``; ``EVERY`` stands for ``least`` or more of them."""
     words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     doc = pc.list_parent_indices(words).to_numpy()
     chunks = pc.ascii_trim(words.flatten(), characters=MARKS).dictionary_encode()
@@ -41,27 +47,56 @@ def count_chunks(langs: pa.Array, sources: pa.Array, texts: pa.Array, first: int
     keys = group[doc] * len(chunks.dictionary) + chunks.indices.to_numpy()
     order = np.argsort(keys, kind="stable")
     keys, doc = keys[order], doc[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    times = np.diff(starts, append=len(keys))
-    new_doc = np.diff(doc, prepend=-1) != 0
-    new_doc[starts] = True
-    documents = np.add.reduceat(new_doc, starts, dtype=np.int64) if len(starts) else times
-    few = documents < least
-    listed = doc[new_doc & np.repeat(few, times)].astype(np.int64) + first
-    ends = np.cumsum([0, *np.where(few, documents, 0)])
-    docs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(listed), mask=pa.array(~few))
+    new_key = np.diff(keys, prepend=-1) != 0
+    new_doc = new_key | (np.diff(doc, prepend=-1) != 0)
+    # Rows of documents, unless there are so many that one row can stand for all.
+    documents = np.bincount(np.cumsum(new_key)[new_doc] - 1)
+    many = np.repeat(documents >= least, documents)[np.cumsum(new_doc) - 1]
+    starts = np.flatnonzero(np.where(many, new_key, new_doc))
     group, chunk = np.divmod(keys[starts], max(1, len(chunks.dictionary)))
     lang_of, source_of = np.divmod(group, max(1, len(source.dictionary)))
-    columns = [chunks.dictionary.take(pa.array(chunk)), lang.dictionary.take(pa.array(lang_of)), source.dictionary.take(pa.array(source_of)), docs, pa.array(times, pa.int64())]
-    found = pa.RecordBatch.from_arrays(columns, names=["chunk", "lang", "source", "docs", "times"])
+    columns = [
+        chunks.dictionary.take(pa.array(chunk)), lang.dictionary.take(pa.array(lang_of)), source.dictionary.take(pa.array(source_of)),
+        pa.array(np.where(many[starts], EVERY, doc[starts] + np.int64(first))), pa.array(np.diff(starts, append=len(keys)), pa.int64()),
+    ]
+    found = pa.RecordBatch.from_arrays(columns, names=ROW)
     return found.filter(pc.not_equal(found.column(0), ""))
 
 
+def _pack_by_first(rows: pa.RecordBatch | pa.Table, buckets: int) -> pa.RecordBatch:
+    """Rows packed by a hash of their first column."""
+    column = rows.column(0)
+    coded = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).dictionary_encode()
+    hashes = np.array([crc32(x) for x in coded.dictionary.cast(pa.binary()).to_pylist()], np.int64)
+    return pack(rows, (hashes % buckets)[coded.indices.to_numpy()])
+
+
+def _to_terms(chunks: pa.Table) -> pa.Table:
+    """The rows of chunks as rows of their terms; each distinct chunk is taken apart once."""
+    coded = chunks.column(0).combine_chunks().dictionary_encode()
+    found = pa.array([TERMS.findall(c) for c in coded.dictionary.to_pylist()], pa.list_(pa.string()))
+    terms = found.take(coded.indices)
+    rows = chunks.select(ROW[1:]).take(pc.list_parent_indices(terms)).add_column(0, ROW[0], terms.flatten())
+    return rows.group_by(ROW[:4]).aggregate([("times", "sum")]).rename_columns(ROW)
+
+
+def _kept_terms(least: int) -> Callable[[pa.Table], pa.Table]:
+    def keep(rows: pa.Table) -> pa.Table:
+        by_lang = rows.group_by(["lang", "term"]).aggregate([("doc", "min"), ("doc", "count_distinct")])
+        kept = by_lang.filter(pc.or_(pc.equal(by_lang["doc_min"], EVERY), pc.greater_equal(by_lang["doc_count_distinct"], least))).select(["lang", "term"])
+        uses = rows.join(kept, ["lang", "term"], join_type="inner").group_by(["lang", "term", "source"]).aggregate([("times", "sum")])
+        found = uses.group_by(["lang", "term"]).aggregate([("times_sum", "sum"), ("source", "list"), ("times_sum", "list")])
+        return found.select(["lang", "term", "times_sum_sum", "source_list", "times_sum_list"]).rename_columns(["lang", "term", "total", "used_by", "uses"])
+
+    return keep
+
+
 def term_counts(rows: DataFrame, least: int) -> DataFrame:
-    """(lang, term, total, uses) of each term in at least ``least`` documents of its language; uses are pairs of source and times.
+    """(lang, term, total, used_by, uses) of each term in at least ``least`` documents of its language; the last two are its sources and uses in each.
 
     ``rows`` has the columns lang, source and text, without nulls; each row is a document.
     """
+    buckets = bucket_count(rows.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
@@ -70,17 +105,12 @@ def term_counts(rows: DataFrame, least: int) -> DataFrame:
             cuts = np.flatnonzero(np.diff(sizes // BLOCK, prepend=0)) if b.num_rows else []
             for start, end in zip([0, *cuts], [*cuts, b.num_rows], strict=True):
                 part = b.slice(start, end - start)
-                yield count_chunks(*part.columns, number + start, least)
+                yield _pack_by_first(count_chunks(*part.columns, number + start, least), buckets)
             number += b.num_rows
 
-    counted = rows.select("lang", "source", "text").mapInArrow(count, "chunk string, lang string, source string, docs array<long>, times long")
-    terms = counted.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-    by_source = counted.join(terms, "chunk").groupBy("lang", "source", "term").agg(
-        F.sum("times").alias("times"),
-        F.when(F.bool_or(F.col("docs").isNull()), least).otherwise(F.size(F.array_distinct(F.flatten(F.collect_list("docs"))))).alias("documents"),
-    )
-    by_lang = by_source.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("times").alias("total"), F.collect_list(F.struct("source", "times")).alias("uses"))
-    return by_lang.where(F.col("documents") >= least).drop("documents")
+    chunks = rows.select("lang", "source", "text").mapInArrow(count, PACKED)
+    terms = for_each_bucket(chunks, lambda found: pa.Table.from_batches([_pack_by_first(_to_terms(found), buckets)]), PACKED)
+    return for_each_bucket(terms, _kept_terms(least), "lang string, term string, total long, used_by array<string>, uses array<long>")
 
 
 def _share(times: Column, words: Column, terms: Column) -> Column:
@@ -121,13 +151,13 @@ def audit_sources(df: DataFrame, lang: str, source: str, text: str, least: int =
     """
     rows = df.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang, "lang"), (source, "source"), (text, "text"))))
     terms = checkpointed(term_counts(rows, least))
-    words = terms.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("times").alias("words"))
+    words = terms.select("lang", F.inline(F.arrays_zip("used_by", "uses"))).groupBy("lang", F.col("used_by").alias("source")).agg(F.sum("uses").alias("words"))
     sources = rows.select("lang", "source").distinct().join(words, ["lang", "source"], "left").select("lang", F.struct("source", F.coalesce("words", F.lit(0)).alias("words")).alias("one"))
     langs = sources.groupBy("lang").agg(F.sort_array(F.collect_list("one")).alias("sources"))
     kept = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("words"))
     # The terms of one language are spread over several tasks, and each gets its own row about the language.
     about = langs.join(kept, "lang").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    joined = terms.withColumn("salt", F.pmod(F.xxhash64("term"), F.lit(SALTS)).cast("int")).join(about, ["lang", "salt"]).withColumn("times_in", F.map_from_entries("uses"))
+    joined = terms.withColumn("salt", F.pmod(F.xxhash64("term"), F.lit(SALTS)).cast("int")).join(about, ["lang", "salt"]).withColumn("times_in", F.map_from_arrays("used_by", "uses"))
     times = F.transform("sources", lambda s: F.coalesce(F.try_element_at("times_in", s["source"]), F.lit(0)))
     shares = F.transform(F.arrays_zip("sources", "times"), lambda s: _share(s["times"], s["sources"]["words"], F.col("terms")))
     dense = joined.withColumn("times", times).select("lang", "term", "sources", "times", shares.alias("shares"), _share(F.col("total"), F.col("words"), F.col("terms")).alias("usual"))
