@@ -24,46 +24,48 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CUT = regex.compile(r"(?<=\S)\s(?=\S)")
 BLOCK = 1 << 20
 CACHED_PIECES, CACHED_LENGTH = 500_000, 64
-# In the tree, a pair is its rank and then its position.
-POSITION_BITS = 40
-NO_PAIR = 1 << 80
+# Children of a node of the segment tree; most pieces then fit one node.
+CHILDREN = 16
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one piece. ``ranks`` holds every single byte and every string that merges may form."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
+    n, rank_of = len(piece), ranks.get
     # A live token begins at a byte position; these lead to the next and the one before.
     after, before = list(range(1, n + 2)), list(range(-1, n))
-    leaves = 1 << (n - 1).bit_length()
-
-    def pair(at: int) -> int:
-        following = after[at]
-        rank = ranks.get(piece[at : after[following]]) if following < n else None
-        return NO_PAIR if rank is None else rank << POSITION_BITS | at
-
-    tree = [NO_PAIR] * leaves + [pair(i) for i in range(n)] + [NO_PAIR] * (leaves - n)
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(at: int, value: int) -> None:
-        node = leaves + at
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
-
-    while tree[1] != NO_PAIR:
-        at = tree[1] & (1 << POSITION_BITS) - 1
+    # A pair is its rank and then its position, as one number; ``none`` is above all of them.
+    none = len(ranks) * n
+    leaves = [none if (rank := rank_of(piece[at : at + 2])) is None else rank * n + at for at in range(n - 1)] + [none]
+    levels = []
+    below = leaves
+    while not levels or len(below) > 1:
+        above = [min(below[at : at + CHILDREN]) for at in range(0, len(below), CHILDREN)]
+        levels.append((below, above))
+        below = above
+    root = below
+    while root[0] != none:
+        at = root[0] % n
         gone = after[at]
-        after[at] = after[gone]
-        before[after[gone]] = at
-        put(gone, NO_PAIR)
-        put(at, pair(at))
+        after[at] = end = after[gone]
+        before[end] = at
+        leaves[gone] = none
+        rank = rank_of(piece[at : after[end]]) if end < n else None
+        leaves[at] = none if rank is None else rank * n + at
+        low = at
         if at:
-            put(before[at], pair(before[at]))
+            low = before[at]
+            rank = rank_of(piece[low:end])
+            leaves[low] = none if rank is None else rank * n + low
+        middle, high = at, gone
+        # The paths of the three leaves soon meet on their way up.
+        for below, above in levels:
+            low, middle, high = low // CHILDREN, middle // CHILDREN, high // CHILDREN
+            above[low] = min(below[low * CHILDREN : low * CHILDREN + CHILDREN])
+            if high != low:
+                above[middle] = min(below[middle * CHILDREN : middle * CHILDREN + CHILDREN])
+                above[high] = min(below[high * CHILDREN : high * CHILDREN + CHILDREN])
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at : after[at]]])
