@@ -79,6 +79,16 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     )
 
 
+def totals_before(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over all rows before each row in a total order, without a task that sees them all."""
+    ranged = checkpointed(df.orderBy(*order).select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__place")))
+    sizes = ranged.groupBy("__pid").agg(F.sum(value).alias("__size"))
+    # One row per partition, as above.
+    offsets = sizes.select("__pid", (F.sum("__size").over(Window.orderBy("__pid")) - F.col("__size")).alias("__offset"))
+    inside = F.sum(value).over(Window.partitionBy("__pid").orderBy("__place")) - F.col(value)
+    return ranged.join(F.broadcast(offsets), "__pid").withColumn(name, F.col("__offset") + inside).drop("__pid", "__place", "__offset")
+
+
 @F.pandas_udf(DoubleType())
 def normal_quantile(p: pd.Series) -> pd.Series:
     """Standard normal quantile (inverse CDF), vectorised over Arrow batches."""

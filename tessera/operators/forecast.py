@@ -28,7 +28,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import add_periods
@@ -327,6 +327,89 @@ def _auto_arima_group(horizon: int, seasonal: bool, period: dict[str, int]):
     return fn
 
 
+# ---- trend and choice of method --------------------------------------------------------
+
+def trend_regression(y: np.ndarray, lags: int, trend: bool) -> tuple[np.ndarray, float, int]:
+    """Coefficients of y_t on 1, t and its ``lags`` last values (t from 1), the squared error and the number of values explained.
+
+    Lags that repeat what 1 and t say have no coefficient of their own.
+    """
+    n = len(y)
+    fixed = np.column_stack([np.ones(n - lags)] + [np.arange(lags + 1.0, n + 1)] * trend)
+    past = [y[lags - i:n - i] for i in range(1, lags + 1)]
+    scale = max(1.0, float(np.abs(y).max()))
+    kept = [x for x in past if np.abs(x - fixed @ np.linalg.lstsq(fixed, x, rcond=None)[0]).max() > 1e-9 * scale]
+    x, used = np.column_stack([fixed, *kept]), [any(x is k for k in kept) for x in past]
+    found = np.linalg.lstsq(x, y[lags:], rcond=None)[0]
+    coefficients = np.zeros(1 + trend + lags)
+    coefficients[:1 + trend], coefficients[1 + trend:][used] = found[:1 + trend], found[1 + trend:]
+    return coefficients, float(np.sum((y[lags:] - x @ found) ** 2)), n - lags
+
+
+def _trend_group(order: tuple[int, int, int], seasonal: tuple[int, int, int], trend: bool, period: dict[str, int], horizon: int):
+    """An autoregression with a trend term is one regression; other orders describe what a fitted line leaves over."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("bucket")
+        y, s = pdf["y"].to_numpy(dtype=float), period.get(pdf["grain"].iloc[0], 1)
+        n, (p, d, q) = len(y), order
+        if d or q or any(seasonal):
+            t = np.arange(1.0, n + horizon + 1)
+            line = np.polyval(np.polyfit(t[:n], y, 1), t) if trend else np.zeros(n + horizon)
+            out = _forecast_frame(pdf, y - line[:n], _arima(y - line[:n], order, seasonal, s), s, horizon)
+            for c in ("forecast", "lower", "upper"):
+                out[c] += line[n:]
+            return out.assign(coefficients=[[float(line[0] - (line[1] - line[0])), float(line[1] - line[0])]] * horizon)
+        c, sse, used = trend_regression(y, p, trend)
+        series, psi = list(y), [1.0]
+        for h in range(1, horizon + 1):
+            past = np.array(series[::-1][:p])
+            series.append(float(c[0] + (c[1] * (n + h) if trend else 0.0) + c[1 + trend:] @ past))
+            psi.append(float(c[1 + trend:][:h] @ np.array(psi[::-1][:p])))
+        f, se = np.array(series[n:]), np.sqrt(sse / used * np.cumsum(np.square(psi[:horizon])))
+        aic, bic, _, hqic = _criteria(sse, used, len(c) + 1)
+        return pd.DataFrame({
+            "series_name": pdf["series_name"].iloc[0], "grain": pdf["grain"].iloc[0], "last": pdf["bucket"].iloc[-1], "step": np.arange(1, horizon + 1, dtype=np.int32),
+            "forecast": f, "lower": f - Z95 * se, "upper": f + Z95 * se, "order": f"({p},0,0)(0,0,0)0", "aic": aic, "bic": bic, "hqic": hqic, "coefficients": [c.tolist()] * horizon,
+        })
+    return fn
+
+
+METHODS = ["last_value", "holt_winters", "sarima", "auto_arima"]
+
+
+def _last_value_group(horizon: int):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        last = pdf.sort_values("bucket").iloc[-1]
+        return pd.DataFrame({"series_name": last["series_name"], "grain": last["grain"], "last": last["bucket"], "step": np.arange(1, horizon + 1, dtype=np.int32), "forecast": float(last["y"])})
+    return fn
+
+
+def _by_method(horizon: int, seasonal: bool, period: dict[str, int]):
+    """Forecasts by the method that a group's column ``method`` names."""
+    fits = dict(zip(METHODS, [_last_value_group(horizon), _holt_winters_group(horizon, "auto", True, period, None, (None, None, None)),
+                              _sarima_group((1, 1, 1), (0, 1, 1), period, horizon), _auto_arima_group(horizon, seasonal, period)], strict=True))
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        method = pdf["method"].iloc[0]
+        return fits[method](pdf)[["series_name", "grain", "last", "step", "forecast"]].assign(method=method)
+    return fn
+
+
+def _held_out_error(held_out: int, seasonal: bool, period: dict[str, int]):
+    forecast = _by_method(held_out, seasonal, period)
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("bucket")
+        try:
+            misses = forecast(pdf.iloc[:-held_out])["forecast"].to_numpy() - pdf["y"].to_numpy()[-held_out:]
+            rmse = float(np.sqrt(np.mean(misses ** 2)))
+        except (np.linalg.LinAlgError, ValueError):  # the method can't be fitted to this series
+            rmse = math.nan
+        first = pdf.iloc[0]
+        return pd.DataFrame({"series_name": [first["series_name"]], "grain": [first["grain"]], "method": [first["method"]], "rmse": [rmse if math.isfinite(rmse) else None]})
+    return fn
+
+
 ARIMA_SCHEMA = ("series_name string, grain string, last timestamp_ntz, step int, forecast double, lower double, upper double, order string, "
                 "aic double, bic double, hqic double")
 AUTO_SCHEMA = ARIMA_SCHEMA + ", models_tried int"
@@ -360,3 +443,29 @@ def sarima(regular: DataFrame, order=(1, 1, 1), seasonal=(0, 1, 1), horizon: int
 def auto_arima(regular: DataFrame, horizon: int = 12, seasonal: bool = False, period: dict[str, int] | None = None) -> DataFrame:
     """ARIMA forecasts with orders chosen per series; ``seasonal`` searches seasonal orders too."""
     return _per_series(regular, _auto_arima_group(horizon, seasonal, period or SEASON), AUTO_SCHEMA)
+
+
+def trend_arima(regular: DataFrame, order=(1, 0, 0), seasonal=(0, 0, 0), trend: bool = True, horizon: int = 12, period: dict[str, int] | None = None) -> DataFrame:
+    """ARIMA forecasts around a linear trend, with 95% intervals, criteria and coefficients (constant, slope, then lags)."""
+    return _per_series(regular, _trend_group(order, seasonal, trend, period or SEASON, horizon), ARIMA_SCHEMA + ", coefficients array<double>")
+
+
+def compare_methods(regular: DataFrame, held_out: int = 12, seasonal: bool = False, period: dict[str, int] | None = None) -> DataFrame:
+    """(series_name, grain, method, rmse, chosen): how each method does on the last ``held_out`` periods, which it doesn't see.
+
+    Each pair of series and method is fitted by itself.  A method that can't be fitted has no rmse; the
+    smallest one is chosen, the method named first if several are equal.  Shorter series are left out.
+    """
+    long = regular.groupBy("series_name", "grain").agg(F.count("*").alias("n")).where(F.col("n") > held_out).select("series_name", "grain")
+    tried = regular.select("series_name", "grain", "bucket", "y").join(long, ["series_name", "grain"]).withColumn("method", F.explode(F.array(*map(F.lit, METHODS))))
+    errors = tried.groupBy("series_name", "grain", "method").applyInPandas(_held_out_error(held_out, seasonal, period or SEASON), "series_name string, grain string, method string, rmse double")
+    place = F.array_position(F.array(*map(F.lit, METHODS)), F.col("method"))
+    best = Window.partitionBy("series_name", "grain").orderBy(F.asc_nulls_last("rmse"), place)
+    return errors.withColumn("chosen", F.row_number().over(best) == 1)
+
+
+def forecast_chosen(regular: DataFrame, compared: DataFrame, horizon: int = 12, seasonal: bool = False, period: dict[str, int] | None = None) -> DataFrame:
+    """Forecasts of each whole series by the method chosen for it."""
+    rows = regular.select("series_name", "grain", "bucket", "y").join(compared.where("chosen").select("series_name", "grain", "method"), ["series_name", "grain"])
+    out = rows.groupBy("series_name", "grain").applyInPandas(_by_method(horizon, seasonal, period or SEASON), "series_name string, grain string, last timestamp_ntz, step int, forecast double, method string")
+    return out.withColumn("bucket", add_periods(F.col("last"), F.col("grain"), F.col("step"))).drop("last")

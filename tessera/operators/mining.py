@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import PCA, CountVectorizer, VectorAssembler
+from pyspark.ml.clustering import LDA, DistributedLDAModel, KMeans
+from pyspark.ml.feature import PCA, CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import checkpointed
-from tessera.sources.files import save_model
+from tessera.sources.files import latest_model_path, save_model
 
 
 def itemset_counts(baskets: DataFrame, items: str, share: float = 0.1) -> tuple[DataFrame, int]:
@@ -119,6 +120,19 @@ def lda_topics(spark: SparkSession, docs: DataFrame, tokens: str, k: int = 20, t
     )
 
 
+def topic_shares(spark: SparkSession, docs: DataFrame, keys: list[str], tokens: str, model_path: str) -> DataFrame:
+    """(keys, topic, share) of each document by the topic model saved at ``model_path``, never refitted.
+
+    A document's shares sum to 1; one without a term of the saved vocabulary belongs to all topics alike.
+    """
+    terms = CountVectorizerModel.load(latest_model_path(spark, f"{model_path}/vocabulary")).setInputCol(tokens).setOutputCol("__counts")
+    topics = DistributedLDAModel.load(latest_model_path(spark, f"{model_path}/lda")).setFeaturesCol("__counts").setTopicDistributionCol("__shares")
+    shares = topics.transform(terms.transform(docs)).select(*keys, vector_to_array("__shares").alias("__shares"))
+    total = F.aggregate("__shares", F.lit(0.0), lambda a, x: a + x)
+    even = F.when(total > 0, F.transform("__shares", lambda x: x / total)).otherwise(F.transform("__shares", lambda x: F.lit(1.0) / F.size("__shares")))
+    return shares.select(*keys, F.posexplode(even).alias("topic", "share"))
+
+
 def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct-count estimates of every column in one pass.
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,3 +119,85 @@ def importance_table(spark: SparkSession, trained: Trained) -> DataFrame:
 
 def probability_of(col: str, index: int = 1):
     return vector_to_array(F.col(col))[index]
+
+
+def load_classifier(spark: SparkSession, path: str, df: DataFrame) -> tuple[PipelineModel, str, list[str]]:
+    """A saved classification pipeline for ``df``: its stages without that of the label, the label column and the predictors.
+
+    A path without such a model, or one whose predictors ``df`` lacks, is an error.
+    """
+    try:
+        stages = PipelineModel.load(path).stages
+    except Exception as error:
+        raise ValueError(f"{path} holds no saved pipeline") from error
+    encoder = next((s for s in stages if isinstance(s, StringIndexerModel) and s.isSet("inputCol")), None)
+    if encoder is None or not isinstance(stages[-1], IndexToString):
+        raise ValueError(f"the model in {path} gives no label texts")
+    stages = [s for s in stages if s is not encoder]
+    inputs = [c for s in stages[:-2] for c in (s.getInputCols() if s.isSet("inputCols") else [s.getInputCol()])]
+    made = {c for s in stages[:-2] for c in (s.getOutputCols() if s.hasParam("outputCols") and s.isSet("outputCols") else [s.getOutputCol()])}
+    predictors = [c for c in dict.fromkeys(inputs) if c not in made]
+    if missing := [c for c in predictors + [encoder.getInputCol()] if c not in df.columns]:
+        raise ValueError(f"the dataset lacks columns that the model in {path} reads: {missing}")
+    return PipelineModel(stages=stages), encoder.getInputCol(), predictors
+
+
+def fill_categories(df: DataFrame, path: str) -> DataFrame:
+    """``df`` with nulls of the model's label column replaced by its predictions, and ``filled``, which says where.
+
+    Rows with a null or NaN predictor, or a category that training didn't see, keep their null.
+    """
+    model, label, predictors = load_classifier(df.sparkSession, path, df)
+    seen = F.lit(True)
+    for stage in model.stages:
+        if isinstance(stage, StringIndexerModel):
+            for column, labels in zip(stage.getInputCols(), stage.labelsArray, strict=True):
+                seen = seen & F.col(column).isin(list(labels))
+    for column, kind in df.select(*predictors).dtypes:
+        seen = seen & F.col(column).isNotNull() & (~F.isnan(column) if kind in ("double", "float") else F.lit(True))
+    can_fill = F.coalesce(F.col(label).isNull() & seen, F.lit(False))
+    predicted = model.transform(df.where(can_fill)).select(*(F.col(model.stages[-1].getOutputCol() if c == label else c).alias(c) for c in df.columns), F.lit(True).alias("filled"))
+    return predicted.unionByName(df.where(~can_fill).withColumn("filled", F.lit(False)))
+
+
+NODE = "tree int, node int, slot string, threshold double, left int, right int, prediction double, rule string, first_leaf int, last_leaf int"
+
+
+def tree_nodes(trees: list, slots: list[str]) -> list[tuple]:
+    """A row for each node of a forest, root first: test, children, prediction, path from the root, and the leaves below it."""
+    rows = []
+
+    def visit(tree: int, node, path: list[str], number: int, leaf: int) -> tuple[int, int]:
+        """Next free node and leaf number."""
+        at = len(rows)
+        rows.append(None)
+        rule = " and ".join(path)
+        if node.subtreeDepth() == 0:
+            rows[at] = (tree, number, None, None, None, None, node.prediction(), rule, leaf, leaf)
+            return number + 1, leaf + 1
+        split, name = node.split(), slots[node.split().featureIndex()]
+        # A one-hot slot is 0 or 1, and its test may send either of them to the left.
+        by_value = split.getClass().getSimpleName() == "ContinuousSplit"
+        threshold = split.threshold() if by_value else 0.5
+        sides = [f"{name} <= {threshold}", f"{name} > {threshold}"]
+        turned = not by_value and 0.0 not in list(split.leftCategories())
+        second, middle = visit(tree, node.leftChild(), [*path, sides[turned]], number + 1, leaf)
+        after, end = visit(tree, node.rightChild(), [*path, sides[not turned]], second, middle)
+        left, right = (second, number + 1) if turned else (number + 1, second)
+        rows[at] = (tree, number, name, threshold, left, right, node.prediction(), rule, leaf, end - 1)
+        return after, end
+
+    for number, tree in enumerate(trees):
+        visit(number, tree._java_obj.rootNode(), [], 0, 0)
+    return rows
+
+
+def forest_rules(model: PipelineModel, df: DataFrame, slots: list[str]) -> DataFrame:
+    """Every node of a saved forest with the number of rows of ``df`` that reach it; the forest's depth bounds the table."""
+    forest = model.stages[-1]
+    leaves = forest.setLeafCol("__leaves").transform(PipelineModel(stages=model.stages[:-1]).transform(df))
+    reached = leaves.select(F.posexplode(vector_to_array("__leaves")).alias("tree", "leaf")).groupBy("tree", F.col("leaf").cast("int").alias("leaf")).agg(F.count("*").alias("n"))
+    nodes = df.sparkSession.createDataFrame(tree_nodes(forest.trees, slots), NODE)
+    below = nodes.withColumn("leaf", F.explode(F.sequence("first_leaf", "last_leaf"))).join(reached, ["tree", "leaf"], "left")
+    kept = [c for c in nodes.columns if not c.endswith("_leaf")]
+    return below.groupBy(*kept).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))

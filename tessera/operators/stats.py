@@ -19,7 +19,7 @@ from tessera.operators.profile import unpivot_text
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _correlation(a: str, b: str) -> Column:
+def correlation(a: str, b: str) -> Column:
     """Pearson's r; NaN if either column is constant."""
     spread = F.stddev_pop(a) * F.stddev_pop(b)
     return F.when(spread == 0, F.lit(float("nan"))).otherwise(F.try_divide(F.covar_pop(a, b), spread))
@@ -30,7 +30,7 @@ def pearson_matrix(df: DataFrame, columns: list[str], scale: int = 4) -> DataFra
     over rows complete in all columns."""
     kept = complete_rows(df, columns)
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    row = kept.agg(*[_correlation(a, b).alias(f"{a}__{b}") for a, b in pairs])
+    row = kept.agg(*[correlation(a, b).alias(f"{a}__{b}") for a, b in pairs])
     parts = []
     for a in columns:
         for b in columns:

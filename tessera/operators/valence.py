@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.diagnostics import totals_before
 from tessera.operators.text import explode_tokens, gather_tokens
 
 NEGATION_SCALAR = -0.74
@@ -77,3 +78,42 @@ def valence_scores(df: DataFrame, key: str, text: str, words: DataFrame) -> Data
         F.round(compound, 4).alias("compound"),
         F.round((compound + 1) / 2, 4).alias("compound_scaled"),
     )
+
+
+# Words of joined texts: runs of letters and apostrophes.
+WORD = r"[\p{L}']+"
+
+
+def joined_valence(df: DataFrame, group: str, order: list[str], text: str, words: DataFrame) -> DataFrame:
+    """(group, compound) of each group's texts as if they were one, joined by spaces in the given ``order``.
+
+    The rules are those above.  Words are numbered through all texts, and a booster or negation reaches
+    the three numbers after its own, in this text or the next ones.  So no task needs a whole
+    group: all that is shuffled is a row for each word of the table.  The last column of ``order`` is
+    the key of ``df``.
+    """
+    key = order[-1]
+    found = df.select(group, *order, F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("__words"), F.length(F.regexp_replace(text, "[^!]", "")).alias("__excl"))
+    is_caps = lambda w: w.rlike("[A-Z].*[A-Z]") & ~w.rlike("[a-z]")
+    groups = found.groupBy(group).agg(F.bool_and(F.forall("__words", is_caps)).alias("__all_caps"), F.least(F.sum("__excl"), F.lit(4)).alias("__excl"))
+    sized = found.select(group, *order, F.size("__words").cast("long").alias("__n"))
+    numbered = totals_before(sized, [F.col(group), *map(F.col, order)], "__n", "__before").select(key, "__before")
+    each = found.select(group, key, F.posexplode("__words").alias("pos", "token"))
+    hits = each.join(valence_table(words), F.lower("token") == F.col("__term")).join(numbered, key)
+    hits = hits.select(group, (F.col("__before") + F.col("pos")).alias("at"), is_caps(F.col("token")).alias("caps"), F.col("__valence").alias("v"), F.col("__kind").alias("kind"))
+
+    reach = hits.where("kind != 'valence'").select(group, F.col("at").alias("from"), F.col("v").alias("increment"), "kind", F.explode(F.array(*map(F.lit, (1, 2, 3)))).alias("d"))
+    decay = F.element_at(F.array(*map(F.lit, DECAY)), F.col("d"))
+    reach = reach.groupBy(group, (F.col("from") + F.col("d")).alias("at")).agg(F.sum(F.when(F.col("kind") == "booster", F.col("increment") * decay)).alias("boost"), F.bool_or(F.col("kind") == "negation").alias("negated"))
+    valued = hits.where("kind = 'valence' and v is not null").join(reach, [group, "at"], "left")
+    sign = _sign(F.col("v"))
+    turn = F.when(F.col("negated"), NEGATION_SCALAR).otherwise(1.0)
+    # Capitals count only among other words, which is known for the group as a whole.
+    sums = valued.groupBy(group).agg(
+        F.sum((F.col("v") + F.coalesce("boost", F.lit(0.0)) * sign) * turn).alias("__plain"),
+        F.sum(F.when(F.col("caps"), CAPS_INCREMENT * sign * turn).otherwise(0.0)).alias("__caps"),
+    )
+    total = F.coalesce(F.col("__plain") + F.when(F.col("__all_caps"), 0.0).otherwise(F.col("__caps")), F.lit(0.0))
+    joined = groups.join(sums, group, "left").withColumn("__s", total)
+    loud = F.col("__s") + F.when(F.col("__s") != 0, F.col("__excl") * EXCLAMATION_INCREMENT * _sign(F.col("__s"))).otherwise(0.0)
+    return joined.select(group, (loud / F.sqrt(loud * loud + ALPHA)).alias("compound"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import forecast as fc
 from tessera.operators import timeseries as ts
-from tessera.session import job_dir
+from tessera.session import checkpointed, job_dir
 from tessera.sources.files import write_version
 from tessera.sources.tables import read_table
 
@@ -85,6 +85,29 @@ def forecast_auto_arima(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, folder, "auto_arima", fc.auto_arima(regular(spark, folder), 12))
 
 
+def forecast_with_trend(spark: SparkSession, folder: str, order: tuple[int, int, int] = (1, 0, 0), seasonal: tuple[int, int, int] = (0, 0, 0), trend: bool = True) -> DataFrame:
+    """ARIMA with a linear trend term per series of at least 5 periods, with 95% intervals; 12 periods.
+
+    Forecasts are written with each series' coefficients and information criteria.
+    """
+    points = read_table(spark, folder, "series_points").where(F.col("grain").isin("hour", "day", "week", "month", "quarter")).distinct()
+    series = ts.regular_series(points.withColumn("value", F.when(F.abs("value") < float("inf"), F.col("value"))).withColumn("row", F.monotonically_increasing_id()))
+    long = series.groupBy("series_name", "grain").agg(F.count("*").alias("n")).where("n >= 5").select("series_name", "grain")
+    out = _written(spark, folder, "arima_trend", fc.trend_arima(series.join(long, ["series_name", "grain"]), order, seasonal, trend))
+    return out.select("series_name", "grain", "step", "bucket", "forecast", "lower", "upper")
+
+
+def forecast_by_best_method(spark: SparkSession, folder: str, seasonal: bool = False, period: dict[str, int] | None = None) -> DataFrame:
+    """How four methods forecast each series' last 12 periods, and which one is chosen; its forecasts of the next 12 are written.
+
+    ``period`` maps grains to periods per season, and ``seasonal`` makes the automatic ARIMA search seasonal orders.
+    """
+    series = checkpointed(regular(spark, folder))
+    compared = spark.read.parquet(write_version(fc.compare_methods(series, 12, seasonal, period), job_dir(spark, "forecasts/comparison", folder)))
+    _written(spark, folder, "best_method", fc.forecast_chosen(series, compared, 12, seasonal, period))
+    return compared.select("series_name", "method", "rmse", "chosen")
+
+
 # ---- reference SQL (DuckDB dialect) for the jobs above, over the tables as views ----
 
 _REGULAR_CTE = """

@@ -9,6 +9,7 @@ from tessera.functions.text import word_tokens
 from tessera.operators import mining
 from tessera.operators.text import remove_words, word_list
 from tessera.session import job_dir
+from tessera.sources.files import latest_model_path
 from tessera.sources.tables import read_table
 
 MESSAGE_COLUMNS = ["message_id", "conversation_id", "sent_at", "received_at", "sender_role", "channel", "body"]
@@ -30,12 +31,25 @@ def point_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return mining.kmeans_labels(df, "point_id", ["f1", "f2", "f3", "f4", "f5", "f6"], None, seed=5)
 
 
-def review_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """20 EM-LDA topics of the reviews, 10 terms each; vocabulary and model saved."""
+def _review_words(spark: SparkSession, folder: str) -> DataFrame:
     stop = word_list(read_table(spark, folder, "stop_words"), "word")
     docs = read_table(spark, folder, "reviews").filter(F.col("review_text").isNotNull())
-    docs = docs.select(remove_words(word_tokens(F.col("review_text")), stop).alias("tokens"))
-    return mining.lda_topics(spark, docs, "tokens", 20, 10, 123, model_path=job_dir(spark, "models/lda", folder))
+    return docs.select("created_at", remove_words(word_tokens(F.col("review_text")), stop).alias("tokens"))
+
+
+def review_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """20 EM-LDA topics of the reviews, 10 terms each; vocabulary and model saved."""
+    return mining.lda_topics(spark, _review_words(spark, folder).select("tokens"), "tokens", 20, 10, 123, model_path=job_dir(spark, "models/lda", folder))
+
+
+def monthly_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's reviews is about each topic of the saved topic model, which is trained only if there is none."""
+    root = job_dir(spark, "models/lda", folder)
+    if latest_model_path(spark, f"{root}/lda") is None:
+        review_topics(spark, folder)
+    texts = _review_words(spark, folder).where(F.size("tokens") > 0).select(F.trunc(F.to_date("created_at"), "month").alias("month"), "tokens")
+    shares = mining.topic_shares(spark, texts, ["month"], "tokens", root)
+    return shares.groupBy("month", F.col("topic").cast("int").alias("topic")).agg(F.count("*").alias("reviews"), F.sum("share").alias("weight"))
 
 
 def message_distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tessera.operators import columns, diagnostics, models, profile, stats
 from tessera.operators.features import FEATURES, FeatureSpec, complete_rows, fit_preparation, slot_names, slot_table, split_label
 from tessera.session import job_dir
-from tessera.sources.files import save_model, write_version
+from tessera.sources.files import latest_model_path, save_model, write_version
 from tessera.sources.tables import read_table
 
 NUMERIC = ["cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year"]
@@ -241,7 +241,7 @@ def feature_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     per_column: dict[str, float] = {}
     for (name, source, role), v in zip(trained.slots, imp):
         per_column[source] = per_column.get(source, 0.0) + float(v)
-    corr = kept.agg(*[F.corr("mpg", c).alias(c) for c in NUMERIC])
+    corr = kept.agg(*[stats.correlation("mpg", c).alias(c) for c in NUMERIC])
     rows = [(c, "numeric", per_column.get(c, 0.0)) for c in NUMERIC] + [(c, "categorical", per_column.get(c, 0.0)) for c in CATEGORICAL]
     base = spark.createDataFrame(rows, "feature string, kind string, importance double")
     pearson = corr.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.round(F.col(c), 4).alias("pearson")) for c in NUMERIC])).alias("s")).select("s.*")
@@ -251,6 +251,48 @@ def feature_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     return base.join(F.broadcast(pearson), "feature", "left").select("feature", "kind", "pearson", "importance")
 
 
+def category_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Features ranked for fuel type by chi-square test and 10-tree forest importance (one-hot slots summed).
+
+    Category counts, the target's included, and the numeric summary are written next to the report.
+    """
+    categorical = ["origin", "transmission"]
+    spec = FeatureSpec(numeric=CLASS_NUMERIC, categorical=categorical, label="fuel_type")
+    kept = complete_rows(_vehicles(spark, folder), spec.columns)
+    indexer = StringIndexer(inputCol="fuel_type", outputCol="label", stringOrderType="frequencyDesc")
+    trained = models.train(kept, spec, RandomForestClassifier(featuresCol=FEATURES, labelCol="label", numTrees=10, seed=SEED), "vehicle_id", SEED, label_stages=[indexer])
+    share = dict.fromkeys(CLASS_NUMERIC + categorical, 0.0)
+    for (_, source, _), value in zip(trained.slots, trained.estimator.featureImportances.toArray(), strict=True):
+        share[source] += float(value)
+    rows = [(c, "categorical" if c in categorical else "numeric", v) for c, v in share.items()]
+    tests = stats.chi_square_tests(kept, "fuel_type", categorical).withColumns({c: F.round(c, 4) for c in ("statistic", "p_value")})
+    root = _model_dir(spark, folder, "category_analysis")
+    write_version(profile.category_counts(kept, [*categorical, "fuel_type"]), f"{root}/category_counts")
+    write_version(profile.numeric_summary(kept, CLASS_NUMERIC), f"{root}/numeric_summary")
+    # A row for each feature on either side.
+    report = spark.createDataFrame(rows, "feature string, kind string, importance double").join(F.broadcast(tests), "feature", "left")
+    return report.select("feature", "kind", "statistic", "dof", "p_value", "importance")
+
+
+def filled_fuel_types(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Vehicles with missing fuel types filled in by the classifier at ``model_path`` (default: that of the training job); the whole dataset is written."""
+    root = _model_dir(spark, folder, "forest_classifier")
+    if model_path is None and latest_model_path(spark, f"{root}/pipeline") is None:
+        forest_classifier_train(spark, folder)
+    filled = models.fill_categories(_vehicles(spark, folder), model_path or latest_model_path(spark, f"{root}/pipeline"))
+    return spark.read.parquet(write_version(filled, f"{root}/filled")).select("vehicle_id", "fuel_type", "filled")
+
+
+def forest_model_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of the saved mpg forest: its test, prediction, path from the root and the vehicles that reach it."""
+    root = _model_dir(spark, folder, "forest")
+    if latest_model_path(spark, f"{root}/pipeline") is None:
+        forest_regression_train(spark, folder)
+    model, df = models.load(spark, f"{root}/pipeline"), complete_rows(_vehicles(spark, folder), MPG_SPEC.columns)
+    slots = slot_names(PipelineModel(stages=model.stages[:-1]).transform(df.limit(0)), MPG_SPEC)
+    return models.forest_rules(model, df, [name for name, _, _ in slots])
+
+
 def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles without mpg scored by the saved least-squares model, never refitted.
 
