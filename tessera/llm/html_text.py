@@ -2,21 +2,22 @@
 
 First, each block of text between block-level tags is judged by itself.  Blocks inside
 elements that hold no article text (menus, footers, forms, adverts, comments) are boilerplate,
-as are blocks made of links.  Of the others, blocks with enough stop words are main text.  Second,
-short blocks and blocks without stop words take the label of the nearest decided block, first of
-all one in the same section.
+as are blocks made of links.  Of the others, blocks with enough stop words are main text.  On a page
+in another language, its own most frequent short words are the stop words.  Second, short blocks and
+blocks without stop words take the label of the nearest decided block, first of all one in the same
+section.  If a page has no block that is clearly main text, all that isn't boilerplate is.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tessera.llm.rows import map_column
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -27,9 +28,9 @@ STOP_WORDS = frozenset(
 )
 
 # Elements whose content is never shown as text, those of them that hold code, elements that hold no article text, and tags that don't end a block.
-HIDDEN = frozenset("script style noscript template textarea select svg math iframe object head title".split())
+HIDDEN = frozenset("script style noscript template textarea select svg iframe object head title".split())
 CODE = frozenset(("script", "style"))
-ASIDE = frozenset("nav footer aside form button menu dialog figcaption".split())
+ASIDE = frozenset("nav footer aside form button menu dialog".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNCLOSED = frozenset("p li dt dd tr td th option".split())
@@ -44,7 +45,7 @@ ASIDE_WORDS = frozenset(
 )
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.DOTALL)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 # What ends a drawing or formula: its end tag or an element that can't be in one, except inside the parts that may hold HTML.
 FOREIGN_END = re.compile(
     r"<!--.*?(?:-->|\Z)|<(foreignobject|annotation-xml|desc|title|mtext|mi|mo|mn|ms)\b[^>]*(?:(?<!/)>|\Z)(?:(?!</(?:\1|svg|math)\b).)*|(</(?:svg|math)\b[^>]*(?:>|\Z))"
@@ -53,10 +54,13 @@ FOREIGN_END = re.compile(
 )
 HEAD_END = re.compile(r"(</head\b[^>]*(?:>|\Z))|<body(?=[\s/>])", re.IGNORECASE)
 WORD_PARTS = re.compile(r"[a-z]+")
+HEADING = re.compile(r"h[1-6]")
 LETTERS = re.compile(r"[^\W\d_]+")
 
 # Share of a block's characters inside links that makes it a menu; share of stop words that makes it prose; words that make it long enough to judge.
 MOST_LINKED, LEAST_STOP_WORDS, LEAST_WORDS = 0.5, 0.12, 8
+# What a page's own stop words are: so many of its most frequent words, of so few letters, if they occur so often.
+OWN_WORDS, OWN_LETTERS, OWN_TIMES = 20, 4, 3
 
 
 class Block:
@@ -64,23 +68,40 @@ class Block:
 
     def __init__(self, text: str, linked: int, section: int, in_article: bool, aside: bool):
         self.text, self.section, self.in_article = text, section, in_article
-        words = LETTERS.findall(text.lower())
+        self.words = LETTERS.findall(text.lower())
         self.label: bool | None = None
         if aside or linked > MOST_LINKED * len(text):
             self.label = False
-        elif len(words) >= LEAST_WORDS and sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words):
+        else:
+            self.judge(STOP_WORDS)
+
+    def judge(self, stop_words: frozenset[str] | set[str]) -> None:
+        if self.label is None and len(self.words) >= LEAST_WORDS and sum(w in stop_words for w in self.words) >= LEAST_STOP_WORDS * len(self.words):
             self.label = True
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element holds no article text, by its tag or name.
+
+    A name may say so in any of its words, as "cookie-notice" does.  Inside an article only whole names
+    of classes and roles count: there, an id like "related-work" is the anchor of a chapter.
+    """
     if tag in ASIDE or tag == "header" and not in_article:
         return True
-    return bool(attributes) and tag not in WHOLE and any(not ASIDE_WORDS.isdisjoint(WORD_PARTS.findall(m.lower())) for m in NAMES.findall(attributes))
+    if not attributes or tag in WHOLE or HEADING.fullmatch(tag):
+        return False
+    for kind, value in NAMES.findall(attributes):
+        names = value.strip("\"'").lower().split()
+        if in_article and kind.lower() == "id":
+            continue
+        if any(name in ASIDE_WORDS or not in_article and not ASIDE_WORDS.isdisjoint(WORD_PARTS.findall(name)) for name in names):
+            return True
+    return False
 
 
 def _hidden_end(html: str, at: int, tag: str, attributes: str) -> int | None:
     """Where a hidden element ends whose start tag ends ``at``; None if it never does."""
-    if tag in ("svg", "math"):
+    if tag == "svg":
         if attributes.endswith("/"):
             return at
         end = next((m for m in FOREIGN_END.finditer(html, at) if m[2] or m[3]), None)
@@ -179,20 +200,18 @@ def _settle(blocks: list[Block]) -> None:
 
 
 def main_text(html: str | None) -> str:
-    """Main text of a page: its blocks joined by single spaces; empty for a null or empty page, or one without prose."""
+    """Main text of a page: its blocks joined by single spaces; empty for a null or empty page, or one that is all boilerplate."""
     blocks = page_blocks(html or "")
-    _settle(blocks)
-    return " ".join(b.text for b in blocks if b.label)
+    if not any(b.label for b in blocks):
+        counts = Counter(w for b in blocks if b.label is None for w in b.words if len(w) <= OWN_LETTERS)
+        own = {w for w, n in counts.most_common(OWN_WORDS) if n >= OWN_TIMES}
+        for b in blocks:
+            b.judge(own)
+    if any(b.label for b in blocks):
+        _settle(blocks)
+    return " ".join(b.text for b in blocks if b.label is not False)
 
 
 def extract_text(df: DataFrame, html: str, text: str = "text") -> DataFrame:
     """``df`` with its column ``html`` replaced by ``text``, the main text of each page; every row stays, repeated or not."""
-    others = [c for c in df.columns if c != html]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            texts = pa.array([main_text(page.as_py()) for page in b.column(len(others))], pa.string())
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], texts], names=[*others, text])
-
-    rows = df.select(*others, html)
-    return rows.mapInArrow(run, rows.drop(html).withColumn(text, F.lit("")).schema)
+    return map_column(df, html, text, "string", lambda pages: pa.array([main_text(page.as_py()) for page in pages], pa.string()))

@@ -54,8 +54,8 @@ def mix_sources(
     without adding words.  A null source is a source of its own.  Repeated rows count as separate
     documents.  Equal ``seed`` and rows give an equal mixture.  An empty table gives an empty result.
 
-    Returns id, source, size, source_size, target (words asked of its source), copies, and the
-    ``carry`` columns of ``df``.
+    Returns id, source, size, source_size, target (words asked of its source), copies, and
+    carried, the ``carry`` columns of ``df`` if there are any.
     """
     carried = [F.struct(*carry).alias("carried")] if carry else []
     rows = df.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), F.xxhash64(key, text).alias("tie"), *carried)
@@ -71,5 +71,5 @@ def mix_sources(
     ranked = ranged.withColumn("rank", F.row_number().over(line) - 1).withColumn("part", F.struct("source", "range"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     return ranked.join(parts, ranked["part"].eqNullSafe(parts["part"])).select(
-        "id", "source", "size", "source_size", "target", _copies(rate, F.col("ahead") + F.col("rank"), F.col("source"), seed).alias("copies"), *(["carried.*"] if carry else [])
+        "id", "source", "size", "source_size", "target", _copies(rate, F.col("ahead") + F.col("rank"), F.col("source"), seed).alias("copies"), *(["carried"] if carry else [])
     )

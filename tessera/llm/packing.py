@@ -27,6 +27,8 @@ from tessera.session import checkpointed
 
 ID_BYTES = 4
 CACHED_WORDS = 1_000_000
+# Control characters that str.split takes for white space, unlike tokenizers.
+SEPARATORS, BLANKS = re.compile(r"[\x1c-\x1f]"), re.compile(r"[^\S\x1c-\x1f]+")
 # ASCII punctuation but the apostrophe, which can belong to a word.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Tasks whose open windows are merged together; bounds a merge to this many times the open windows.
@@ -81,7 +83,7 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
             self[""] = b""
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, BLANKS.split(text) if SEPARATORS.search(text) else text.split()))
 
 
 _word_ids: dict[str, WordIds] = {}

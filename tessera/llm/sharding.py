@@ -106,12 +106,12 @@ def shard_by_bytes(
     A row's size is the UTF-8 bytes of its text plus 1; a null text has no bytes.  Shards
     differ by at most a row, or by ``slack`` of a shard where a group of equal texts is kept
     whole; larger groups are cut.  Repeated rows and null keys are rows like any other.  An
-    empty table gives an empty result.  Only the ``carry`` columns of ``df`` are kept.
+    empty table gives an empty result.  Only the ``carry`` columns of ``df`` are kept, together in ``carried``.
 
     ``ranges`` (default: the session's shuffle partitions) bounds what one task sorts, and
     ``ranges * draws_per_range`` is the expected number of keys that the driver receives.
 
-    Returns id, size, text_crc32, the carried columns, shard (from 0) and slot (a gapless
+    Returns id, size, text_crc32, carried (if asked for), shard (from 0) and slot (a gapless
     number from 0 inside the shard).
     """
     carry = carry or []
@@ -130,5 +130,5 @@ def shard_by_bytes(
     dealt = _bucket(placed.withColumn("at", F.col("byte_at").cast("double")), _shard_cuts(placed, total, shards, slack), "at", "shard")
     firsts = dealt.groupBy("shard").agg(F.min("row_at").alias("first_row"))
     return dealt.join(F.broadcast(firsts), "shard").select(
-        "id", "size", "text_crc32", *([F.col("carried.*")] if carry else []), "shard", (F.col("row_at") - F.col("first_row")).alias("slot")
+        "id", "size", "text_crc32", *(["carried"] if carry else []), "shard", (F.col("row_at") - F.col("first_row")).alias("slot")
     )

@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by inner product, over pruned graphs of bounded shards.
 
-Rows are dealt to shards of about equal size, and each shard gets a directed graph.  Points
+Rows are dealt to shards of bounded size, each with vectors of nearly one length: among these, the
+largest products belong to the nearest directions.  Each shard gets a directed graph.  Points
 enter it in growing batches: a greedy search proposes neighbours, and robust pruning keeps
 those that no kept neighbour is much nearer to, which leaves edges in all directions.  A query
 walks every shard's graph with a beam, and the best of all shards are merged.
@@ -21,6 +22,8 @@ from tessera.session import checkpointed
 
 DEGREE, BUILD_BEAM, SLACK = 32, 64, 1.2
 STARTS, EXPANDED, LARGEST_BATCH = 32, 4, 512
+# Vectors of a shard differ in length by less than a factor of 2 ** (1 / BANDS).
+BANDS = 4
 
 
 def _distances(points: np.ndarray, squares: np.ndarray, near: np.ndarray, to: np.ndarray) -> np.ndarray:
@@ -121,8 +124,12 @@ PARTS = ["vectors", "points", "edges", "starts", "ids", "copies"]
 
 def build_index(vectors: DataFrame, shard_rows: int) -> DataFrame:
     """One row per shard: its vectors, graph and ids. ``vectors`` has columns id and vector."""
-    shards = max(1, -(-vectors.count() // shard_rows))
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    banded = vectors.withColumn("band", F.floor(F.log2(length) * BANDS))
+    # Doubles have room for a few thousand bands.
+    sizes = [(r.band, -(-r["count"] // shard_rows)) for r in banded.groupBy("band").count().collect()]
+    parts = banded.sparkSession.createDataFrame(sizes, "band long, parts long")
+    dealt = banded.join(F.broadcast(parts), "band").select("id", "vector", F.xxhash64("band", F.pmod(F.xxhash64("id", "vector"), "parts")).alias("shard"))
     return dealt.groupBy("shard").applyInPandas(_index_shard, f"shard long, {', '.join(f'{p} binary' for p in PARTS)}")
 
 

@@ -100,6 +100,16 @@ def test_vector_search_finds_most_of_the_nearest(spark):
     assert hits >= 0.95 * 10 * len(found)
 
 
+def test_vectors_of_any_length_are_found(spark):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(4000, 32)) * draw.uniform(0.5, 2, size=(4000, 1))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.id) for r in nearest(df, "vec_id", "embedding", df.vec_id % 20 == 0, k=20).collect()}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    assert len(found & {(20 * q, i) for q, row in enumerate(scores) for i in np.argsort(-row)[:20]}) >= 0.9 * 4000
+
+
 def test_a_very_long_vector_leaves_the_others_found(spark):
     vectors = np.random.default_rng(5).normal(size=(1500, 16))
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]

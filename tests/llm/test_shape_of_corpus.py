@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tessera.llm.mixing import mix_sources, source_targets
-from tessera.llm.packing import pack_documents
+from tessera.llm.packing import pack_documents, word_ids
 from tessera.llm.sharding import shard_by_bytes
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -19,7 +19,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_shards_hold_all_rows_in_near_equal_bytes(docs, rows):
     out = shard_by_bytes(docs, "doc_id", "text", 4, carry=["source"]).collect()
     expected = Counter((r[0], len((r[1] or "").encode()) + 1, zlib.crc32((r[1] or "").encode()), r[2]) for r in rows)
-    assert Counter((r.id, r["size"], r.text_crc32, r.source) for r in out) == expected
+    assert Counter((r.id, r["size"], r.text_crc32, r.carried.source) for r in out) == expected
     slots, sizes = defaultdict(list), Counter()
     for r in out:
         slots[r.shard].append(r.slot)
@@ -55,6 +55,12 @@ def test_pieces_rebuild_the_token_ids(docs, rows):
     assert sum(r.length for r in out) > 0.9 * length * len(sequences)
 
 
+def test_control_characters_are_tokens():
+    tokenizer, known = Tokenizer.from_file(TOKENIZER), word_ids(TOKENIZER)
+    for text in ("a\x1cb \x1f c", "\x1e", "x\x85y\xa0z\u2003\x1d!", "plain words"):
+        assert np.frombuffer(known.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mixture_comes_near_its_targets(docs, rows):
     out = mix_sources(docs, "doc_id", "text", "source", [3, 1, 2]).collect()
     assert Counter(r.id for r in out) == Counter(r[0] for r in rows)
