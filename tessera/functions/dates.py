@@ -74,8 +74,20 @@ def parse_timestamp(c: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def time_12h(ts: Column) -> Column:
-    """'h:m:s a' on the 12-hour clock without leading zeros, e.g. '3:4:5 PM'."""
-    return F.date_format(ts, "h:m:s a")
+    """'h:m:s a' on the 12-hour clock without leading zeros, e.g. '3:4:5 PM'; times that the session's zone skips stay as they are."""
+    parts = [c.cast("string") for c in (hour_12h(ts), F.minute(ts), F.second(ts))]
+    return F.concat(parts[0], F.lit(":"), parts[1], F.lit(":"), parts[2], F.when(F.hour(ts) < 12, " AM").otherwise(" PM"))
+
+
+def hour_12h(ts: Column) -> Column:
+    """Hour on the 12-hour clock, 1 to 12."""
+    return F.pmod(F.hour(ts) + 11, F.lit(12)) + 1
+
+
+def micros_text(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss.SSSSSS', with the clock as written."""
+    text = ts.cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def period_start(ts: Column, grain: Column) -> Column:

@@ -105,9 +105,9 @@ def split_datetime(df: DataFrame, column: str, pattern: str = "yyyy-MM-dd HH:mm:
             f"Year_{column}": F.year(ts),
             f"Month_{column}": F.month(ts),
             f"Day_{column}": F.dayofmonth(ts),
-            f"Hours_{column}": F.date_format(ts, "h"),
-            f"Minutes_{column}": F.date_format(ts, "m"),
-            f"Seconds_{column}": F.date_format(ts, "s"),
+            f"Hours_{column}": dates.hour_12h(ts).cast("string"),
+            f"Minutes_{column}": F.minute(ts).cast("string"),
+            f"Seconds_{column}": F.second(ts).cast("string"),
         }
     )
 

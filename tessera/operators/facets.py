@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType
 
+from tessera.functions.dates import micros_text, wall_clock_instant
+
 
 class Facet:
     column: str
@@ -208,8 +210,6 @@ def facet_value_counts(df: DataFrame, facets: list[Facet], columns: list[str]) -
 
 def _time_order(df: DataFrame, column: str) -> Column:
     """Microseconds of a time column for ordering, independent of the session time zone."""
-    from tessera.functions.dates import wall_clock_instant
-
     c = F.col(column)
     instant = wall_clock_instant(c) if isinstance(df.schema[column].dataType, TimestampNTZType) else c
     return F.unix_micros(instant).cast("double")
@@ -235,7 +235,7 @@ def facet_refresh(df: DataFrame, facets: list[Facet]) -> DataFrame:
                 usable = usable & ~F.isnan(c)
             parts.append(F.struct(F.lit(f.column).alias("facet_column"), F.lit(kind).alias("facet"),
                                   F.lit("range").alias("item"),
-                                  F.when(ok & usable, c.cast("string") if isinstance(f, NumericFacet) else F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("value"),
+                                  F.when(ok & usable, c.cast("string") if isinstance(f, NumericFacet) else micros_text(c)).alias("value"),
                                   F.when(ok & usable, c.cast("double") if isinstance(f, NumericFacet) else _time_order(df, f.column)).alias("num"),
                                   ok.alias("ok")))
         elif isinstance(f, ValidityFacet):

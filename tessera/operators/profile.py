@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampNTZType, TimestampType
 
+from tessera.functions.dates import micros_text
 from tessera.functions.numbers import round_half_up
 from tessera.operators.facets import Facet, all_facets, invalid_cell
 
@@ -60,10 +61,9 @@ def min_max(df: DataFrame, columns: list[str]) -> DataFrame:
     for c in columns:
         lo, hi = F.col(f"{c}__lo"), F.col(f"{c}__hi")
         if isinstance(df.schema[c].dataType, (TimestampType, TimestampNTZType)):
-            fmt = "yyyy-MM-dd HH:mm:ss.SSSSSS"
             parts.append(F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("min_number"),
-                                  F.lit(None).cast("double").alias("max_number"), F.date_format(lo, fmt).alias("min_text"),
-                                  F.date_format(hi, fmt).alias("max_text")))
+                                  F.lit(None).cast("double").alias("max_number"), micros_text(lo).alias("min_text"),
+                                  micros_text(hi).alias("max_text")))
         else:
             parts.append(F.struct(F.lit(c).alias("column_name"), lo.alias("min_number"), hi.alias("max_number"),
                                   F.lit(None).cast("string").alias("min_text"), F.lit(None).cast("string").alias("max_text")))
@@ -164,7 +164,9 @@ def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def category_cardinality(df: DataFrame, columns: list[str], default: int = 5) -> DataFrame:
-    """Distinct non-null values per column and the largest of them (``default`` with no columns)."""
+    """Distinct non-null values per column and the largest of them; without columns, one row that only has the ``default``."""
+    if not columns:
+        return df.sparkSession.createDataFrame([(None, None, default)], "column_name string, n_distinct bigint, max_categories bigint")
     row = df.agg(*[F.count_distinct(F.col(c)).alias(f"__d{i}") for i, c in enumerate(columns)])
     biggest = F.greatest(*[F.col(f"__d{i}") for i in range(len(columns))]) if len(columns) > 1 else F.col("__d0")
     parts = [F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").cast("bigint").alias("n_distinct")) for i, c in enumerate(columns)]

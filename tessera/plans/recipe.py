@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -156,23 +157,36 @@ def undo(df: DataFrame, steps: list[dict]) -> DataFrame:
     return replay(df, steps[:-1])
 
 
+# Texts, quoted names and comments, which stay as they are, or a name in braces.
+QUOTED_OR_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\{(\w+)\}""", re.DOTALL)
+
+
+def _temporary_view(spark: SparkSession, name: str) -> DataFrame | None:
+    """The caller's own view of that name."""
+    return spark.table(name) if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary else None
+
+
 def sql_step(spark: SparkSession, df: DataFrame, statement: str, view: str = "dataset", others: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run a user's query over the dataset, named ``view`` (or ``{view}``), and ``others`` by their names.
 
     The statement is analysed as a subquery before anything runs: commands such as DROP and
-    invalid queries raise ``ValueError``.
+    invalid queries raise ``ValueError``.  The caller's views of these names are there again afterwards.
     """
     views = {view: df, **(others or {})}
+    before = {name: _temporary_view(spark, name) for name in views}
     for name, data in views.items():
         data.createOrReplaceTempView(name)
-        statement = statement.replace(f"{{{name}}}", name)
+    statement = QUOTED_OR_NAME.sub(lambda m: m[1] if m[1] in views else m[0], statement)
     try:
         return spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)")
     except Exception as exc:
         raise ValueError(f"invalid SQL step: {exc}") from exc
     finally:
-        for name in views:
-            spark.catalog.dropTempView(name)
+        for name, own in before.items():
+            if own is None:
+                spark.catalog.dropTempView(name)
+            else:
+                own.createOrReplaceTempView(name)
 
 
 def preview(df: DataFrame, key: str, limit: int = 1000) -> DataFrame:

@@ -264,7 +264,7 @@ SELECT NULLIF(LOWER(TRIM(city)), '') AS city_key,
        COUNT(*) AS contacts,
        COUNT(DISTINCT LOWER(TRIM(company))) AS companies,
        MIN(signup_date) AS first_signup_text
-FROM {contacts}
+FROM contacts
 GROUP BY NULLIF(LOWER(TRIM(city)), '')
 """
 
@@ -313,7 +313,7 @@ def standardise_contacts(spark: SparkSession, folder: str) -> DataFrame:
 VEHICLE_ROLLUP_STEP = """
 SELECT origin, fuel_type, grouping_id(origin, fuel_type) AS level, count(*) AS vehicles,
        avg(CASE WHEN isnan(mpg) THEN NULL ELSE mpg END) AS mean_mpg
-FROM {vehicles}
+FROM vehicles
 GROUP BY ROLLUP (origin, fuel_type)
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import period_start
 from tessera.functions.numbers import number_from_text
 from tessera.functions.text import unaccent
-from tessera.operators import diagnostics
+from tessera.operators import columns, diagnostics, profile
 from tessera.operators.facets import TextFacet
 from tessera.operators.features import FeatureSpec, fit_preparation, slot_names
 from tessera.operators.lexicon import label_by_mean
@@ -78,3 +78,26 @@ def test_state_of_a_remote_folder_does_not_depend_on_the_working_directory(monke
     before = source_id("hdfs://store/tables/")
     monkeypatch.chdir(tmp_path)
     assert source_id("hdfs://store/tables") == before
+
+
+def test_times_that_the_session_zone_skips_stay_as_written(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-31 02:30:05.25' AS at UNION ALL SELECT TIMESTAMP_NTZ '2024-03-31 12:00:00'")
+        parts = columns.split_datetime(df, "at").orderBy("at").collect()
+        assert [(r.time_at, r.Hours_at, r.Minutes_at, r.Seconds_at) for r in parts] == [("2:30:5 AM", "2", "30", "5"), ("12:0:0 PM", "12", "0", "0")]
+        assert tuple(profile.min_max(df, ["at"]).first())[3:] == ("2024-03-31 02:30:05.250000", "2024-03-31 12:00:00.000000")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_sql_steps_leave_texts_and_views_alone(spark):
+    spark.range(7).createOrReplaceTempView("own")
+    found = recipe.sql_step(spark, spark.range(2), "SELECT '{own}' AS text, count(*) AS n FROM own", "own").first()
+    assert tuple(found) == ("{own}", 2) and spark.table("own").count() == 7
+    spark.catalog.dropTempView("own")
+
+
+def test_cardinality_without_categories_has_the_default(spark):
+    assert [tuple(r) for r in profile.category_cardinality(spark.range(3), []).collect()] == [(None, None, 5)]

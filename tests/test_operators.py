@@ -186,7 +186,7 @@ def test_recipe_rejects_bad_steps_and_undoes(spark):
     steps = [{"verb": "trim_ws", "columns": ["company"]}, {"verb": "upper", "columns": ["city"]}]
     assert [tuple(r) for r in recipe.undo(df, steps).orderBy("k").collect()] == [(1, "a  b", "x"), (2, None, "y")]
     with pytest.raises(ValueError):
-        recipe.sql_step(spark, df, "SELECT nope FROM {dataset}")
+        recipe.sql_step(spark, df, "SELECT nope FROM dataset")
 
 
 def test_versioned_table_and_csv_import(spark):
