@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tessera.llm.packed import bucket_count
 from tessera.session import checkpointed
 
 BITS = 64
@@ -65,7 +66,9 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     """
     half = (distance + 1) // 2
     variants = F.transform(F.lit(_masks(half)), lambda m: m.bitwiseXOR(F.col("fingerprint")))
-    balls = prints.select("fingerprint").distinct().select("fingerprint", F.explode(variants).alias("variant"))
+    # Each fingerprint grows into many rows, so even a small table is spread over all tasks first.
+    spread = prints.select("fingerprint").distinct().repartition(bucket_count(prints.sparkSession), "fingerprint")
+    balls = spread.select("fingerprint", F.explode(variants).alias("variant"))
     if distance % 2 == 0:
         groups = balls.groupBy("variant").agg(F.min("fingerprint").alias("a"), F.collect_set("fingerprint").alias("all")).where(F.size("all") > 1)
         pairs = groups.select("a", F.explode("all").alias("b"))
