@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tessera.llm import mixing, packing, quality_rules, secret_scan, simhash
 from tessera.llm.queries import SOURCE_WEIGHTS, tokenizer_file
 from tessera.llm.rows import repeat_rows, row_id
-from tessera.session import shared_dir
+from tessera.session import job_dir
+from tessera.sources.files import committed_versions, read_current, remove_own, write_version
 from tessera.sources.tables import read_table
 
 
@@ -32,8 +33,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with credentials masked."""
-    return secret_scan.mask_secrets(docs, "text").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with credentials masked and ``n_chars``, if there is such a column, counted anew."""
+    masked = secret_scan.mask_secrets(docs, "text")
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,10 +53,21 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [("quality rules", keep_good), ("near duplicates", keep_one_of_each), ("secrets", mask_secrets), ("mixture", mix), ("packing", pack)]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``; each result is stored in the shared work folder."""
-    docs, work = read_table(spark, folder, "documents"), f"{shared_dir(spark).rstrip('/')}/tessera/corpus/{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{work}/{number}")
-        docs = spark.read.parquet(f"{work}/{number}")
+def run(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """All stages over the documents of ``folder``; each result is stored in the shared work folder.
+
+    A result goes once the next stage has read it.  A run with the name of an earlier ``job`` over the
+    same folder goes on after that job's last finished stage; one without a name starts anew.
+    """
+    work = f"{job_dir(spark, 'corpus', folder)}/{job or uuid.uuid4().hex}"
+    docs, own = read_table(spark, folder, "documents"), None
+    finished = [number for number in range(len(STAGES)) if committed_versions(spark, f"{work}/{number}")]
+    if finished:
+        docs = read_current(spark, f"{work}/{finished[-1]}")
+    for number in range(finished[-1] + 1 if finished else 0, len(STAGES)):
+        written = write_version(STAGES[number][1](spark, docs, folder), f"{work}/{number}")
+        docs = spark.read.parquet(written)
+        if own:
+            remove_own(spark, own)
+        own = written
     return docs

@@ -131,6 +131,12 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a version that the caller has written in the same run, and that nothing else reads."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def save_model(model, root: str) -> str:
     """Save an MLlib model or pipeline as the next version under ``root``; return its path."""
     spark = SparkSession.getActiveSession()
