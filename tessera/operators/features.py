@@ -8,6 +8,7 @@ as one ``PipelineModel``, so scoring never refits an index.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -68,6 +69,15 @@ def fit_preparation(df: DataFrame, spec: FeatureSpec, output: str = FEATURES) ->
     return Pipeline(stages=preparation_stages(used, output)).fit(df)
 
 
+def known_levels(fitted: DataFrame, columns: list[str]) -> Column:
+    """Condition that the rows a model was fitted on hold each category of a row.
+
+    A model has a slot for each level, so the lists are no longer than its vector.  Without fitted rows nothing is known.
+    """
+    levels = fitted.agg(*(F.collect_set(c).alias(c) for c in columns)).first()
+    return functools.reduce(lambda a, b: a & b, (F.col(c).isin(levels[c]) for c in columns))
+
+
 def slot_names(prepared: DataFrame, spec: FeatureSpec, output: str = FEATURES) -> list[tuple[str, str, str]]:
     """(name, source column, role) per vector slot, read from the assembler's metadata.
 

@@ -56,6 +56,26 @@ def association_rules(baskets: DataFrame, items: str, share: float = 0.1) -> Dat
     )
 
 
+def item_suggestions(baskets: DataFrame, key: str, items: str, share: float = 0.1, parts: int = 32) -> DataFrame:
+    """(key, product, confidence) of the items that a basket lacks and that baskets with some of its items often hold.
+
+    A frequent set gives a rule for each of its items y: a basket with all the others has y with a confidence of
+    freq(set) / freq(others); the largest one counts.  Baskets meet rules on the first item of the others, and each
+    item's baskets are dealt to ``parts`` groups, as a frequent item is in many baskets.  ``key`` names a basket.
+    """
+    sets = checkpointed(itemset_counts(baskets, items, share)[0])
+    rules = sets.where("size > 1").select("items", "freq", F.explode("items").alias("product")).withColumn("others", F.array_remove("items", F.col("product")))
+    rules = rules.join(sets.select(F.col("items").alias("others"), F.col("freq").alias("freq_others")), "others")
+    rules = rules.select(
+        "others", "product", (F.col("freq") / F.col("freq_others")).alias("confidence"),
+        F.col("others")[0].alias("item"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+    )
+    held = baskets.select(key, F.array_distinct(items).alias("held"), F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part"))
+    found = held.withColumn("item", F.explode("held")).join(rules, ["item", "part"])
+    found = found.where(~F.exists("held", lambda x: x.eqNullSafe(F.col("product"))) & (F.size(F.array_except("others", "held")) == 0))
+    return found.groupBy(key, "product").agg(F.max("confidence").alias("confidence"))
+
+
 def choose_k(points: DataFrame, features: str, n: int, share: float = 0.9) -> int:
     """k from the number of principal components whose cumulative explained
     variance first exceeds ``share`` (n when n < 10), clamped to [1, 10]."""

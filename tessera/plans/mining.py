@@ -25,6 +25,11 @@ def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
     return mining.association_rules(read_table(spark, folder, "baskets"), "products", 0.1)
 
 
+def basket_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that each basket lacks and that are often bought with what it holds."""
+    return mining.item_suggestions(read_table(spark, folder, "baskets"), "basket_id", "products", 0.1)
+
+
 def point_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """k-means of the f1..f6 matrix with k chosen by explained variance."""
     df = read_table(spark, folder, "cluster_points")

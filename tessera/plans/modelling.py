@@ -7,16 +7,20 @@ next to the model.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.operators import columns, diagnostics, models, profile, stats
-from tessera.operators.features import FEATURES, FeatureSpec, complete_rows, fit_preparation, slot_names, slot_table, split_label
+from tessera.operators.features import FEATURES, FeatureSpec, complete_rows, fit_preparation, known_levels, slot_names, slot_table, split_label
+from tessera.plans.recipe import run_recipe
 from tessera.session import job_dir
 from tessera.sources.files import latest_model_path, save_model, write_version
 from tessera.sources.tables import read_table
@@ -188,6 +192,100 @@ def regression_equation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(eq, half(lr.intercept), half(b[0]), half(b[1]))], schema)
 
 
+def _regressors() -> dict:
+    """The regression methods to choose from, best liked first."""
+    common = {"featuresCol": FEATURES, "labelCol": "mpg"}
+    return {
+        "linear": LinearRegression(**common),
+        "ridge": LinearRegression(regParam=0.05, **common),
+        "lasso": LinearRegression(regParam=0.05, elasticNetParam=1.0, **common),
+        "forest": RandomForestRegressor(numTrees=10, seed=SEED, **common),
+        "boosted": GBTRegressor(maxIter=20, maxDepth=5, seed=SEED, **common),
+    }
+
+
+def _fold_errors(train: DataFrame, held_out: DataFrame, methods: dict) -> tuple[int, dict[str, float]]:
+    """Number of predicted rows and each method's sum of squared errors on ``held_out``, fitted on ``train`` alone."""
+    if train.isEmpty():
+        return 0, dict.fromkeys(methods, 0.0)
+    held_out = held_out.where(known_levels(train, CATEGORICAL))
+    prep = fit_preparation(train, MPG_SPEC)
+    rows = prep.transform(train).select(FEATURES, "mpg").persist()
+    try:
+        fitted = {name: method.fit(rows) for name, method in methods.items()}
+    finally:
+        rows.unpersist()
+    scored = prep.transform(held_out)
+    for name, model in fitted.items():
+        scored = model.setPredictionCol(name).transform(scored)
+    sums = scored.agg(F.count("*").alias("n"), *(F.coalesce(F.sum((F.col(m) - F.col("mpg")) ** 2), F.lit(0.0)).alias(m) for m in methods)).first()
+    return sums["n"], {m: sums[m] for m in methods}
+
+
+def best_regression(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """Each regression method's error for mpg on held-out vehicles; the best one is saved, trained on all vehicles.
+
+    The remainder of vehicle_id names a vehicle's fold.  A vehicle with a category that the other folds lack isn't
+    predicted; if that leaves none, the errors are null and no method is chosen or saved.
+    """
+    methods = _regressors()
+    kept = complete_rows(_vehicles(spark, folder), MPG_SPEC.columns).select("vehicle_id", *MPG_SPEC.columns).persist()
+    try:
+        fold = F.pmod("vehicle_id", F.lit(folds))
+        # The folds don't depend on each other, so their Spark jobs run side by side.
+        with ThreadPoolExecutor(folds) as pool:
+            results = list(pool.map(lambda i: _fold_errors(kept.where(fold != i), kept.where(fold == i), methods), range(folds)))
+        n = sum(count for count, _ in results)
+        rmse = {m: math.sqrt(sum(errors[m] for _, errors in results) / n) if n else None for m in methods}
+        best = min(rmse, key=rmse.get) if n else None
+        if best:
+            trained = models.train(kept, MPG_SPEC, methods[best], "vehicle_id", SEED, train_share=1.0)
+            models.save(trained, f"{_model_dir(spark, folder, 'best_regression')}/pipeline", MPG_SPEC)
+    finally:
+        kept.unpersist()
+    return spark.createDataFrame([(m, e, m == best) for m, e in rmse.items()], "method string, rmse double, chosen boolean")
+
+
+# Repeated listings go, and a weight with a digit too many is mended.
+LISTING_RECIPE = [
+    {"verb": "drop_repeats", "key": "vehicle_id"},
+    {"verb": "derive", "output": "weight", "expression": "if(weight > 10000, weight / 10, weight)"},
+]
+
+
+def _finite(df: DataFrame, columns: list[str]) -> Column:
+    """Condition that no column is null, NaN or infinite."""
+    known = F.lit(True)
+    for c in columns:
+        known = known & F.col(c).isNotNull()
+        if isinstance(df.schema[c].dataType, DoubleType):
+            known = known & ~F.isnan(c) & (F.abs(c) != float("inf"))
+    return known
+
+
+def completed_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle listings cleaned by a recipe, with unknown mpg filled in by a least-squares model of the cleaned ones.
+
+    The cleaned dataset is one version, the completed one, with all its columns, the next.  An unknown mpg becomes
+    null where a predictor is unknown or a category doesn't occur among the rows that the model was fitted on.
+    """
+    root = job_dir(spark, "datasets/vehicle_listings", folder)
+    clean = run_recipe(spark, _vehicles(spark, folder), LISTING_RECIPE, root)
+    has_mpg, has_predictors = _finite(clean, ["mpg"]), _finite(clean, NUMERIC + CATEGORICAL)
+    fitted = clean.where(has_mpg & has_predictors)
+    can_fill = ~has_mpg & has_predictors & known_levels(fitted, CATEGORICAL)
+    rest = clean.where(~can_fill).withColumns({"mpg": F.when(has_mpg, F.col("mpg")), "predicted": F.lit(False)})
+    if fitted.isEmpty():
+        completed = rest
+    else:
+        estimator = LinearRegression(featuresCol=FEATURES, labelCol="mpg", predictionCol="Prediction_mpg")
+        trained = models.train(fitted, MPG_SPEC, estimator, "vehicle_id", SEED, train_share=1.0)
+        models.save(trained, f"{_model_dir(spark, folder, 'listing_mpg')}/pipeline", MPG_SPEC)
+        filled = trained.pipeline.transform(clean.where(can_fill)).withColumns({"mpg": F.col("Prediction_mpg"), "predicted": F.lit(True)})
+        completed = filled.select(*rest.columns).unionByName(rest)
+    return spark.read.parquet(write_version(completed, f"{root}/final")).select("vehicle_id", "weight", "mpg", "predicted")
+
+
 # ---- classification --------------------------------------------------------------------
 
 CLASS_NUMERIC = ["mpg", "cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year"]

@@ -69,6 +69,11 @@ def _merge_spellings(df: DataFrame, column: str) -> DataFrame:
     return edits.replace_by_map(df, column, cluster.cluster_map(cluster.cluster_fingerprint(df, column))).select(*df.columns)
 
 
+def _drop_repeats(df: DataFrame, key: str) -> DataFrame:
+    """Of rows that are equal in every column but ``key`` the one with the smallest key stays; null equals null, NaN equals NaN."""
+    return df.groupBy(*(c for c in df.columns if c != key)).agg(F.min(key).alias(key)).select(*df.columns)
+
+
 def _row_range(df: DataFrame, order: list, first: int, last: int) -> DataFrame:
     return ordering.sorted_range(df, [tuple(o) for o in order], first, last).select(*df.columns)
 
@@ -119,11 +124,12 @@ VERBS: dict[str, Callable[..., DataFrame]] = {
     "to_text": _to_text,
     "recode": lambda df, column, mapping, default=None: df.withColumn(column, edits.recode(F.col(column), mapping, default)),
     "distinct": lambda df: df.distinct(),
+    "drop_repeats": _drop_repeats,
     "sql": _sql,
     **{name: _each(fn) for name, fn in _TEXT_FUNCTIONS.items()},
 }
 
-_COLUMN_PARAMS = ("column", "columns", "anchor")
+_COLUMN_PARAMS = ("column", "columns", "anchor", "key")
 
 
 def validate_step(df: DataFrame, step: dict) -> None:
