@@ -57,9 +57,11 @@ def cast_column(df: DataFrame, column: str, type_name: str, date_order: str = "D
     return df.withColumn(column, expr)
 
 
-def blank_column(df: DataFrame, column: str, empty_text: bool = False) -> DataFrame:
-    """Set every cell of ``column`` to null (or to "" when ``empty_text``)."""
+def blank_column(df: DataFrame, column: str, empty_text: bool = False, keep_null: bool = False) -> DataFrame:
+    """Set every cell of ``column`` to null (or to "" when ``empty_text``, with ``keep_null`` only where it isn't null)."""
     value = F.lit("") if empty_text else F.lit(None).cast(df.schema[column].dataType)
+    if keep_null:
+        value = F.when(F.col(column).isNotNull(), value)
     return df.withColumn(column, value)
 
 

@@ -99,15 +99,12 @@ def chi_square_tests(df: DataFrame, label: str, features: list[str]) -> DataFram
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in features])).alias("s"),
     ).select("s.feature", "s.value", "__label")
     obs = cells.groupBy("feature", "value", "__label").agg(F.count("*").alias("o"))
-    by_value = Window.partitionBy("feature", "value")
-    by_label = Window.partitionBy("feature", "__label")
-    by_feature = Window.partitionBy("feature")
-    e = obs.select(
-        "feature", "value", "__label", "o",
-        F.sum("o").over(by_value).alias("rt"), F.sum("o").over(by_label).alias("ct"), F.sum("o").over(by_feature).alias("n"),
-    )
+    # Totals are joined to the cells, so no task holds all cells of a feature.
+    e = obs.join(obs.groupBy("feature", "value").agg(F.sum("o").alias("rt")), ["feature", "value"])
+    e = e.join(obs.groupBy("feature", "__label").agg(F.sum("o").alias("ct")), ["feature", "__label"])
+    share = F.col("o").cast("double") / F.col("rt") * F.col("o") / F.col("ct")
     agg = e.groupBy("feature").agg(
-        (F.sum(F.col("o") * F.col("o") / (F.col("rt") * F.col("ct") / F.col("n"))) - F.first("n")).alias("statistic"),
+        ((F.sum(share) - 1) * F.sum("o")).alias("statistic"),
         ((F.count_distinct("value") - 1) * (F.count_distinct("__label") - 1)).cast("int").alias("dof"),
     )
     agg = agg.filter(F.col("dof") > 0)

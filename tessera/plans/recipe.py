@@ -96,7 +96,7 @@ VERBS: dict[str, Callable[..., DataFrame]] = {
     "duplicate": lambda df, column: cols.duplicate_column(df, column),
     "move": lambda df, column, position, anchor: cols.move_column(df, column, position, anchor),
     "cast": lambda df, column, type, order="DMY": cols.cast_column(df, column, type, order),
-    "blank": lambda df, column, empty_text=False: cols.blank_column(df, column, empty_text),
+    "blank": lambda df, column, empty_text=False, keep_null=False: cols.blank_column(df, column, empty_text, keep_null),
     "nest": lambda df, columns, output, sep, prefix="", suffix="": df.withColumn(output, cols.nest_columns(columns, sep, prefix, suffix)),
     "unnest": lambda df, column, sep, parts, drop_source=False: cols.unnest_column(df, column, sep, parts, drop_source),
     "symbols": lambda df, columns, allow="": df.withColumns({c: text.replace_symbols(F.col(c), allow) for c in columns}),
