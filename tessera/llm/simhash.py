@@ -66,8 +66,9 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     """
     half = (distance + 1) // 2
     variants = F.transform(F.lit(_masks(half)), lambda m: m.bitwiseXOR(F.col("fingerprint")))
-    # Each fingerprint grows into many rows, so even a small table is spread over all tasks first.
-    spread = prints.select("fingerprint").distinct().repartition(bucket_count(prints.sparkSession), "fingerprint")
+    # Each fingerprint grows into many rows, so even a small table is spread over all tasks first.  The hash
+    # keeps Spark from leaving that step out, as it does where rows already lie by the same column.
+    spread = prints.select("fingerprint").distinct().repartition(bucket_count(prints.sparkSession), F.xxhash64("fingerprint"))
     balls = spread.select("fingerprint", F.explode(variants).alias("variant"))
     if distance % 2 == 0:
         groups = balls.groupBy("variant").agg(F.min("fingerprint").alias("a"), F.collect_set("fingerprint").alias("all")).where(F.size("all") > 1)
