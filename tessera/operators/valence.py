@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.diagnostics import totals_before
-from tessera.operators.text import explode_tokens, gather_tokens
+from tessera.operators.text import explode_tokens
 
 NEGATION_SCALAR = -0.74
 CAPS_INCREMENT = 0.733
@@ -34,39 +34,41 @@ def valence_scores(df: DataFrame, key: str, text: str, words: DataFrame) -> Data
     """(key, neg, neu, pos, compound, compound_scaled) per text; null text is left out."""
     src = df.filter(F.col(text).isNotNull())
     excl = F.least(F.length(F.regexp_replace(text, "[^!]", "")), F.lit(4))
+    is_caps = lambda w: w.rlike("[A-Z].*[A-Z]") & ~w.rlike("[a-z]")
     raw = src.select(key, excl.alias("__excl"), F.filter(F.split(F.col(text), r"\s+"), lambda w: w != "").alias("__words"))
-    tok = explode_tokens(raw, [key, "__excl"], "__words")
-    tok = tok.withColumn("__tok", F.lower(F.regexp_replace("token", r"^[^\w]+|[^\w]+$", "")))
-    tok = tok.withColumn("__caps", F.col("token").rlike("[A-Z].*[A-Z]") & ~F.col("token").rlike("[a-z]"))
+    raw = raw.select("*", F.size("__words").alias("__n"), F.forall("__words", is_caps).alias("__all_caps"))
+    of_text = [key, "__excl", "__n", "__all_caps"]
+    tok = explode_tokens(raw, of_text, "__words").withColumn("__tok", F.lower(F.regexp_replace("token", r"^[^\w]+|[^\w]+$", "")))
     table = valence_table(words)
     tok = tok.join(table, tok["__tok"] == table["__term"], "left")
-    tok = tok.withColumn("__item", F.when(F.col("token").isNotNull(), F.struct(
-        F.col("__valence").alias("v"), F.coalesce(F.col("__kind"), F.lit("none")).alias("k"), F.col("__caps").alias("c"))))
-    tok = tok.withColumn("__w", F.col("__item"))
-    items = gather_tokens(tok, [key, "__excl"], "__w", "items")
+    # Only words of the table say something; of the others, a text's first one stays so that no text is lost.
+    item = F.when(F.col("__term").isNotNull(), F.struct("pos", F.col("__valence").alias("v"), F.coalesce("__kind", F.lit("none")).alias("k"), is_caps(F.col("token")).alias("c")))
+    tok = tok.where(F.col("__term").isNotNull() | F.coalesce(F.col("pos") == 0, F.lit(True)))
+    items = tok.groupBy(*of_text).agg(F.array_sort(F.collect_list(item)).alias("items"))
 
     arr = F.col("items")
-    all_caps = F.forall(arr, lambda x: x["c"])
+    decay = F.array(*map(F.lit, DECAY))
 
     def word_value(x: Column, i: Column) -> Column:
         v = x["v"]
-        base = v + F.when(x["c"] & ~all_caps, CAPS_INCREMENT * _sign(v)).otherwise(0.0)
+        base = v + F.when(x["c"] & ~F.col("__all_caps"), CAPS_INCREMENT * _sign(v)).otherwise(0.0)
         boost = F.lit(0.0)
         negated = F.lit(False)
-        for d in (1, 2, 3):
-            prev = F.get(arr, i - d)
-            boost = boost + F.when((i - d >= 0) & (prev["k"] == "booster"), prev["v"] * DECAY[d - 1] * _sign(v)).otherwise(0.0)
-            negated = negated | ((i - d >= 0) & (prev["k"] == "negation"))
+        for back in (1, 2, 3):
+            prev = F.get(arr, i - back)
+            is_near = F.coalesce(x["pos"] - prev["pos"] <= 3, F.lit(False))
+            boost = boost + F.when(is_near & (prev["k"] == "booster"), prev["v"] * F.get(decay, x["pos"] - prev["pos"] - 1) * _sign(v)).otherwise(0.0)
+            negated = negated | (is_near & (prev["k"] == "negation"))
         value = base + boost
         return F.when(x["k"] == "valence", F.when(negated, value * NEGATION_SCALAR).otherwise(value)).otherwise(F.lit(0.0))
 
     vals = F.transform(arr, word_value)
-    scored = items.select(key, vals.alias("__vals"), "__excl", F.transform(arr, lambda x: x["k"]).alias("__kinds"))
+    scored = items.select(key, vals.alias("__vals"), "__excl", (F.col("__n") - F.size(arr)).alias("__others"), F.transform(arr, lambda x: x["k"]).alias("__kinds"))
     s0 = F.aggregate("__vals", F.lit(0.0), lambda acc, v: acc + v)
     s = s0 + F.when(s0 != 0, F.col("__excl") * EXCLAMATION_INCREMENT * _sign(s0)).otherwise(0.0)
     pos_mass = F.aggregate(F.filter("__vals", lambda v: v > 0), F.lit(0.0), lambda acc, v: acc + v + 1)
     neg_mass = F.aggregate(F.filter("__vals", lambda v: v < 0), F.lit(0.0), lambda acc, v: acc + F.abs(v) + 1)
-    neu = F.size(F.filter(F.arrays_zip(F.col("__vals").alias("v"), F.col("__kinds").alias("k")), lambda z: (z["v"] == 0) & (z["k"] != "booster") & (z["k"] != "negation"))).cast("double")
+    neu = F.col("__others") + F.size(F.filter(F.arrays_zip(F.col("__vals").alias("v"), F.col("__kinds").alias("k")), lambda z: (z["v"] == 0) & (z["k"] != "booster") & (z["k"] != "negation"))).cast("double")
     total = pos_mass + neg_mass + neu
     compound = s / F.sqrt(s * s + ALPHA)
     share = lambda m: F.when(total > 0, F.round(m / total, 3)).otherwise(0.0)
