@@ -13,6 +13,7 @@ import base64
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -80,7 +81,8 @@ class Vocabulary(dict):
         super().__init__()
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        token_of = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([token_of.get(rank) for rank in range(max(token_of) + 1)], pa.binary())
         self.pattern = regex.compile(PATTERN)
 
     def __missing__(self, piece: str) -> bytes:
@@ -100,8 +102,11 @@ class Vocabulary(dict):
             at = end
         return b"".join(parts)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.Array | list[int]) -> bytes:
+        tokens = self.tokens.take(pa.array(ids, pa.int32()) if isinstance(ids, list) else ids)
+        if tokens.null_count:
+            raise KeyError("an id without a token")
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), b"")[0].as_py()
 
 
 _vocabularies: dict[str, Vocabulary] = {}
@@ -135,6 +140,6 @@ def decode_ids(df: DataFrame, ids: str, ranks: str, text: str = "text") -> DataF
 
     def decode(lists: pa.Array) -> pa.Array:
         known = vocabulary(ranks)
-        return pa.array([known.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.binary())
+        return pa.array([known.decode(x.values if x.is_valid else []) for x in lists], pa.binary())
 
     return map_column(df, ids, text, "binary", decode)

@@ -7,10 +7,12 @@ import hashlib
 import itertools
 import os
 import random
+import time
 from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -48,6 +50,18 @@ def test_long_pieces_and_odd_blanks_are_encoded_alike(tokenizer, monkeypatch):
             assert ids == tokenizer.encode_ordinary(text) and vocabulary.decode(ids) == text.encode()
 
 
+def test_ids_are_decoded_without_a_step_in_python_for_each():
+    vocabulary = Vocabulary(RANKS)
+    ids = pa.array(np.random.default_rng(1).integers(0, len(vocabulary.ranks), 1_000_000), pa.int32())
+    start = time.process_time()
+    listed = ids.to_pylist()
+    middle = time.process_time()
+    text = vocabulary.decode(ids)
+    assert time.process_time() - middle < middle - start
+    token_of = {rank: token for token, rank in vocabulary.ranks.items()}
+    assert text == b"".join(map(token_of.__getitem__, listed))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_source_audit_matches_sql(spark, folder):
     tables = duckdb.connect()
