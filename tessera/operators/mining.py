@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import LDA, DistributedLDAModel, KMeans
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.topics import fit_topics, text_shares
 from tessera.session import checkpointed
-from tessera.sources.files import latest_model_path, save_model
+from tessera.sources.files import latest_model_path, read_current, save_model, write_version
 
 
 def itemset_counts(baskets: DataFrame, items: str, share: float = 0.1) -> tuple[DataFrame, int]:
@@ -117,27 +119,22 @@ def kmeans_labels(df: DataFrame, key: str, columns: list[str], k: int | None = N
 def lda_topics(spark: SparkSession, docs: DataFrame, tokens: str, k: int = 20, terms: int = 10, seed: int = 123,
                model_path: str | None = None, vocab_size: int = 2**31 - 1) -> DataFrame:
     """Topics by EM latent Dirichlet allocation on term counts: topic, termIndices,
-    termWeights, terms (looked up in the fitted vocabulary by a join).  The
+    termWeights, terms (those of the fitted vocabulary).  The
     vocabulary holds every term unless ``vocab_size`` asks for the most frequent only."""
     cv = CountVectorizer(inputCol=tokens, outputCol="__counts", vocabSize=vocab_size).fit(docs)
+    vocabulary = cv.vocabulary
     counts = cv.transform(docs).select("__counts").persist()
     try:
-        lda = LDA(k=k, optimizer="em", seed=seed, featuresCol="__counts").fit(counts)
+        weights = fit_topics(counts, "__counts", len(vocabulary), k, seed)
     finally:
         counts.unpersist()
     if model_path:
         save_model(cv, f"{model_path}/vocabulary")
-        save_model(lda, f"{model_path}/lda")
-    topics = lda.describeTopics(terms)
-    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
-    pairs = topics.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
-    named = pairs.join(vocab, pairs["tw.termIndices"] == vocab["term_index"])
-    return named.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("pos", "tw.termIndices", "tw.termWeights", "term"))).alias("s")).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.transform("s", lambda x: x["termIndices"].cast("int")).alias("termIndices"),
-        F.transform("s", lambda x: x["termWeights"]).alias("termWeights"),
-        F.transform("s", lambda x: x["term"]).alias("terms"),
-    )
+        rows = pa.table({"term_index": pa.array(range(len(vocabulary)), pa.int32()), "weights": pa.array(list(weights))})
+        write_version(spark.createDataFrame(rows), f"{model_path}/topics")
+    heaviest = np.argsort(-weights, axis=0, kind="stable")[:terms].T
+    topics = [(i, at.tolist(), weights[at, i].tolist(), [vocabulary[t] for t in at]) for i, at in enumerate(heaviest)]
+    return spark.createDataFrame(topics, "topic int, termIndices array<int>, termWeights array<double>, terms array<string>")
 
 
 def topic_shares(spark: SparkSession, docs: DataFrame, keys: list[str], tokens: str, model_path: str) -> DataFrame:
@@ -146,11 +143,10 @@ def topic_shares(spark: SparkSession, docs: DataFrame, keys: list[str], tokens:
     A document's shares sum to 1; one without a term of the saved vocabulary belongs to all topics alike.
     """
     terms = CountVectorizerModel.load(latest_model_path(spark, f"{model_path}/vocabulary")).setInputCol(tokens).setOutputCol("__counts")
-    topics = DistributedLDAModel.load(latest_model_path(spark, f"{model_path}/lda")).setFeaturesCol("__counts").setTopicDistributionCol("__shares")
-    shares = topics.transform(terms.transform(docs)).select(*keys, vector_to_array("__shares").alias("__shares"))
-    total = F.aggregate("__shares", F.lit(0.0), lambda a, x: a + x)
-    even = F.when(total > 0, F.transform("__shares", lambda x: x / total)).otherwise(F.transform("__shares", lambda x: F.lit(1.0) / F.size("__shares")))
-    return shares.select(*keys, F.posexplode(even).alias("topic", "share"))
+    saved = read_current(spark, f"{model_path}/topics").orderBy("term_index").toArrow()
+    weights = np.stack(saved["weights"].to_numpy())
+    shares = text_shares(terms.transform(docs), keys, "__counts", weights, "__shares")
+    return shares.select(*keys, F.posexplode("__shares").alias("topic", "share"))
 
 
 def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:

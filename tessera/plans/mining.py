@@ -9,7 +9,7 @@ from tessera.functions.text import word_tokens
 from tessera.operators import mining
 from tessera.operators.text import remove_words, word_list
 from tessera.session import job_dir
-from tessera.sources.files import latest_model_path
+from tessera.sources.files import read_current
 from tessera.sources.tables import read_table
 
 MESSAGE_COLUMNS = ["message_id", "conversation_id", "sent_at", "received_at", "sender_role", "channel", "body"]
@@ -50,7 +50,7 @@ def review_topics(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_topics(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month's reviews is about each topic of the saved topic model, which is trained only if there is none."""
     root = job_dir(spark, "models/lda", folder)
-    if latest_model_path(spark, f"{root}/lda") is None:
+    if read_current(spark, f"{root}/topics") is None:
         review_topics(spark, folder)
     texts = _review_words(spark, folder).where(F.size("tokens") > 0).select(F.trunc(F.to_date("created_at"), "month").alias("month"), "tokens")
     shares = mining.topic_shares(spark, texts, ["month"], "tokens", root)
