@@ -19,7 +19,7 @@ def test_tokens_keep_ascii_letters_only(spark):
     assert found[1] == [w for w in "".join(c for c in odd if c == " " or c.isascii() and c.isalpha()).lower().split(" ") if w]
 
 
-@pytest.mark.parametrize("tokens", [word_tokens])
+@pytest.mark.parametrize("tokens", [word_tokens, letter_tokens])
 def test_tokens_cost_little_more_than_a_split_at_blanks(spark, tokens):
     texts = spark.range(0, 40_000, numPartitions=4).select(F.repeat(F.concat(F.lit("Some words, "), "id", F.lit(" & more. ")), 20).alias("t")).persist()
     took = []
