@@ -42,6 +42,16 @@ def test_unknown_words_are_scored_like_an_empty_text(spark, folder):
     assert len(found) == 2 and len({r.prediction for r in found}) == 1
 
 
+def test_a_tree_is_saved_with_those_terms_that_it_asks_for(spark, folder):
+    text_models.tree_sentiment_train(spark, folder)
+    path = text_models._saved_model(spark, job_dir(spark, "models/sentiment_tree", folder))
+    terms, asked = ({r.term for r in spark.read.parquet(f"{path}/{part}").select("term").collect()} for part in ("vocabulary", "asked_terms"))
+    assert asked and asked < terms
+    others = sorted(t for t in terms - asked if " " not in t)
+    found = text_models.label_texts(spark, path, spark.createDataFrame([(1, others, []), (2, [], [])], "id int, tokens array<string>, bigrams array<string>"), "id").collect()
+    assert len(found) == 2 and len({r.prediction for r in found}) == 1
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "sf0.001"])
 def test_updated_sentiment_matches_sql(spark, name):
     assert_same_rows(text_models.updated_word_sentiment(spark, data_folder(name)), duck(data_folder(name)), text_models.UPDATED_WORD_SENTIMENT_SQL, 1e-9)
