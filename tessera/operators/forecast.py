@@ -28,7 +28,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import add_periods
@@ -63,20 +63,25 @@ def _smooth(y: np.ndarray, m: int, season: str | None, trend: bool, factors: np.
     level0 = y[:m].mean()
     trend0 = (y[m:2 * m].mean() - level0) / m if trend and n > m else 0.0
     season0 = y[:m] / level0 if season == "mul" else y[:m] - level0
-    level, slope, seas = np.full(len(a), level0), np.full(len(a), trend0), np.tile(season0, (len(a), 1))
-    sse = np.zeros(len(a))
-    for t in range(m, n):
-        s, ahead = seas[:, t % m], level + slope
-        fit, clean = (ahead * s, y[t] / s) if season == "mul" else (ahead + s, y[t] - s)
+    # Every value moves the level expected next, the slope and its season by a share of its error, which takes few steps in numpy.
+    line, seas, sse = np.array([np.full(len(a), level0 + trend0), np.full(len(a), trend0)]), np.tile(season0[:, None], len(a)), np.zeros(len(a))
+    ahead, slope = line
+    shares = np.array([a + a * b, a * b] if trend else [a, 0 * a])
+    for t, value in enumerate(y[m:].tolist(), start=m):
+        s = seas[t % m]
+        if season == "mul":
+            error = value - ahead * s
+            of_level, of_season = error / s, error / ahead
+        else:
+            error = of_level = of_season = value - ahead - s if season else value - ahead
         if t >= since:
-            sse += (y[t] - fit) ** 2
-        new = a * clean + (1 - a) * ahead
-        slope = b * (new - level) + (1 - b) * slope if trend else slope
+            sse += error * error
         if season:
-            seas[:, t % m] = g * (y[t] / ahead if season == "mul" else y[t] - ahead) + (1 - g) * s
-        level = new
+            s += g * of_season
+        ahead += slope
+        line += shares * of_level
     h = np.arange(1, horizon + 1)
-    line, s = level[:, None] + h * slope[:, None], seas[:, (n + h - 1) % m]
+    line, s = ahead[:, None] + (h - 1) * slope[:, None], seas[(n + h - 1) % m].T
     return sse, line * s if season == "mul" else line + s
 
 
@@ -85,14 +90,16 @@ def _best_factors(y: np.ndarray, m: int, season: str | None, trend: bool, given:
     is_open = [f is None and used for f, used in zip(given, (True, trend, season is not None), strict=True)]
     grid = np.linspace(0.05, 0.95, 10)
     tried = np.array(list(itertools.product(*(grid if o else [f or 0.0] for o, f in zip(is_open, given, strict=True)))))
-    best, step = tried[np.nanargmin(_smooth(y, m, season, trend, tried, since)[0])], 0.05
+    sse = _smooth(y, m, season, trend, tried, since)[0]
+    best, step = tried[np.nanargmin(sse)], 0.05
     for _ in range(4):
         for j in np.flatnonzero(is_open):
             tried = np.tile(best, (9, 1))
             tried[:, j] = np.clip(best[j] + step * np.linspace(-1, 1, 9), 0.001, 0.999)
-            best = tried[np.nanargmin(_smooth(y, m, season, trend, tried, since)[0])]
+            sse = _smooth(y, m, season, trend, tried, since)[0]
+            best = tried[np.nanargmin(sse)]
         step /= 4
-    return best, float(_smooth(y, m, season, trend, best[None, :], since)[0][0])
+    return best, float(np.nanmin(sse))
 
 
 def _holt_winters_group(horizon: int, season: str, trend: bool, period: dict[str, int], short_period: int | None, factors: tuple):
@@ -154,6 +161,18 @@ def _unfilter(x: np.ndarray, coefs: np.ndarray, step: int) -> np.ndarray:
     """e with e[t] + c1 e[t - step] + c2 e[t - 2 step] + ... = x[t]; values before the start are 0."""
     if not len(coefs):
         return x
+    if step == 1 and len(coefs) == 1:
+        c = float(coefs[0])
+        return np.array(list(itertools.accumulate(x.tolist(), lambda before, value: value - c * before)))
+    if step == 1 and len(coefs) <= 5:
+        # Written out, as this loop is most of the work of fitting.
+        c1, c2, c3, c4, c5 = [*coefs.tolist(), 0.0, 0.0, 0.0][:5]
+        e1 = e2 = e3 = e4 = e5 = 0.0
+        out = []
+        for value in x.tolist():
+            e1, e2, e3, e4, e5 = value - c1 * e1 - c2 * e2 - c3 * e3 - c4 * e4 - c5 * e5, e1, e2, e3, e4
+            out.append(e1)
+        return np.array(out)
     if step == 1:
         out, lags = x.tolist(), list(enumerate(coefs.tolist(), start=1))
         for t in range(1, len(out)):
@@ -415,9 +434,14 @@ ARIMA_SCHEMA = ("series_name string, grain string, last timestamp_ntz, step int,
 AUTO_SCHEMA = ARIMA_SCHEMA + ", models_tried int"
 
 
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups dealt out to a few tasks a core: fitting takes long for few bytes, by which Spark would pack them into few tasks."""
+    return rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, *keys).groupBy(*keys)
+
+
 def _per_series(regular: DataFrame, fn, schema: str) -> DataFrame:
     """Forecasts of every series with their dates."""
-    out = regular.select("series_name", "grain", "bucket", "y").groupBy("series_name", "grain").applyInPandas(fn, schema)
+    out = _spread(regular.select("series_name", "grain", "bucket", "y"), "series_name", "grain").applyInPandas(fn, schema)
     return out.withColumn("bucket", add_periods(F.col("last"), F.col("grain"), F.col("step"))).drop("last")
 
 
@@ -458,7 +482,7 @@ def compare_methods(regular: DataFrame, held_out: int = 12, seasonal: bool = Fal
     """
     long = regular.groupBy("series_name", "grain").agg(F.count("*").alias("n")).where(F.col("n") > held_out).select("series_name", "grain")
     tried = regular.select("series_name", "grain", "bucket", "y").join(long, ["series_name", "grain"]).withColumn("method", F.explode(F.array(*map(F.lit, METHODS))))
-    errors = tried.groupBy("series_name", "grain", "method").applyInPandas(_held_out_error(held_out, seasonal, period or SEASON), "series_name string, grain string, method string, rmse double")
+    errors = _spread(tried, "series_name", "grain", "method").applyInPandas(_held_out_error(held_out, seasonal, period or SEASON), "series_name string, grain string, method string, rmse double")
     place = F.array_position(F.array(*map(F.lit, METHODS)), F.col("method"))
     best = Window.partitionBy("series_name", "grain").orderBy(F.asc_nulls_last("rmse"), place)
     return errors.withColumn("chosen", F.row_number().over(best) == 1)
@@ -467,5 +491,5 @@ def compare_methods(regular: DataFrame, held_out: int = 12, seasonal: bool = Fal
 def forecast_chosen(regular: DataFrame, compared: DataFrame, horizon: int = 12, seasonal: bool = False, period: dict[str, int] | None = None) -> DataFrame:
     """Forecasts of each whole series by the method chosen for it."""
     rows = regular.select("series_name", "grain", "bucket", "y").join(compared.where("chosen").select("series_name", "grain", "method"), ["series_name", "grain"])
-    out = rows.groupBy("series_name", "grain").applyInPandas(_by_method(horizon, seasonal, period or SEASON), "series_name string, grain string, last timestamp_ntz, step int, forecast double, method string")
+    out = _spread(rows, "series_name", "grain").applyInPandas(_by_method(horizon, seasonal, period or SEASON), "series_name string, grain string, last timestamp_ntz, step int, forecast double, method string")
     return out.withColumn("bucket", add_periods(F.col("last"), F.col("grain"), F.col("step"))).drop("last")

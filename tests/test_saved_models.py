@@ -149,3 +149,10 @@ def test_held_out_values_only_change_the_errors(spark, folder):
         assert abs(r.rmse - 1000) <= errors[method].rmse + 1e-6
     assert not errors["last_value"].chosen
     assert forecast.compare_methods(series(spark, wave[:12])).count() == 0
+
+
+def test_few_bytes_of_series_are_fitted_by_many_tasks(spark):
+    days = [dt.datetime(2024, 1, 1) + dt.timedelta(days=i) for i in range(20)]
+    series = spark.createDataFrame([(f"s{k}", "day", day, float(k + i % 3)) for k in range(40) for i, day in enumerate(days)], "series_name string, grain string, bucket timestamp_ntz, y double")
+    found = forecast.auto_arima(series, 2).select("series_name", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(found) == 40 and len({r.task for r in found}) >= 8
