@@ -27,6 +27,52 @@ def test_bigram_vocabulary_matches_sql(spark, name):
     assert_same_rows(text_models.bigram_vocabulary(spark, data_folder(name)), duck(data_folder(name)), text_models.BIGRAM_VOCABULARY_SQL, 0)
 
 
+@pytest.fixture
+def odd_reviews(spark, tmp_path):
+    """Folder of made-up reviews: a repeated id, texts without a word, nulls and copies of a text."""
+    day = dt.datetime(2024, 5, 1)
+    rows = [
+        (1, "Good phones, good case", "Positive", day), (2, "the case", "Negative", day), (3, "", "Positive", day), (4, None, "Positive", day),
+        (5, "good phone", None, day), (6, "good phone", "other", day), (7, "bad case", " NEGATIVE ", day), (7, "good phone", "negative", day),
+        (8, "good phone", "positive", day.replace(year=2025)), (9, "12 !?", "Negative", day.replace(year=2025)),
+    ]
+    tables = {
+        "reviews": (rows, "review_id bigint, review_text string, sentiment string, created_at timestamp_ntz"),
+        "stop_words": ([("the",)], "word string"),
+        "lemma_forms": ([("phones", "phone")], "form string, lemma string"),
+    }
+    for name, (table, schema) in tables.items():
+        spark.createDataFrame(table, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Optimised plans of what the jobs write, by the last part of its place."""
+    plans, write = {}, text_models.write_version
+
+    def noted(df, root):
+        plans[root.rsplit("/", 1)[-1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, root)
+
+    monkeypatch.setattr(text_models, "write_version", noted)
+    return plans
+
+
+def test_bigrams_of_odd_reviews(spark, odd_reviews):
+    found = [tuple(r) for r in text_models.bigram_vocabulary(spark, odd_reviews).orderBy("slot").collect()]
+    # Both texts of the repeated id 7 count as one, word by word.
+    assert found == [(0, "good phone", 3, 3), (1, "good case", 2, 2), (2, "bad good", 1, 1), (3, "case phone", 1, 1), (4, "phone good", 1, 1)]
+
+
+def test_review_bigrams_are_counted_once_and_texts_shuffled_before_they_are_split(spark, odd_reviews, written_plans):
+    text_models.bigram_vocabulary(spark, odd_reviews)
+    counts = written_plans["review_counts"]
+    assert "InMemoryRelation" in counts
+    by_review = [line for line in counts.splitlines() if "hashpartitioning(review_id" in line]
+    assert by_review and all("REPARTITION_BY_NUM" in line for line in by_review)
+
+
 def test_review_counts_add_up_to_the_vocabulary(spark, folder):
     terms = {r.slot: r.occurrences for r in text_models.bigram_vocabulary(spark, folder).collect()}
     counts = read_current(spark, job_dir(spark, "models/bigrams", folder) + "/review_counts")
