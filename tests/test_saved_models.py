@@ -103,6 +103,22 @@ def test_updated_sentiment_matches_sql(spark, name):
     assert_same_rows(text_models.updated_word_sentiment(spark, data_folder(name)), duck(data_folder(name)), text_models.UPDATED_WORD_SENTIMENT_SQL, 1e-9)
 
 
+def test_updated_sentiment_of_odd_reviews(spark, odd_reviews):
+    found = {r.review_id: (round(r.score_before, 4), round(r.score_after, 4), r.prediction) for r in text_models.updated_word_sentiment(spark, odd_reviews).collect()}
+    phone, no_word = (0.641, 0.8879, "Positive"), (0.0, 0.0, "Negative")
+    assert found == {1: (0.8766, 0.9649, "Positive"), 2: (-0.2877, -0.5108, "Negative"), 3: no_word, 5: phone, 6: phone,
+                     7: (-0.222, -0.4214, "Negative"), 8: phone, 9: no_word}
+
+
+def test_update_splits_texts_once_and_in_small_tasks(spark, odd_reviews, written_plans):
+    text_models.updated_word_sentiment(spark, odd_reviews)
+    partitions = text_models.TEXT_PARTITIONS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for part in ("first", "updated", "scored_reviews"):
+        assert "InMemoryRelation" in written_plans[part]
+        by_review = [line for line in written_plans[part].splitlines() if "hashpartitioning(review_id" in line]
+        assert by_review and all(f", {partitions}), REPARTITION_BY_NUM" in line for line in by_review)
+
+
 def test_word_counts_of_parts_are_those_of_the_whole(spark):
     df = spark.createDataFrame([(["a", "b", "a"], True), (["b"], False), ([], True), (["c"], False)], "tokens array<string>, good boolean")
     whole = vocabulary.word_counts(df, "tokens", "good")
